@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopstar.functions.columns import month_start, ratio
 from shopstar.operators.lookups import lookup
+from shopstar.warehouse import CLEAN_SALES_CTE, PRODUCTS_CTE
 
 ORGANIC_LABEL = "Organic / No Campaign"
 
@@ -80,16 +81,6 @@ def drill_down(rows: DataFrame, hierarchy: list[str], extra: dict | None = None)
                          *(extra or {}), ratio("profit", "revenue").alias("profit_margin"))
 
 
-def product_drill_down(sales: DataFrame, products: DataFrame) -> DataFrame:
-    rows = lookup(sales, products, "product_sk", ["category", "sub_category"])
-    return drill_down(rows, ["category", "sub_category"])
-
-
-def geography_drill_down(sales: DataFrame, geographies: DataFrame) -> DataFrame:
-    rows = lookup(sales, geographies, "geography_sk", ["country", "region", "state", "city"])
-    return drill_down(rows, ["country", "region", "state", "city"])
-
-
 def calendar_drill_down(sales: DataFrame) -> DataFrame:
     rows = sales.select("order_id", "customer_id", "sales", "profit",
                         F.year("order_date").alias("year"), F.quarter("order_date").alias("quarter"),
@@ -98,9 +89,8 @@ def calendar_drill_down(sales: DataFrame) -> DataFrame:
                       {"customers": F.countDistinct("customer_id")})
 
 
-def category_breakdown(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Treemap rows: revenue, profit, share of all revenue and margin per category."""
-    rows = lookup(sales, products, "product_sk", ["category"])
+def category_breakdown(rows: DataFrame) -> DataFrame:
+    """Treemap rows (``rows`` carry ``category``): revenue, profit, share of all revenue, margin."""
     per = rows.groupBy("category").agg(F.sum("sales").alias("revenue"), F.sum("profit").alias("profit"))
     total = Window.partitionBy()
     return per.select("category", "revenue", "profit",
@@ -108,8 +98,8 @@ def category_breakdown(sales: DataFrame, products: DataFrame) -> DataFrame:
                       ratio("profit", "revenue").alias("profit_margin"))
 
 
-def regional_sales(sales: DataFrame, geographies: DataFrame) -> DataFrame:
-    rows = lookup(sales, geographies, "geography_sk", ["region"])
+def regional_sales(rows: DataFrame) -> DataFrame:
+    """Revenue, profit, orders and margin per ``region`` of ``rows``."""
     return (rows.groupBy("region")
             .agg(F.sum("sales").alias("revenue"), F.sum("profit").alias("profit"),
                  F.countDistinct("order_id").alias("orders"))
@@ -135,9 +125,8 @@ def top_products(sales: DataFrame, products: DataFrame, n: int = 10) -> DataFram
     return named.select("rank", "product_id", "product_name", "revenue", "profit", "units")
 
 
-def top_products_by_region(sales: DataFrame, geographies: DataFrame, n: int = 5) -> DataFrame:
-    """Top ``n`` products by revenue within each region (null region is its own group)."""
-    rows = lookup(sales, geographies, "geography_sk", ["region"])
+def top_products_by_region(rows: DataFrame, n: int = 5) -> DataFrame:
+    """Top ``n`` products by revenue within each ``region`` of ``rows`` (null region is its own group)."""
     totals = product_totals(rows, ["region"])
     w = Window.partitionBy("region").orderBy(F.col("revenue").desc(), "product_id")
     return (totals.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -190,14 +179,117 @@ def monthly_sales_signups_blend(sales: DataFrame, customers: DataFrame) -> DataF
     return primary.join(secondary, "month", "left").select("month", "revenue", "orders", "signups")
 
 
-def segment_revenue(sales: DataFrame, history: DataFrame) -> DataFrame:
+def segment_revenue(rows: DataFrame) -> DataFrame:
     """Revenue, profit, orders and customers per (segment, order year).
 
-    The segment is that of the history row whose key the sale carries, so the
-    caller decides between current and as-of-order-date keys.
+    ``rows`` carry the ``segment`` to report under, so the caller decides between
+    each customer's current segment and the one in force on the order date.
     """
-    rows = lookup(sales, history, "customer_sk", ["segment"], max_rows=0)
-    return (rows.groupBy("segment", F.year("order_date").alias("year"))
+    return (rows.groupBy("segment", F.year("order_date").cast("int").alias("year"))
             .agg(F.sum("sales").alias("revenue"), F.sum("profit").alias("profit"),
                  F.countDistinct("order_id").alias("orders"),
                  F.countDistinct("customer_id").alias("customers")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables, used to check the plans above.
+
+KPI_CARDS_SQL = f"""WITH {CLEAN_SALES_CTE}
+SELECT SUM(sales) AS revenue, SUM(profit) AS profit, COUNT(DISTINCT order_id) AS orders,
+       COUNT(DISTINCT customer_id) AS customers,
+       SUM(sales)::DOUBLE / NULLIF(COUNT(DISTINCT order_id), 0) AS avg_order_value,
+       SUM(profit)::DOUBLE / NULLIF(SUM(sales)::DOUBLE, 0) AS profit_margin
+FROM clean"""
+
+MONTHLY_SALES_SQL = f"""WITH {CLEAN_SALES_CTE},
+span AS (SELECT UNNEST(GENERATE_SERIES(DATE_TRUNC('month', MIN(order_date)), DATE_TRUNC('month', MAX(order_date)),
+                                       INTERVAL 1 MONTH))::DATE AS month FROM clean),
+per AS (SELECT DATE_TRUNC('month', order_date)::DATE AS month, SUM(sales) AS revenue, SUM(profit) AS profit,
+               COUNT(DISTINCT order_id) AS orders, COUNT(*) AS lines FROM clean GROUP BY 1)
+SELECT s.month, COALESCE(revenue, 0) AS revenue, COALESCE(profit, 0) AS profit, COALESCE(orders, 0) AS orders,
+       COALESCE(lines, 0) AS lines
+FROM span s LEFT JOIN per p ON s.month = p.month"""
+
+PRODUCT_DRILL_DOWN_SQL = f"""WITH {CLEAN_SALES_CTE},{PRODUCTS_CTE},
+rows AS (SELECT c.*, p.category, p.sub_category FROM clean c LEFT JOIN products p USING (product_id))
+SELECT (2 - GROUPING(category) - GROUPING(sub_category))::INT AS level, category, sub_category,
+       SUM(sales) AS revenue, SUM(profit) AS profit, COUNT(DISTINCT order_id) AS orders,
+       SUM(profit)::DOUBLE / NULLIF(SUM(sales)::DOUBLE, 0) AS profit_margin
+FROM rows GROUP BY ROLLUP (category, sub_category)"""
+
+GEOGRAPHY_DRILL_DOWN_SQL = f"""WITH {CLEAN_SALES_CTE},
+rows AS (SELECT c.*, g.country, g.region, g.state, g.city
+         FROM clean c LEFT JOIN geography_dimension g USING (geography_id))
+SELECT (4 - GROUPING(country) - GROUPING(region) - GROUPING(state) - GROUPING(city))::INT AS level,
+       country, region, state, city, SUM(sales) AS revenue, SUM(profit) AS profit,
+       COUNT(DISTINCT order_id) AS orders, SUM(profit)::DOUBLE / NULLIF(SUM(sales)::DOUBLE, 0) AS profit_margin
+FROM rows GROUP BY ROLLUP (country, region, state, city)"""
+
+CALENDAR_DRILL_DOWN_SQL = f"""WITH {CLEAN_SALES_CTE},
+rows AS (SELECT *, YEAR(order_date)::INT AS year, QUARTER(order_date)::INT AS quarter,
+                MONTH(order_date)::INT AS month FROM clean)
+SELECT (3 - GROUPING(year) - GROUPING(quarter) - GROUPING(month))::INT AS level, year, quarter, month,
+       SUM(sales) AS revenue, SUM(profit) AS profit, COUNT(DISTINCT order_id) AS orders,
+       COUNT(DISTINCT customer_id) AS customers,
+       SUM(profit)::DOUBLE / NULLIF(SUM(sales)::DOUBLE, 0) AS profit_margin
+FROM rows GROUP BY ROLLUP (year, quarter, month)"""
+
+CATEGORY_BREAKDOWN_SQL = f"""WITH {CLEAN_SALES_CTE},
+rows AS (SELECT c.*, p.category FROM clean c LEFT JOIN product_dimension p USING (product_id))
+SELECT category, SUM(sales) AS revenue, SUM(profit) AS profit,
+       SUM(sales)::DOUBLE / (SELECT SUM(sales)::DOUBLE FROM clean) AS revenue_share,
+       SUM(profit)::DOUBLE / NULLIF(SUM(sales)::DOUBLE, 0) AS profit_margin
+FROM rows GROUP BY category"""
+
+REGIONAL_SALES_SQL = f"""WITH {CLEAN_SALES_CTE},
+rows AS (SELECT c.*, g.region FROM clean c LEFT JOIN geography_dimension g USING (geography_id))
+SELECT region, SUM(sales) AS revenue, SUM(profit) AS profit, COUNT(DISTINCT order_id) AS orders,
+       SUM(profit)::DOUBLE / NULLIF(SUM(sales)::DOUBLE, 0) AS profit_margin
+FROM rows GROUP BY region"""
+
+TOP_PRODUCTS_SQL = f"""WITH {CLEAN_SALES_CTE},
+totals AS (SELECT product_id, SUM(sales) AS revenue, SUM(profit) AS profit, SUM(quantity) AS units
+           FROM clean GROUP BY product_id)
+SELECT ROW_NUMBER() OVER (ORDER BY revenue DESC, product_id)::INT AS rank, t.product_id, p.product_name,
+       revenue, profit, units
+FROM totals t LEFT JOIN product_dimension p USING (product_id)
+QUALIFY rank <= 10"""
+
+TOP_PRODUCTS_BY_REGION_SQL = f"""WITH {CLEAN_SALES_CTE},
+rows AS (SELECT c.*, g.region FROM clean c LEFT JOIN geography_dimension g USING (geography_id)),
+totals AS (SELECT region, product_id, SUM(sales) AS revenue, SUM(profit) AS profit, SUM(quantity) AS units
+           FROM rows GROUP BY region, product_id)
+SELECT region, ROW_NUMBER() OVER (PARTITION BY region ORDER BY revenue DESC, product_id)::INT AS rank,
+       product_id, revenue, profit, units
+FROM totals QUALIFY rank <= 5"""
+
+CAMPAIGN_REVENUE_SQL = f"""WITH {CLEAN_SALES_CTE},
+per AS (SELECT campaign_id, SUM(sales) AS revenue, SUM(profit) AS profit, COUNT(DISTINCT order_id) AS orders
+        FROM clean GROUP BY campaign_id)
+SELECT p.campaign_id,
+       CASE WHEN p.campaign_id IS NULL THEN 'Organic / No Campaign'
+            ELSE COALESCE(m.campaign_name, p.campaign_id) END AS campaign_label,
+       m.campaign_type, revenue, profit, orders,
+       revenue::DOUBLE / (SELECT SUM(sales)::DOUBLE FROM clean) AS revenue_share
+FROM per p LEFT JOIN marketing_dimension m ON p.campaign_id = m.campaign_id"""
+
+SHIP_MODE_PERFORMANCE_SQL = f"""WITH {CLEAN_SALES_CTE}
+SELECT ship_mode, COUNT(*) AS lines, COUNT(DISTINCT order_id) AS orders, SUM(sales) AS revenue,
+       SUM(profit) AS profit, AVG(profit::DOUBLE) AS avg_profit,
+       SUM(profit)::DOUBLE / NULLIF(SUM(sales)::DOUBLE, 0) AS profit_margin
+FROM clean GROUP BY ship_mode"""
+
+REVENUE_GROWTH_SQL = f"""WITH {CLEAN_SALES_CTE},
+q AS (SELECT YEAR(order_date)::INT AS year, QUARTER(order_date)::INT AS quarter, SUM(sales) AS revenue
+      FROM clean GROUP BY 1, 2)
+SELECT a.year, a.quarter, a.revenue, b.revenue AS prior_revenue,
+       a.revenue::DOUBLE / NULLIF(b.revenue::DOUBLE, 0) - 1 AS yoy_growth,
+       a.revenue::DOUBLE / SUM(a.revenue::DOUBLE) OVER (PARTITION BY a.year) AS year_share
+FROM q a LEFT JOIN q b ON b.year = a.year - 1 AND b.quarter = a.quarter"""
+
+MONTHLY_SALES_SIGNUPS_BLEND_SQL = f"""WITH {CLEAN_SALES_CTE},
+p AS (SELECT DATE_TRUNC('month', order_date)::DATE AS month, SUM(sales) AS revenue,
+             COUNT(DISTINCT order_id) AS orders FROM clean GROUP BY 1),
+s AS (SELECT DATE_TRUNC('month', signup_date)::DATE AS month, COUNT(*) AS signups
+      FROM customer_dimension GROUP BY 1)
+SELECT p.month, revenue, orders, signups FROM p LEFT JOIN s USING (month)"""

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar.functions.columns import ratio
-from shopstar.operators.lookups import lookup
 
 # Quantiles reported for customer lifetime value.
 CLV_QUANTILES = (0.5, 0.75, 0.9, 0.99)
@@ -43,14 +42,13 @@ def customer_lifetime_value(sales: DataFrame) -> DataFrame:
                  F.max("order_date").alias("last_order_date")))
 
 
-def lod_fixed_filtered_view(sales: DataFrame, products: DataFrame, from_year: int = 2023,
+def lod_fixed_filtered_view(rows: DataFrame, from_year: int = 2023,
                             category: str = "Technology") -> DataFrame:
     """FIXED customer revenue under a context filter (year) and a dimension filter (category).
 
     The context filter runs before the FIXED value and changes it; the dimension
     filter runs after it and does not.
     """
-    rows = lookup(sales, products, "product_sk", ["category"])
     context = rows.filter((F.col("order_date") >= F.lit(dt.date(from_year, 1, 1)))
                           & F.col("customer_id").isNotNull())
     fixed = context.groupBy("customer_id").agg(F.sum("sales").alias("fixed_customer_revenue"))
@@ -61,25 +59,18 @@ def lod_fixed_filtered_view(sales: DataFrame, products: DataFrame, from_year: in
                     ratio("technology_revenue", "fixed_customer_revenue").alias("technology_share")))
 
 
-def _category_region(sales: DataFrame, products: DataFrame, geographies: DataFrame) -> DataFrame:
-    return lookup(lookup(sales, products, "product_sk", ["category"]),
-                  geographies, "geography_sk", ["region"])
-
-
-def lod_include_region(sales: DataFrame, products: DataFrame, geographies: DataFrame) -> DataFrame:
-    """Per category, the mean of its per-region revenues (INCLUDE region)."""
-    inner = (_category_region(sales, products, geographies)
-             .groupBy("category", "region").agg(F.sum("sales").alias("r")))
+def lod_include_region(rows: DataFrame) -> DataFrame:
+    """Per category, the mean of its per-region revenues (INCLUDE region); ``rows`` carry both."""
+    inner = (rows.groupBy("category", "region").agg(F.sum("sales").alias("r")))
     return (inner.groupBy("category")
             .agg(F.count(F.lit(1)).alias("regions"),
                  F.avg(F.col("r").cast("double")).alias("avg_region_revenue"),
                  F.sum("r").cast("decimal(28,2)").alias("revenue")))
 
 
-def lod_exclude_category(sales: DataFrame, products: DataFrame, geographies: DataFrame) -> DataFrame:
+def lod_exclude_category(rows: DataFrame) -> DataFrame:
     """Per (category, region) mean line sales against the region's mean over all lines (EXCLUDE category)."""
-    pairs = (_category_region(sales, products, geographies)
-             .groupBy("category", "region")
+    pairs = (rows.groupBy("category", "region")
              .agg(F.sum("sales").alias("revenue"), F.count(F.lit(1)).alias("lines")))
     region = Window.partitionBy("region")
     return (pairs
@@ -89,14 +80,15 @@ def lod_exclude_category(sales: DataFrame, products: DataFrame, geographies: Dat
                     (F.col("pair_avg_sales") - F.col("region_avg_sales")).alias("diff")))
 
 
-def category_year_view(sales: DataFrame, products: DataFrame, history: DataFrame,
-                       from_year: int = 2022, segment: str = "Corporate",
+def category_year_view(rows: DataFrame, from_year: int = 2022, segment: str = "Corporate",
                        min_customers: int = 2) -> DataFrame:
-    """One view through the full order: context filter, FIXED, dimension filter, measure filter, table calc."""
-    rows = lookup(sales.filter(F.col("customer_id").isNotNull()), products, "product_sk", ["category"])
-    rows = lookup(rows, history, "customer_sk", ["segment"], max_rows=0)
-    context = rows.filter(F.col("order_date") >= F.lit(dt.date(from_year, 1, 1)))
-    cohort = context.groupBy("customer_id").agg(F.min(F.year("order_date")).alias("cohort_year"))
+    """One view through the full order: context filter, FIXED, dimension filter, measure filter, table calc.
+
+    ``rows`` carry ``category`` and the customer's current ``segment``; guest rows are left out.
+    """
+    context = rows.filter(F.col("customer_id").isNotNull()
+                          & (F.col("order_date") >= F.lit(dt.date(from_year, 1, 1))))
+    cohort = context.groupBy("customer_id").agg(F.min(F.year("order_date")).cast("int").alias("cohort_year"))
     view = (context.join(cohort, "customer_id")
             .filter(F.col("segment") == F.lit(segment))
             .groupBy("category", "cohort_year")
@@ -107,10 +99,9 @@ def category_year_view(sales: DataFrame, products: DataFrame, history: DataFrame
                        ratio("revenue", F.sum("revenue").over(per_year)).alias("cohort_share"))
 
 
-def region_customer_value(sales: DataFrame, geographies: DataFrame) -> DataFrame:
+def region_customer_value(rows: DataFrame) -> DataFrame:
     """Mean lifetime value of each region's customers, each customer counted once per region."""
-    rows = lookup(sales, geographies, "geography_sk", ["region"])
-    ltv = customer_lifetime_value(sales).select("customer_id", "lifetime_value")
+    ltv = customer_lifetime_value(rows).select("customer_id", "lifetime_value")
     members = (rows.filter(F.col("customer_id").isNotNull()).select("region", "customer_id").distinct()
                .join(ltv, "customer_id")
                .groupBy("region")

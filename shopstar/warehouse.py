@@ -14,8 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.functions.columns import ratio, round_even
-from shopstar.operators.cleaning import clean_products, clean_sales_rows
-from shopstar.operators.dimensions import build_customer_history, key_dimension
+from shopstar.operators.cleaning import clean_customers, clean_products, clean_sales_rows
+from shopstar.operators.dimensions import (
+    accepted_change_ids,
+    history_versions,
+    key_dimension,
+    screen_changes,
+)
 from shopstar.operators.lookups import lookup
 from shopstar.sources.tables import load_raw_tables
 
@@ -33,13 +38,16 @@ SUMMARY_COLUMNS = [
 
 
 def key_sales(rows: DataFrame, current_customers: DataFrame, products: DataFrame,
-              geographies: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Attach the four surrogate keys to clean sales rows; no row is added or dropped."""
+              geographies: DataFrame, campaigns: DataFrame, carry: list[str] = ()) -> DataFrame:
+    """Attach the four surrogate keys to clean sales rows; no row is added or dropped.
+
+    ``carry`` names extra columns of ``rows`` kept after the sixteen fact columns.
+    """
     keyed = lookup(rows, products, "product_id", ["product_sk"])
     keyed = lookup(keyed, geographies, "geography_id", ["geography_sk"])
     keyed = lookup(keyed, campaigns, "campaign_id", ["campaign_sk"])
     keyed = lookup(keyed, current_customers, "customer_id", ["customer_sk"])
-    return keyed.select(*CLEAN_SALES_COLUMNS)
+    return keyed.select(*CLEAN_SALES_COLUMNS, *carry)
 
 
 def summarise_customers(clean_sales: DataFrame) -> DataFrame:
@@ -81,24 +89,41 @@ class Warehouse:
         return clean_sales_rows(self.raw["sales_fact"])
 
     @cached_property
-    def _history(self) -> tuple[DataFrame, DataFrame]:
-        return build_customer_history(self.raw["customer_dimension"], self.raw["customer_changes"])
+    def customers_filled(self) -> DataFrame:
+        return clean_customers(self.raw["customer_dimension"])
 
-    @property
-    def customer_history(self) -> DataFrame:
-        return self._history[0]
+    @cached_property
+    def _screened(self) -> tuple[DataFrame, DataFrame]:
+        return screen_changes(self.customers_filled, self.raw["customer_changes"])
 
     @property
     def change_rejects(self) -> DataFrame:
-        return self._history[1]
+        return self._screened[1]
+
+    @property
+    def accepted_change_ids(self) -> DataFrame:
+        return accepted_change_ids(self.customers_filled, self.raw["customer_changes"])
+
+    # The history without its surrogate key: enough for segment lookups by customer_id.
+    @cached_property
+    def versions(self) -> DataFrame:
+        return history_versions(self.customers_filled, self._screened[0])
+
+    @cached_property
+    def customer_history(self) -> DataFrame:
+        return key_dimension(self.versions, "customer_sk", ["customer_id", "version"])
 
     @property
     def current_customers(self) -> DataFrame:
         return self.customer_history.filter("is_current")
 
+    @cached_property
+    def products_filled(self) -> DataFrame:
+        return clean_products(self.raw["product_dimension"])
+
     @cached_property
     def products(self) -> DataFrame:
-        return key_dimension(clean_products(self.raw["product_dimension"]), "product_sk", ["product_id"])
+        return key_dimension(self.products_filled, "product_sk", ["product_id"])
 
     @cached_property
     def geographies(self) -> DataFrame:
@@ -132,3 +157,105 @@ class Warehouse:
             "marketing_dimension_keyed": self.campaigns,
             "customer_transactions_clean": self.customer_summary,
         }
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the clean tables, over the raw tables as views.
+# Other modules build on these common table expressions.
+
+CLEAN_SALES_CTE = """
+clean AS (
+  SELECT order_id, order_date, customer_id, product_id, geography_id, campaign_id, quantity, sales, profit,
+         COALESCE(discount, 0)::DECIMAL(5,4) AS discount, COALESCE(ship_mode, 'Standard Class') AS ship_mode,
+         loaded_at
+  FROM (SELECT order_id, order_date, customer_id, product_id, geography_id, campaign_id, quantity, sales,
+               profit, discount, ship_mode, MIN(loaded_at) AS loaded_at
+        FROM sales_fact
+        GROUP BY order_id, order_date, customer_id, product_id, geography_id, campaign_id, quantity, sales,
+                 profit, discount, ship_mode) d
+)"""
+
+PRODUCTS_CTE = """
+products AS (
+  SELECT ROW_NUMBER() OVER (ORDER BY product_id)::BIGINT AS product_sk, product_id, product_name, category,
+         COALESCE(sub_category, 'Uncategorized') AS sub_category, price
+  FROM product_dimension
+)"""
+
+HISTORY_CTE = """
+customers AS (
+  SELECT customer_id, customer_name, COALESCE(segment, 'Unknown') AS segment,
+         COALESCE(email, 'not_provided@unknown.com') AS email, signup_date
+  FROM customer_dimension
+),
+changes_once AS (SELECT DISTINCT * FROM customer_changes),
+accepted AS (
+  SELECT ch.customer_id, ch.change_date, ch.segment
+  FROM changes_once ch JOIN customers c ON ch.customer_id = c.customer_id
+  WHERE ch.change_date > c.signup_date
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY ch.customer_id, ch.change_date
+                             ORDER BY ch.recorded_at DESC, ch.change_id DESC) = 1
+),
+events AS (
+  SELECT customer_id, signup_date AS start_date, segment FROM customers
+  UNION ALL
+  SELECT customer_id, change_date, segment FROM accepted
+),
+kept AS (
+  SELECT * FROM events
+  QUALIFY LAG(segment) OVER (PARTITION BY customer_id ORDER BY start_date) IS NULL
+       OR segment <> LAG(segment) OVER (PARTITION BY customer_id ORDER BY start_date)
+),
+versions AS (
+  SELECT k.customer_id, c.customer_name, k.segment, c.email, c.signup_date,
+         k.start_date AS effective_start_date,
+         LEAD(k.start_date, 1, DATE '9999-12-31') OVER (PARTITION BY k.customer_id ORDER BY k.start_date)
+           AS effective_end_date,
+         ROW_NUMBER() OVER (PARTITION BY k.customer_id ORDER BY k.start_date)::INT AS version
+  FROM kept k JOIN customers c ON k.customer_id = c.customer_id
+),
+history AS (
+  SELECT ROW_NUMBER() OVER (ORDER BY customer_id, version)::BIGINT AS customer_sk, customer_id, customer_name,
+         segment, email, signup_date, effective_start_date, effective_end_date,
+         effective_end_date = DATE '9999-12-31' AS is_current, version
+  FROM versions
+)"""
+
+KEYED_CTE = f"""{HISTORY_CTE},{PRODUCTS_CTE},{CLEAN_SALES_CTE},
+geographies AS (SELECT ROW_NUMBER() OVER (ORDER BY geography_id)::BIGINT AS geography_sk, *
+                FROM geography_dimension),
+campaigns AS (SELECT ROW_NUMBER() OVER (ORDER BY campaign_id)::BIGINT AS campaign_sk, *
+              FROM marketing_dimension),
+calendar AS (SELECT ROW_NUMBER() OVER (ORDER BY calendar_date)::BIGINT AS time_sk, * FROM time_dimension),
+clean_keyed AS (
+  SELECT s.*, h.customer_sk, p.product_sk, g.geography_sk, m.campaign_sk
+  FROM clean s
+  LEFT JOIN history h ON h.customer_id = s.customer_id AND h.is_current
+  LEFT JOIN products p ON p.product_id = s.product_id
+  LEFT JOIN geographies g ON g.geography_id = s.geography_id
+  LEFT JOIN campaigns m ON m.campaign_id = s.campaign_id
+)"""
+
+SALES_FACT_CLEAN_SQL = f"WITH {KEYED_CTE} SELECT * FROM clean_keyed"
+CUSTOMER_DIMENSION_SCD2_SQL = f"WITH {HISTORY_CTE} SELECT * FROM history"
+PRODUCT_DIMENSION_CLEAN_SQL = f"WITH {PRODUCTS_CTE} SELECT * FROM products"
+GEOGRAPHY_DIMENSION_KEYED_SQL = f"WITH {KEYED_CTE} SELECT * FROM geographies"
+TIME_DIMENSION_KEYED_SQL = f"WITH {KEYED_CTE} SELECT * FROM calendar"
+MARKETING_DIMENSION_KEYED_SQL = f"WITH {KEYED_CTE} SELECT * FROM campaigns"
+
+# Rounding as NumPy does it: nearest double, scaled, halves to even.
+CUSTOMER_TRANSACTIONS_CLEAN_SQL = f"""WITH {KEYED_CTE}
+SELECT customer_id, COUNT(DISTINCT order_id) AS total_orders, SUM(quantity) AS total_quantity,
+       ROUND_EVEN(SUM(sales)::DOUBLE, 2) AS total_sales, ROUND_EVEN(SUM(profit)::DOUBLE, 2) AS total_profit,
+       ROUND_EVEN(AVG(discount::DOUBLE), 4) AS avg_discount, MIN(order_date) AS first_order_date,
+       MAX(order_date) AS last_order_date,
+       ROUND_EVEN(SUM(sales)::DOUBLE / COUNT(DISTINCT order_id), 2) AS avg_order_value,
+       MAX(customer_sk) AS customer_sk
+FROM clean_keyed WHERE customer_id IS NOT NULL GROUP BY customer_id"""
+
+CUSTOMER_CHANGE_REJECTS_SQL = """
+WITH changes_once AS (SELECT DISTINCT * FROM customer_changes)
+SELECT ch.change_id, ch.customer_id, ch.segment, ch.change_date, ch.recorded_at,
+       CASE WHEN c.customer_id IS NULL THEN 'unknown_customer' ELSE 'before_signup' END AS reason
+FROM changes_once ch LEFT JOIN customer_dimension c ON ch.customer_id = c.customer_id
+WHERE c.customer_id IS NULL OR ch.change_date <= c.signup_date"""
