@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar.functions.columns import month_start, months_between_months, quarter_start, ratio
+from shopstar.warehouse import CLEAN_SALES_CTE
 
 # Ages shown as columns of the retention heatmap.
 MATRIX_AGES = 13
@@ -103,3 +104,74 @@ def quarterly_cohort_retention(retention: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("cohorts"), F.sum("cohort_size").alias("customers"),
                  F.sum("active").alias("active"))
             .withColumn("retention", ratio("active", "customers")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables, used to check the plans above.
+
+_COHORT_CTE = f"""{CLEAN_SALES_CTE},
+cm AS (SELECT DISTINCT customer_id, DATE_TRUNC('month', order_date)::DATE AS month
+       FROM clean WHERE customer_id IS NOT NULL),
+firsts AS (SELECT customer_id, MIN(month) AS acquisition_month FROM cm GROUP BY customer_id),
+aged AS (SELECT cm.customer_id, f.acquisition_month,
+                ((YEAR(cm.month) - YEAR(f.acquisition_month)) * 12
+                 + MONTH(cm.month) - MONTH(f.acquisition_month))::INT AS age
+         FROM cm JOIN firsts f USING (customer_id)),
+sizes AS (SELECT acquisition_month, COUNT(*) AS cohort_size FROM firsts GROUP BY 1),
+last_month AS (SELECT DATE_TRUNC('month', MAX(order_date))::DATE AS m FROM clean),
+grid AS (SELECT s.acquisition_month, s.cohort_size,
+                UNNEST(RANGE(0, ((YEAR(l.m) - YEAR(s.acquisition_month)) * 12
+                                 + MONTH(l.m) - MONTH(s.acquisition_month)) + 1))::INT AS age
+         FROM sizes s, last_month l),
+retention AS (
+  SELECT g.acquisition_month, g.age, COUNT(a.customer_id) AS active, g.cohort_size,
+         COUNT(a.customer_id)::DOUBLE / g.cohort_size AS retention
+  FROM grid g LEFT JOIN aged a ON a.acquisition_month = g.acquisition_month AND a.age = g.age
+  GROUP BY g.acquisition_month, g.age, g.cohort_size)"""
+
+CUSTOMER_ACQUISITION_MONTH_SQL = f"""WITH {CLEAN_SALES_CTE},
+firsts AS (SELECT customer_id, MIN(order_date) AS first_order_date FROM clean
+           WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT f.customer_id, first_order_date, DATE_TRUNC('month', first_order_date)::DATE AS acquisition_month,
+       c.signup_date,
+       ((YEAR(first_order_date) - YEAR(c.signup_date)) * 12
+        + MONTH(first_order_date) - MONTH(c.signup_date))::INT AS months_from_signup
+FROM firsts f LEFT JOIN customer_dimension c USING (customer_id)"""
+
+COHORT_SIZE_SQL = f"""WITH {_COHORT_CTE} SELECT acquisition_month, cohort_size AS customers FROM sizes"""
+
+COHORT_RETENTION_SQL = f"""WITH {_COHORT_CTE} SELECT * FROM retention"""
+
+SURVIVAL_CURVE_SQL = f"""WITH {_COHORT_CTE},
+last_age AS (SELECT customer_id, acquisition_month, MAX(age) AS last_age FROM aged GROUP BY 1, 2)
+SELECT g.acquisition_month, g.age, COUNT(l.customer_id) AS surviving, g.cohort_size,
+       COUNT(l.customer_id)::DOUBLE / g.cohort_size AS survival
+FROM grid g LEFT JOIN last_age l ON l.acquisition_month = g.acquisition_month AND l.last_age >= g.age
+GROUP BY g.acquisition_month, g.age, g.cohort_size"""
+
+AVERAGE_RETENTION_SQL = f"""WITH {_COHORT_CTE}
+SELECT age, COUNT(*) AS cohorts, SUM(cohort_size) AS customers, SUM(active) AS active,
+       SUM(active)::DOUBLE / SUM(cohort_size) AS avg_retention
+FROM retention GROUP BY age"""
+
+QUARTERLY_COHORT_RETENTION_SQL = f"""WITH {_COHORT_CTE}
+SELECT DATE_TRUNC('quarter', acquisition_month)::DATE AS cohort_quarter, age, COUNT(*) AS cohorts,
+       SUM(cohort_size) AS customers, SUM(active) AS active, SUM(active)::DOUBLE / SUM(cohort_size) AS retention
+FROM retention GROUP BY 1, 2"""
+
+RETENTION_MATRIX_SQL = f"""WITH {_COHORT_CTE}
+SELECT acquisition_month, cohort_size,
+       MAX(retention) FILTER (WHERE age = 0) AS age_0,
+       MAX(retention) FILTER (WHERE age = 1) AS age_1,
+       MAX(retention) FILTER (WHERE age = 2) AS age_2,
+       MAX(retention) FILTER (WHERE age = 3) AS age_3,
+       MAX(retention) FILTER (WHERE age = 4) AS age_4,
+       MAX(retention) FILTER (WHERE age = 5) AS age_5,
+       MAX(retention) FILTER (WHERE age = 6) AS age_6,
+       MAX(retention) FILTER (WHERE age = 7) AS age_7,
+       MAX(retention) FILTER (WHERE age = 8) AS age_8,
+       MAX(retention) FILTER (WHERE age = 9) AS age_9,
+       MAX(retention) FILTER (WHERE age = 10) AS age_10,
+       MAX(retention) FILTER (WHERE age = 11) AS age_11,
+       MAX(retention) FILTER (WHERE age = 12) AS age_12
+FROM retention GROUP BY acquisition_month, cohort_size"""

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar.functions.columns import ratio
+from shopstar.warehouse import CLEAN_SALES_CTE, HISTORY_CTE
 
 # Quantiles reported for customer lifetime value.
 CLV_QUANTILES = (0.5, 0.75, 0.9, 0.99)
@@ -133,3 +134,62 @@ def clv_quantiles_approx(ltv: DataFrame, probabilities=CLV_QUANTILES, accuracy:
             .select(F.posexplode("_v").alias("_i", "value"), "customers")
             .select(probs[F.col("_i")].alias("p"), F.col("value").cast("decimal(28,2)").alias("value"),
                     "customers"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables, used to check the plans above.
+
+_CAT_REGION = f"""{CLEAN_SALES_CTE},
+rows AS (SELECT c.*, p.category, g.region FROM clean c
+         LEFT JOIN product_dimension p USING (product_id) LEFT JOIN geography_dimension g USING (geography_id))"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""WITH {CLEAN_SALES_CTE}
+SELECT customer_id, SUM(sales) AS lifetime_value, COUNT(DISTINCT order_id) AS orders,
+       MIN(order_date) AS first_order_date, MAX(order_date) AS last_order_date
+FROM clean WHERE customer_id IS NOT NULL GROUP BY customer_id"""
+
+CLV_HISTOGRAM_SQL = f"""WITH {CLEAN_SALES_CTE},
+ltv AS (SELECT customer_id, SUM(sales) AS v FROM clean WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT (1000 * FLOOR(v / 1000))::DECIMAL(28,2) AS bin_start, (1000 * FLOOR(v / 1000) + 1000)::DECIMAL(28,2) AS bin_end,
+       COUNT(*) AS customers
+FROM ltv GROUP BY 1, 2"""
+
+REGION_CUSTOMER_VALUE_SQL = f"""WITH {_CAT_REGION},
+ltv AS (SELECT customer_id, SUM(sales) AS v FROM clean WHERE customer_id IS NOT NULL GROUP BY 1),
+members AS (SELECT DISTINCT region, customer_id FROM rows WHERE customer_id IS NOT NULL),
+per AS (SELECT m.region, COUNT(*) AS customers, AVG(l.v::DOUBLE) AS avg_customer_value
+        FROM members m JOIN ltv l USING (customer_id) GROUP BY m.region),
+rev AS (SELECT region, SUM(sales) AS region_revenue FROM rows GROUP BY region)
+SELECT r.region, COALESCE(p.customers, 0) AS customers, p.avg_customer_value, r.region_revenue
+FROM rev r LEFT JOIN per p ON p.region IS NOT DISTINCT FROM r.region"""
+
+LOD_FIXED_FILTERED_VIEW_SQL = f"""WITH {_CAT_REGION},
+ctx AS (SELECT * FROM rows WHERE order_date >= DATE '2023-01-01' AND customer_id IS NOT NULL),
+fixed AS (SELECT customer_id, SUM(sales) AS fixed_customer_revenue FROM ctx GROUP BY 1),
+tech AS (SELECT customer_id, SUM(sales) AS technology_revenue FROM ctx WHERE category = 'Technology' GROUP BY 1)
+SELECT t.customer_id, technology_revenue, fixed_customer_revenue,
+       technology_revenue::DOUBLE / NULLIF(fixed_customer_revenue::DOUBLE, 0) AS technology_share
+FROM tech t JOIN fixed f USING (customer_id)"""
+
+LOD_INCLUDE_REGION_SQL = f"""WITH {_CAT_REGION},
+inner_level AS (SELECT category, region, SUM(sales) AS r FROM rows GROUP BY 1, 2)
+SELECT category, COUNT(*) AS regions, AVG(r::DOUBLE) AS avg_region_revenue, SUM(r) AS revenue
+FROM inner_level GROUP BY category"""
+
+LOD_EXCLUDE_CATEGORY_SQL = f"""WITH {_CAT_REGION},
+pairs AS (SELECT category, region, SUM(sales) AS revenue, AVG(sales::DOUBLE) AS pair_avg_sales FROM rows GROUP BY 1, 2),
+reg AS (SELECT region, AVG(sales::DOUBLE) AS region_avg_sales FROM rows GROUP BY 1)
+SELECT p.category, p.region, p.revenue, p.pair_avg_sales, r.region_avg_sales,
+       p.pair_avg_sales - r.region_avg_sales AS diff
+FROM pairs p JOIN reg r ON p.region IS NOT DISTINCT FROM r.region"""
+
+CATEGORY_YEAR_VIEW_SQL = f"""WITH {HISTORY_CTE},{_CAT_REGION},
+ctx AS (SELECT r.*, h.segment FROM rows r LEFT JOIN history h ON h.customer_id = r.customer_id AND h.is_current
+        WHERE r.customer_id IS NOT NULL AND r.order_date >= DATE '2022-01-01'),
+cohort AS (SELECT customer_id, MIN(YEAR(order_date))::INT AS cohort_year FROM ctx GROUP BY 1),
+view AS (SELECT category, cohort_year, SUM(sales) AS revenue, COUNT(DISTINCT customer_id) AS customers
+         FROM ctx JOIN cohort USING (customer_id) WHERE segment = 'Corporate'
+         GROUP BY 1, 2 HAVING COUNT(DISTINCT customer_id) >= 2)
+SELECT category, cohort_year, revenue, customers,
+       revenue::DOUBLE / SUM(revenue::DOUBLE) OVER (PARTITION BY cohort_year) AS cohort_share
+FROM view"""

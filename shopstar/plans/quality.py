@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstar.operators.cleaning import CUSTOMER_FILLS, PRODUCT_FILLS, SALES_FILLS, dedup_ignoring
-from shopstar.sources.tables import RAW_TABLES
+from shopstar.sources.tables import RAW_SCHEMAS, RAW_TABLES
+from shopstar.warehouse import CLEAN_SALES_CTE, KEYED_CTE
 
 # Columns the warehouse fills, by raw table.
 FILLED_COLUMNS = {"sales_fact": set(SALES_FILLS), "customer_dimension": set(CUSTOMER_FILLS),
@@ -191,3 +192,70 @@ def quality_report(raw: dict[str, DataFrame], clean_sales: DataFrame, history: D
                                                          for x in (F.lit(m), F.lit(i))])[F.col("metric")],
                                          F.lit(len(order))))
             .orderBy("_o").drop("_o"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables, used to check the plans above.
+
+RAW_TABLE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS row_count, {len(RAW_SCHEMAS[t])}::INT AS column_count FROM {t}"
+    for t in RAW_TABLES)
+
+_SALES_COLUMNS = ", ".join(RAW_SCHEMAS["sales_fact"].fieldNames())
+_SALES_KEYS = ", ".join(c for c in RAW_SCHEMAS["sales_fact"].fieldNames() if c != "loaded_at")
+
+DUPLICATE_STATS_SQL = f"""
+WITH records AS (SELECT {_SALES_KEYS}, COUNT(*) AS n, COUNT(DISTINCT loaded_at) AS loads
+                 FROM sales_fact GROUP BY ALL)
+SELECT SUM(n)::BIGINT AS rows_before, COUNT(*) AS rows_after, (SUM(n) - COUNT(*))::BIGINT AS removed,
+       COUNT(*) FILTER (WHERE n > 1) AS groups, (SUM(n) - SUM(loads))::BIGINT AS exact_copies,
+       (SUM(loads) - COUNT(*))::BIGINT AS resent_copies
+FROM records"""
+
+_NULL_PARTS = []
+for _t in RAW_TABLES:
+    _src = f"(SELECT {_SALES_KEYS}, MIN(loaded_at) AS loaded_at FROM sales_fact GROUP BY ALL)" \
+        if _t == "sales_fact" else _t
+    for _c in RAW_SCHEMAS[_t].fieldNames():
+        _after = "0" if _c in FILLED_COLUMNS.get(_t, set()) else f"COUNT(*) - COUNT({_c})"
+        _NULL_PARTS.append(
+            f"SELECT '{_t}' AS table_name, '{_c}' AS column_name, COUNT(*) AS rows, COUNT(*) - COUNT({_c}) AS nulls, "
+            f"{_after} AS nulls_after_fill FROM {_src}")
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(_NULL_PARTS)
+
+ORPHAN_KEYS_SQL = f"""WITH {CLEAN_SALES_CTE}
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{col}' AS key_column, c.{col} AS key_value, COUNT(*) AS rows, SUM(sales) AS revenue
+FROM clean c WHERE c.{col} IS NOT NULL AND c.{col} NOT IN (SELECT {col} FROM {dim}) GROUP BY c.{col}"""
+    for col, dim in [("customer_id", "customer_dimension"), ("product_id", "product_dimension"),
+                     ("geography_id", "geography_dimension"), ("campaign_id", "marketing_dimension")])
+
+SCD2_STATS_SQL = f"""WITH {KEYED_CTE},
+rejected AS (SELECT DISTINCT ch.change_id FROM changes_once ch LEFT JOIN customer_dimension c USING (customer_id)
+             WHERE c.customer_id IS NULL OR ch.change_date <= c.signup_date),
+accepted_ids AS (SELECT DISTINCT ch.change_id FROM changes_once ch JOIN customer_dimension c USING (customer_id)
+                 WHERE ch.change_date > c.signup_date)
+SELECT COUNT(DISTINCT customer_id) AS customers, COUNT(DISTINCT customer_id) FILTER (WHERE version > 1)
+         AS changed_customers,
+       COUNT(*) AS total_rows, COUNT(*) FILTER (WHERE is_current) AS current_rows,
+       COUNT(*) FILTER (WHERE NOT is_current) AS historical_rows, MAX(version)::INT AS max_version,
+       (SELECT COUNT(*) FROM rejected) AS rejected_changes,
+       (SELECT COUNT(*) FROM accepted_ids) - COUNT(*) FILTER (WHERE version > 1) AS ignored_changes
+FROM history"""
+
+KEY_RANGES_SQL = f"""WITH {KEYED_CTE}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{k}' AS key_column, MIN({k}) AS min_key, MAX({k}) AS max_key, COUNT(*) AS rows, "
+    f"COUNT(DISTINCT {k}) AS distinct_keys FROM {cte}"
+    for t, k, cte in [("customer_dimension_scd2", "customer_sk", "history"),
+                      ("product_dimension_clean", "product_sk", "products"),
+                      ("geography_dimension_keyed", "geography_sk", "geographies"),
+                      ("time_dimension_keyed", "time_sk", "calendar"),
+                      ("marketing_dimension_keyed", "campaign_sk", "campaigns")])
+
+LOOKUP_KEY_UNIQUENESS_SQL = f"""WITH {KEYED_CTE}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS lookup, {col} AS key_value, COUNT(*) AS matches FROM {cte} GROUP BY {col} HAVING COUNT(*) > 1"
+    for name, col, cte in [("customer", "customer_id", "(SELECT * FROM history WHERE is_current)"),
+                           ("product", "product_id", "products"), ("geography", "geography_id", "geographies"),
+                           ("campaign", "campaign_id", "campaigns")])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopstar.functions.columns import month_start, ratio
 from shopstar.plans.dashboard import month_span
 from shopstar.plans.lod import join_null_safe
+from shopstar.warehouse import CLEAN_SALES_CTE
 
 Z_LIMIT = 2.0
 
@@ -114,3 +115,73 @@ def category_reference_lines(rows: DataFrame, key: str = "category") -> DataFram
     return (series.withColumn("reference", ref)
             .select(key, "month", "revenue", "reference",
                     (F.col("revenue") > F.col("reference")).alias("above_reference")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables, used to check the plans above.
+
+_CATEGORY_ROWS = f"""{CLEAN_SALES_CTE},
+rows AS (SELECT c.*, p.category FROM clean c LEFT JOIN product_dimension p USING (product_id)),
+series AS (SELECT category, DATE_TRUNC('month', order_date)::DATE AS month, SUM(sales)::DOUBLE AS revenue
+           FROM rows GROUP BY 1, 2)"""
+
+MONTHLY_SALES_ANOMALIES_SQL = f"""WITH {CLEAN_SALES_CTE},
+m AS (SELECT DATE_TRUNC('month', order_date)::DATE AS month, SUM(sales)::DOUBLE AS revenue FROM clean GROUP BY 1),
+s AS (SELECT *, AVG(revenue) OVER () AS mean, STDDEV_SAMP(revenue) OVER () AS sd FROM m)
+SELECT month, revenue, mean, sd, CASE WHEN sd > 0 THEN (revenue - mean) / sd END AS z,
+       mean - 2 * sd AS lower, mean + 2 * sd AS upper,
+       COALESCE(ABS(CASE WHEN sd > 0 THEN (revenue - mean) / sd END) > 2, FALSE) AS anomaly
+FROM s"""
+
+REGIONAL_MONTHLY_ANOMALIES_SQL = f"""WITH {CLEAN_SALES_CTE},
+m AS (SELECT g.region, DATE_TRUNC('month', order_date)::DATE AS month, SUM(sales)::DOUBLE AS revenue
+      FROM clean c LEFT JOIN geography_dimension g USING (geography_id) GROUP BY 1, 2),
+s AS (SELECT *, AVG(revenue) OVER (PARTITION BY region) AS mean,
+             STDDEV_SAMP(revenue) OVER (PARTITION BY region) AS sd FROM m)
+SELECT region, month, revenue, mean, sd, CASE WHEN sd > 0 THEN (revenue - mean) / sd END AS z,
+       mean - 2 * sd AS lower, mean + 2 * sd AS upper,
+       COALESCE(ABS(CASE WHEN sd > 0 THEN (revenue - mean) / sd END) > 2, FALSE) AS anomaly
+FROM s"""
+
+CAMPAIGN_ANOMALY_OVERLAP_SQL = f"""WITH {CLEAN_SALES_CTE},
+m AS (SELECT DATE_TRUNC('month', order_date)::DATE AS month, SUM(sales) AS revenue,
+             COALESCE(SUM(sales) FILTER (WHERE campaign_id IS NOT NULL), 0) AS campaign_revenue,
+             COALESCE(SUM(sales) FILTER (WHERE campaign_id IS NULL), 0) AS organic_revenue
+      FROM clean GROUP BY 1),
+s AS (SELECT *, AVG(revenue::DOUBLE) OVER () AS mean, STDDEV_SAMP(revenue::DOUBLE) OVER () AS sd FROM m)
+SELECT month, revenue, campaign_revenue, organic_revenue,
+       campaign_revenue::DOUBLE / NULLIF(revenue::DOUBLE, 0) AS campaign_share,
+       CASE WHEN sd > 0 THEN (revenue::DOUBLE - mean) / sd END AS z,
+       COALESCE(ABS(CASE WHEN sd > 0 THEN (revenue::DOUBLE - mean) / sd END) > 2, FALSE) AS anomaly
+FROM s"""
+
+MONTHLY_CONFIDENCE_INTERVAL_SQL = f"""WITH {_CATEGORY_ROWS},
+st AS (SELECT category, COUNT(*) AS n, AVG(revenue) AS mean,
+              CASE WHEN COUNT(*) > 1 THEN STDDEV_SAMP(revenue) END AS sd FROM series GROUP BY category)
+SELECT category, n, mean, sd, mean - 1.96 * sd / SQRT(n) AS lower, mean + 1.96 * sd / SQRT(n) AS upper FROM st"""
+
+MONTHLY_ROLLING_STATS_SQL = f"""WITH {_CATEGORY_ROWS},
+span AS (SELECT UNNEST(GENERATE_SERIES(DATE_TRUNC('month', MIN(order_date)), DATE_TRUNC('month', MAX(order_date)),
+                                       INTERVAL 1 MONTH))::DATE AS month FROM clean),
+grid AS (SELECT k.category, s.month FROM (SELECT DISTINCT category FROM rows) k, span s),
+filled AS (SELECT g.category, g.month, COALESCE(x.revenue, 0.0) AS revenue
+           FROM grid g LEFT JOIN series x ON x.category IS NOT DISTINCT FROM g.category AND x.month = g.month)
+SELECT category, month, revenue,
+       AVG(revenue) OVER (PARTITION BY category ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+         AS moving_avg_3,
+       STDDEV_SAMP(revenue) OVER (PARTITION BY category ORDER BY month ROWS BETWEEN 5 PRECEDING AND CURRENT ROW)
+         AS rolling_sd_6
+FROM filled"""
+
+CATEGORY_TREND_LINES_SQL = f"""WITH {_CATEGORY_ROWS},
+pts AS (SELECT category, ((YEAR(month) - 2021) * 12 + MONTH(month) - 1)::DOUBLE AS x, revenue AS y FROM series)
+SELECT category, COUNT(*) AS n,
+       CASE WHEN VAR_POP(x) > 0 THEN REGR_SLOPE(y, x) END AS slope,
+       CASE WHEN VAR_POP(x) > 0 THEN REGR_INTERCEPT(y, x) END AS intercept,
+       CASE WHEN VAR_POP(x) > 0 AND VAR_POP(y) > 0 THEN REGR_R2(y, x) END AS r2
+FROM pts GROUP BY category"""
+
+CATEGORY_REFERENCE_LINES_SQL = f"""WITH {_CATEGORY_ROWS}
+SELECT category, month, revenue, AVG(revenue) OVER (PARTITION BY category) AS reference,
+       revenue > AVG(revenue) OVER (PARTITION BY category) AS above_reference
+FROM series"""

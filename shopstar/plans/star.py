@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar.operators.lookups import broadcast_if_small, lookup
+from shopstar.warehouse import HISTORY_CTE, KEYED_CTE
 
 FACT_COLUMNS = [
     "order_id", "order_date", "customer_id", "product_id", "geography_id", "campaign_id",
@@ -60,3 +61,28 @@ def segment_migration(history: DataFrame) -> DataFrame:
     return (moves.groupBy(F.year("effective_start_date").alias("change_year"), "from_segment",
                           F.col("segment").alias("to_segment"))
             .agg(F.count(F.lit(1)).alias("moves"), F.countDistinct("customer_id").alias("customers")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables, used to check the plans above.
+
+SALES_AS_OF_CUSTOMER_KEYS_SQL = f"""WITH {KEYED_CTE}
+SELECT s.order_id, s.order_date, s.customer_id, s.product_id, s.geography_id, s.campaign_id, s.quantity, s.sales,
+       s.profit, s.discount, s.ship_mode, s.loaded_at, h.customer_sk, s.product_sk, s.geography_sk, s.campaign_sk
+FROM clean_keyed s LEFT JOIN history h ON h.customer_id = s.customer_id
+     AND h.effective_start_date <= s.order_date AND s.order_date < h.effective_end_date"""
+
+STAR_SALES_SQL = f"""WITH {KEYED_CTE}
+SELECT s.*, h.segment, h.customer_name, p.category, p.sub_category, p.product_name, g.country, g.region, g.state,
+       g.city, m.campaign_name, m.campaign_type, t.year, t.quarter, t.month
+FROM clean_keyed s
+LEFT JOIN history h ON h.customer_sk = s.customer_sk LEFT JOIN products p ON p.product_sk = s.product_sk
+LEFT JOIN geographies g ON g.geography_sk = s.geography_sk LEFT JOIN campaigns m ON m.campaign_sk = s.campaign_sk
+LEFT JOIN calendar t ON t.calendar_date = s.order_date"""
+
+SEGMENT_MIGRATION_SQL = f"""WITH {HISTORY_CTE},
+moves AS (SELECT a.customer_id, YEAR(b.effective_start_date)::INT AS change_year, a.segment AS from_segment,
+                 b.segment AS to_segment
+          FROM history a JOIN history b ON a.customer_id = b.customer_id AND b.version = a.version + 1)
+SELECT change_year, from_segment, to_segment, COUNT(*) AS moves, COUNT(DISTINCT customer_id) AS customers
+FROM moves GROUP BY 1, 2, 3"""

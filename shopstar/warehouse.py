@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.functions.columns import ratio, round_even
+from shopstar.functions.columns import round_even
 from shopstar.operators.cleaning import clean_customers, clean_products, clean_sales_rows
 from shopstar.operators.dimensions import (
     accepted_change_ids,
@@ -50,11 +50,23 @@ def key_sales(rows: DataFrame, current_customers: DataFrame, products: DataFrame
     return keyed.select(*CLEAN_SALES_COLUMNS, *carry)
 
 
+def exact_mean(total: str, count, scale: int):
+    """Nearest double of ``total / count`` for a decimal ``total`` with ``scale`` places.
+
+    The total is taken as an integer number of its smallest units and divided once
+    in floating point, so the quotient is correctly rounded (unlike dividing a
+    rounded double).
+    """
+    unit = 10 ** scale
+    return ((F.col(total) * F.lit(unit)).cast("long").cast("double")
+            / (count * F.lit(unit)).cast("double"))
+
+
 def summarise_customers(clean_sales: DataFrame) -> DataFrame:
     """Per-customer transaction summary over keyed clean sales (guest rows left out).
 
-    Money sums are exact decimals, rounded once at the end; average order value
-    divides the unrounded sum.
+    Money sums are exact decimals, rounded once at the end; average discount and
+    average order value are the nearest doubles of the exact quotients, then rounded.
     """
     return (clean_sales.filter(F.col("customer_id").isNotNull())
             .groupBy("customer_id")
@@ -62,16 +74,17 @@ def summarise_customers(clean_sales: DataFrame) -> DataFrame:
                  F.sum("quantity").alias("total_quantity"),
                  F.sum("sales").alias("_sales"),
                  F.sum("profit").alias("_profit"),
-                 F.avg("discount").alias("_discount"),
+                 F.sum("discount").alias("_discount"),
+                 F.count(F.lit(1)).alias("_lines"),
                  F.min("order_date").alias("first_order_date"),
                  F.max("order_date").alias("last_order_date"),
                  F.max("customer_sk").alias("customer_sk"))
             .select("customer_id", "total_orders", "total_quantity",
                     round_even("_sales", 2).alias("total_sales"),
                     round_even("_profit", 2).alias("total_profit"),
-                    round_even("_discount", 4).alias("avg_discount"),
+                    round_even(exact_mean("_discount", F.col("_lines"), 4), 4).alias("avg_discount"),
                     "first_order_date", "last_order_date",
-                    round_even(ratio("_sales", "total_orders"), 2).alias("avg_order_value"),
+                    round_even(exact_mean("_sales", F.col("total_orders"), 2), 2).alias("avg_order_value"),
                     "customer_sk"))
 
 
@@ -247,9 +260,10 @@ MARKETING_DIMENSION_KEYED_SQL = f"WITH {KEYED_CTE} SELECT * FROM campaigns"
 CUSTOMER_TRANSACTIONS_CLEAN_SQL = f"""WITH {KEYED_CTE}
 SELECT customer_id, COUNT(DISTINCT order_id) AS total_orders, SUM(quantity) AS total_quantity,
        ROUND_EVEN(SUM(sales)::DOUBLE, 2) AS total_sales, ROUND_EVEN(SUM(profit)::DOUBLE, 2) AS total_profit,
-       ROUND_EVEN(AVG(discount::DOUBLE), 4) AS avg_discount, MIN(order_date) AS first_order_date,
+       ROUND_EVEN((SUM(discount) * 10000)::BIGINT::DOUBLE / (COUNT(*) * 10000)::DOUBLE, 4) AS avg_discount, MIN(order_date) AS first_order_date,
        MAX(order_date) AS last_order_date,
-       ROUND_EVEN(SUM(sales)::DOUBLE / COUNT(DISTINCT order_id), 2) AS avg_order_value,
+       ROUND_EVEN((SUM(sales) * 100)::BIGINT::DOUBLE / (COUNT(DISTINCT order_id) * 100)::DOUBLE, 2)
+         AS avg_order_value,
        MAX(customer_sk) AS customer_sk
 FROM clean_keyed WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 
