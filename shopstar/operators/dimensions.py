@@ -27,9 +27,13 @@ HISTORY_COLUMNS = [
 REJECT_COLUMNS = ["change_id", "customer_id", "segment", "change_date", "recorded_at", "reason"]
 
 
-def key_dimension(df: DataFrame, key: str, order_by: list[str]) -> DataFrame:
-    """Give every row a dense ``bigint`` key 1..N in ``order_by`` order, as the first column."""
-    return add_dense_key(df, key, order_by)
+def key_dimension(df: DataFrame, key: str, order_by: list[str], row_count: int | None = None) -> DataFrame:
+    """Give every row a dense ``bigint`` key 1..N in ``order_by`` order, as the first column.
+
+    ``row_count`` is an upper bound of the rows when known; it only decides how the
+    numbering is distributed.
+    """
+    return add_dense_key(df, key, order_by, row_count=row_count)
 
 
 def screen_changes(customers: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -17,19 +17,28 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast when its measured row count is at most ``max_rows``."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       rows: int | None = None) -> DataFrame:
+    """Hint ``df`` for broadcast when its row count is at most ``max_rows``.
+
+    ``rows`` is a known upper bound of the row count (for instance the row count
+    of the input the table was derived from, read from file metadata); without it
+    the rows are counted.
+    """
+    n = df.count() if rows is None else rows
+    return F.broadcast(df) if n <= max_rows else df
 
 
 def lookup(fact: DataFrame, dim: DataFrame, on: str, columns: list[str],
-           max_rows: int = BROADCAST_MAX_ROWS, dim_on: str | None = None) -> DataFrame:
+           max_rows: int = BROADCAST_MAX_ROWS, dim_on: str | None = None,
+           rows: int | None = None) -> DataFrame:
     """Left-join ``columns`` of ``dim`` onto ``fact`` by ``fact.on == dim.dim_on``.
 
     ``dim`` must be unique on its join column, so no fact row is added or dropped.
-    Null or unmatched fact keys get null attributes.
+    Null or unmatched fact keys get null attributes.  ``rows`` bounds the size of
+    ``dim`` when it is known, which saves counting it.
     """
     dim_on = dim_on or on
     side = dim.select(F.col(dim_on).alias("_lk"), *columns)
-    side = broadcast_if_small(side, max_rows)
+    side = broadcast_if_small(side, max_rows, rows)
     return fact.join(side, fact[on] == side["_lk"], "left").drop("_lk")

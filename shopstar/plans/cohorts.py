@@ -52,13 +52,16 @@ def _last_order_month(sales: DataFrame):
     return sales.agg(F.max("order_date")).first()[0]
 
 
-def cohort_retention(sales: DataFrame) -> DataFrame:
-    """Active customers and retention of every cohort at every age, idle ages at zero."""
+def cohort_retention(sales: DataFrame, last_date=None) -> DataFrame:
+    """Active customers and retention of every cohort at every age, idle ages at zero.
+
+    ``last_date`` is the last order date of all sales when already known.
+    """
     cm = _customer_months(sales)
     active = cm.groupBy("acquisition_month", "age").agg(F.count(F.lit(1)).alias("active"))
     sizes = (cm.filter(F.col("age") == 0).groupBy("acquisition_month")
              .agg(F.count(F.lit(1)).alias("cohort_size")))
-    last = F.lit(_last_order_month(sales))
+    last = F.lit(last_date if last_date is not None else _last_order_month(sales))
     grid = _age_grid(sizes, last)
     return (grid.join(active, ["acquisition_month", "age"], "left")
             .select("acquisition_month", F.col("age").cast("int").alias("age"),
@@ -75,13 +78,13 @@ def retention_matrix(retention: DataFrame, ages: int = MATRIX_AGES) -> DataFrame
                        *[F.col(str(a)).alias(f"age_{a}") for a in range(ages)])
 
 
-def survival_curve(sales: DataFrame) -> DataFrame:
+def survival_curve(sales: DataFrame, last_date=None) -> DataFrame:
     """Share of each cohort whose last purchase came at each age or later."""
     cm = _customer_months(sales)
     last_age = cm.groupBy("customer_id", "acquisition_month").agg(F.max("age").alias("last_age"))
     ending = last_age.groupBy("acquisition_month", "last_age").agg(F.count(F.lit(1)).alias("n"))
     sizes = last_age.groupBy("acquisition_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    grid = _age_grid(sizes, F.lit(_last_order_month(sales)))
+    grid = _age_grid(sizes, F.lit(last_date if last_date is not None else _last_order_month(sales)))
     later = Window.partitionBy("acquisition_month").orderBy(F.col("age").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     return (grid.join(ending.withColumnRenamed("last_age", "age"), ["acquisition_month", "age"], "left")

@@ -112,7 +112,7 @@ def product_totals(sales: DataFrame, by: list[str]) -> DataFrame:
                  F.sum("quantity").alias("units")))
 
 
-def top_products(sales: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
+def top_products(sales: DataFrame, products: DataFrame, n: int = 10, rows: int | None = None) -> DataFrame:
     """The ``n`` products with the largest revenue, ties by product_id; ``rank`` 1..n.
 
     ``orderBy(...).limit(n)`` plans as a per-partition top-n merged once, so only
@@ -121,7 +121,7 @@ def top_products(sales: DataFrame, products: DataFrame, n: int = 10) -> DataFram
     top = product_totals(sales, []).orderBy(F.col("revenue").desc(), "product_id").limit(n)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("revenue").desc(), "product_id")).cast("int"))
-    named = lookup(ranked, products, "product_id", ["product_name"])
+    named = lookup(ranked, products, "product_id", ["product_name"], rows=rows)
     return named.select("rank", "product_id", "product_name", "revenue", "profit", "units")
 
 
@@ -134,12 +134,12 @@ def top_products_by_region(rows: DataFrame, n: int = 5) -> DataFrame:
             .select("region", "rank", "product_id", "revenue", "profit", "units"))
 
 
-def campaign_revenue(sales: DataFrame, campaigns: DataFrame) -> DataFrame:
+def campaign_revenue(sales: DataFrame, campaigns: DataFrame, rows: int | None = None) -> DataFrame:
     """Revenue per campaign; null campaign is organic, unknown ids keep their id as label."""
     per = (sales.groupBy("campaign_id")
            .agg(F.sum("sales").alias("revenue"), F.sum("profit").alias("profit"),
                 F.countDistinct("order_id").alias("orders")))
-    named = lookup(per, campaigns, "campaign_id", ["campaign_name", "campaign_type"])
+    named = lookup(per, campaigns, "campaign_id", ["campaign_name", "campaign_type"], rows=rows)
     total = Window.partitionBy()
     return named.select(
         "campaign_id",

@@ -21,7 +21,8 @@ FACT_COLUMNS = [
 ]
 
 
-def key_as_of(sales: DataFrame, history: DataFrame, date_col: str = "order_date") -> DataFrame:
+def key_as_of(sales: DataFrame, history: DataFrame, date_col: str = "order_date",
+              history_rows: int | None = None) -> DataFrame:
     """Replace ``customer_sk`` by the key of the version in force on ``date_col``.
 
     The version matches when ``effective_start_date <= date < effective_end_date``;
@@ -30,7 +31,7 @@ def key_as_of(sales: DataFrame, history: DataFrame, date_col: str = "order_date"
     """
     versions = broadcast_if_small(history.select(
         F.col("customer_id").alias("_cid"), F.col("effective_start_date").alias("_from"),
-        F.col("effective_end_date").alias("_to"), F.col("customer_sk").alias("_sk")))
+        F.col("effective_end_date").alias("_to"), F.col("customer_sk").alias("_sk")), rows=history_rows)
     cond = ((sales["customer_id"] == versions["_cid"]) & (versions["_from"] <= sales[date_col])
             & (sales[date_col] < versions["_to"]))
     joined = sales.join(versions, cond, "left")
@@ -39,13 +40,21 @@ def key_as_of(sales: DataFrame, history: DataFrame, date_col: str = "order_date"
 
 
 def star_sales(sales: DataFrame, history: DataFrame, products: DataFrame, geographies: DataFrame,
-               campaigns: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Clean sales widened with customer, product, geography, campaign and calendar attributes."""
-    wide = lookup(sales, history, "customer_sk", ["segment", "customer_name"])
-    wide = lookup(wide, products, "product_sk", ["category", "sub_category", "product_name"])
-    wide = lookup(wide, geographies, "geography_sk", ["country", "region", "state", "city"])
-    wide = lookup(wide, campaigns, "campaign_sk", ["campaign_name", "campaign_type"])
-    wide = lookup(wide, calendar, "order_date", ["year", "quarter", "month"], dim_on="calendar_date")
+               campaigns: DataFrame, calendar: DataFrame, bounds: dict[str, int] | None = None) -> DataFrame:
+    """Clean sales widened with customer, product, geography, campaign and calendar attributes.
+
+    ``bounds`` holds known upper bounds of the dimension sizes by name (``history``,
+    ``products``, ``geographies``, ``campaigns``, ``calendar``).
+    """
+    b = bounds or {}
+    wide = lookup(sales, history, "customer_sk", ["segment", "customer_name"], rows=b.get("history"))
+    wide = lookup(wide, products, "product_sk", ["category", "sub_category", "product_name"],
+                  rows=b.get("products"))
+    wide = lookup(wide, geographies, "geography_sk", ["country", "region", "state", "city"],
+                  rows=b.get("geographies"))
+    wide = lookup(wide, campaigns, "campaign_sk", ["campaign_name", "campaign_type"], rows=b.get("campaigns"))
+    wide = lookup(wide, calendar, "order_date", ["year", "quarter", "month"], dim_on="calendar_date",
+                  rows=b.get("calendar"))
     return wide.select(*FACT_COLUMNS, "segment", "customer_name", "category", "sub_category",
                        "product_name", "country", "region", "state", "city", "campaign_name",
                        "campaign_type", "year", "quarter", "month")

@@ -15,11 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.operators.dimensions import build_customer_history, history_versions, key_dimension
+from shopstar.operators.dimensions import build_customer_history
 from shopstar.operators.lookups import lookup
 from shopstar.plans import clustering, cohorts, dashboard, forecast, loads, lod, quality, rfm, risk, series, star
 from shopstar.sources.sinks import output_root, write_quality_report, write_table
-from shopstar.warehouse import Warehouse, summarise_customers
+from shopstar.warehouse import Warehouse
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -27,12 +27,27 @@ def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def _with_category(w: Warehouse, rows: DataFrame | None = None) -> DataFrame:
-    return lookup(w.clean_rows if rows is None else rows, w.products_filled, "product_id", ["category"])
+    return lookup(w.clean_rows if rows is None else rows, w.products_filled, "product_id", ["category"],
+                  rows=w.raw_rows("product_dimension"))
 
 
 def _with_region(w: Warehouse, rows: DataFrame | None = None) -> DataFrame:
     return lookup(w.clean_rows if rows is None else rows, w.raw["geography_dimension"],
-                  "geography_id", ["region"])
+                  "geography_id", ["region"], rows=w.raw_rows("geography_dimension"))
+
+
+def _current_segment(w: Warehouse, rows: DataFrame) -> DataFrame:
+    """``rows`` with the segment of each customer's current version (null for guests and unknown ids)."""
+    return lookup(rows, w.versions.filter("is_current"), "customer_id", ["segment"],
+                  rows=w.raw_rows("customer_dimension"))
+
+
+def _features(w: Warehouse) -> DataFrame:
+    return rfm.rfm_features(w.clean_rows, as_of=w.last_order_date)
+
+
+def _scores(w: Warehouse) -> DataFrame:
+    return rfm.rfm_scores(_features(w), n=w.customer_count)
 
 
 # --- warehouse tables ------------------------------------------------------------
@@ -165,15 +180,15 @@ def monthly_sales(spark, source_dir):
 
 def product_drill_down(spark, source_dir):
     w = _wh(spark, source_dir)
-    return dashboard.drill_down(lookup(w.clean_rows, w.products_filled, "product_id",
-                                       ["category", "sub_category"]), ["category", "sub_category"])
+    return dashboard.drill_down(lookup(w.clean_rows, w.products_filled, "product_id", ["category", "sub_category"],
+                                       rows=w.raw_rows("product_dimension")), ["category", "sub_category"])
 
 
 def geography_drill_down(spark, source_dir):
     w = _wh(spark, source_dir)
     hierarchy = ["country", "region", "state", "city"]
-    return dashboard.drill_down(lookup(w.clean_rows, w.raw["geography_dimension"], "geography_id", hierarchy),
-                                hierarchy)
+    return dashboard.drill_down(lookup(w.clean_rows, w.raw["geography_dimension"], "geography_id", hierarchy,
+                                       rows=w.raw_rows("geography_dimension")), hierarchy)
 
 
 def calendar_drill_down(spark, source_dir):
@@ -190,7 +205,7 @@ def regional_sales(spark, source_dir):
 
 def top_products(spark, source_dir):
     w = _wh(spark, source_dir)
-    return dashboard.top_products(w.clean_rows, w.products_filled)
+    return dashboard.top_products(w.clean_rows, w.products_filled, rows=w.raw_rows("product_dimension"))
 
 
 def top_products_by_region(spark, source_dir):
@@ -199,7 +214,8 @@ def top_products_by_region(spark, source_dir):
 
 def campaign_revenue(spark, source_dir):
     w = _wh(spark, source_dir)
-    return dashboard.campaign_revenue(w.clean_rows, w.raw["marketing_dimension"])
+    return dashboard.campaign_revenue(w.clean_rows, w.raw["marketing_dimension"],
+                                      rows=w.raw_rows("marketing_dimension"))
 
 
 def ship_mode_performance(spark, source_dir):
@@ -217,28 +233,31 @@ def monthly_sales_signups_blend(spark, source_dir):
 
 def segment_revenue_by_year(spark, source_dir):
     w = _wh(spark, source_dir)
-    current = w.versions.filter("is_current")
-    return dashboard.segment_revenue(lookup(w.clean_rows, current, "customer_id", ["segment"]))
+    return dashboard.segment_revenue(_current_segment(w, w.clean_rows))
 
 
 def segment_revenue_as_of(spark, source_dir):
     w = _wh(spark, source_dir)
     keyed = star.key_as_of(w.clean_rows.withColumn("customer_sk", F.lit(None).cast("long")),
-                           w.customer_history)
-    return dashboard.segment_revenue(lookup(keyed, w.customer_history, "customer_sk", ["segment"]))
+                           w.customer_history, history_rows=w.history_bound())
+    return dashboard.segment_revenue(lookup(keyed, w.customer_history, "customer_sk", ["segment"],
+                                            rows=w.history_bound()))
 
 
 # --- star views --------------------------------------------------------------------
 
 def sales_as_of_customer_keys(spark, source_dir):
     w = _wh(spark, source_dir)
-    return star.key_as_of(w.clean_sales, w.customer_history)
+    return star.key_as_of(w.clean_sales, w.customer_history, history_rows=w.history_bound())
 
 
 def star_sales(spark, source_dir):
     w = _wh(spark, source_dir)
-    return star.star_sales(w.clean_sales, w.customer_history, w.products, w.geographies,
-                           w.campaigns, w.calendar)
+    return star.star_sales(w.clean_sales, w.customer_history, w.products, w.geographies, w.campaigns, w.calendar,
+                           bounds={"history": w.history_bound(), "products": w.raw_rows("product_dimension"),
+                                   "geographies": w.raw_rows("geography_dimension"),
+                                   "campaigns": w.raw_rows("marketing_dimension"),
+                                   "calendar": w.raw_rows("time_dimension")})
 
 
 def segment_migration(spark, source_dir):
@@ -291,7 +310,8 @@ def cohort_size(spark, source_dir):
 
 
 def cohort_retention(spark, source_dir):
-    return cohorts.cohort_retention(_wh(spark, source_dir).clean_rows)
+    w = _wh(spark, source_dir)
+    return cohorts.cohort_retention(w.clean_rows, w.last_order_date)
 
 
 def retention_matrix(spark, source_dir):
@@ -299,7 +319,8 @@ def retention_matrix(spark, source_dir):
 
 
 def survival_curve(spark, source_dir):
-    return cohorts.survival_curve(_wh(spark, source_dir).clean_rows)
+    w = _wh(spark, source_dir)
+    return cohorts.survival_curve(w.clean_rows, w.last_order_date)
 
 
 def average_retention(spark, source_dir):
@@ -318,7 +339,8 @@ def category_sales_forecast(spark, source_dir):
 
 
 def product_sales_forecast(spark, source_dir):
-    return forecast.product_sales_forecast(_wh(spark, source_dir).clean_rows)
+    w = _wh(spark, source_dir)
+    return forecast.product_sales_forecast(w.clean_rows, last=w.last_order_date)
 
 
 def forecast_backtest_mape(spark, source_dir):
@@ -380,43 +402,44 @@ def region_customer_value(spark, source_dir):
 
 
 def rfm_features(spark, source_dir):
-    return rfm.rfm_features(_wh(spark, source_dir).clean_rows)
+    return _features(_wh(spark, source_dir))
 
 
 def rfm_scores(spark, source_dir):
-    return rfm.rfm_scores(rfm_features(spark, source_dir))
+    return _scores(_wh(spark, source_dir))
 
 
 def rfm_segments(spark, source_dir):
-    return rfm.rfm_segments(rfm_scores(spark, source_dir))
+    return rfm.rfm_segments(_scores(_wh(spark, source_dir)))
 
 
 def segment_distribution(spark, source_dir):
-    return rfm.segment_distribution(rfm_segments(spark, source_dir))
+    return rfm.segment_distribution(rfm.rfm_segments(_scores(_wh(spark, source_dir))))
 
 
 def customer_rank(spark, source_dir):
-    return rfm.customer_rank(rfm_scores(spark, source_dir))
+    w = _wh(spark, source_dir)
+    return rfm.customer_rank(_scores(w), n=w.customer_count)
 
 
 def customer_clusters(spark, source_dir):
-    return clustering.customer_clusters(rfm_features(spark, source_dir))
+    return clustering.customer_clusters(_features(_wh(spark, source_dir)))
 
 
 def cluster_segment_overlap(spark, source_dir):
-    features = rfm_features(spark, source_dir)
+    w = _wh(spark, source_dir)
+    features = _features(w)
     return clustering.cluster_segment_overlap(clustering.customer_clusters(features),
-                                              rfm.rfm_segments(rfm.rfm_scores(features)))
+                                              rfm.rfm_segments(rfm.rfm_scores(features, n=w.customer_count)))
 
 
 def customer_profile(spark, source_dir):
     """One row per customer: current segment, cohort, lifetime value, RFM measures and segment."""
     w = _wh(spark, source_dir)
-    ltv = lod.customer_lifetime_value(w.clean_rows)
-    features = rfm.rfm_features(w.clean_rows)
-    segments = rfm.rfm_segments(rfm.rfm_scores(features))
-    current = w.versions.filter("is_current").select("customer_id", F.col("segment").alias("current_segment"))
-    return (ltv.join(current, "customer_id", "left")
+    ltv = _current_segment(w, lod.customer_lifetime_value(w.clean_rows))
+    features = _features(w)
+    segments = rfm.rfm_segments(rfm.rfm_scores(features, n=w.customer_count))
+    return (ltv.withColumnRenamed("segment", "current_segment")
             .join(features.select("customer_id", "recency"), "customer_id")
             .join(segments, "customer_id")
             .select("customer_id", "current_segment",
@@ -443,9 +466,7 @@ def lod_exclude_category(spark, source_dir):
 
 def category_year_view(spark, source_dir):
     w = _wh(spark, source_dir)
-    current = w.versions.filter("is_current")
-    rows = lookup(_with_category(w), current, "customer_id", ["segment"])
-    return lod.category_year_view(rows)
+    return lod.category_year_view(_current_segment(w, _with_category(w)))
 
 
 # --- profit risk ---------------------------------------------------------------------------

@@ -38,15 +38,17 @@ SUMMARY_COLUMNS = [
 
 
 def key_sales(rows: DataFrame, current_customers: DataFrame, products: DataFrame,
-              geographies: DataFrame, campaigns: DataFrame, carry: list[str] = ()) -> DataFrame:
+              geographies: DataFrame, campaigns: DataFrame, carry: list[str] = (),
+              bounds: dict[str, int] | None = None) -> DataFrame:
     """Attach the four surrogate keys to clean sales rows; no row is added or dropped.
 
     ``carry`` names extra columns of ``rows`` kept after the sixteen fact columns.
     """
-    keyed = lookup(rows, products, "product_id", ["product_sk"])
-    keyed = lookup(keyed, geographies, "geography_id", ["geography_sk"])
-    keyed = lookup(keyed, campaigns, "campaign_id", ["campaign_sk"])
-    keyed = lookup(keyed, current_customers, "customer_id", ["customer_sk"])
+    b = bounds or {}
+    keyed = lookup(rows, products, "product_id", ["product_sk"], rows=b.get("product_id"))
+    keyed = lookup(keyed, geographies, "geography_id", ["geography_sk"], rows=b.get("geography_id"))
+    keyed = lookup(keyed, campaigns, "campaign_id", ["campaign_sk"], rows=b.get("campaign_id"))
+    keyed = lookup(keyed, current_customers, "customer_id", ["customer_sk"], rows=b.get("customer_id"))
     return keyed.select(*CLEAN_SALES_COLUMNS, *carry)
 
 
@@ -95,6 +97,31 @@ class Warehouse:
         self.spark = spark
         self.source_dir = source_dir
         self.raw = load_raw_tables(spark, source_dir, fmt=fmt)
+        self._raw_rows: dict[str, int] = {}
+
+    def raw_rows(self, name: str) -> int:
+        """Rows of a raw table; for Parquet the count comes from file footers, without a scan.
+
+        Derived tables never hold more rows than the inputs they come from, so these
+        counts bound dimension sizes for broadcast and numbering decisions.
+        """
+        if name not in self._raw_rows:
+            self._raw_rows[name] = self.raw[name].count()
+        return self._raw_rows[name]
+
+    @cached_property
+    def last_order_date(self):
+        """Latest order date of all sales (copies share their dates, so raw and clean agree)."""
+        return self.raw["sales_fact"].agg(F.max("order_date")).first()[0]
+
+    @cached_property
+    def customer_count(self) -> int:
+        """Distinct non-null customer ids of all sales (the same before and after deduplication)."""
+        return (self.raw["sales_fact"].filter(F.col("customer_id").isNotNull())
+                .select("customer_id").distinct().count())
+
+    def history_bound(self) -> int:
+        return self.raw_rows("customer_dimension") + self.raw_rows("customer_changes")
 
     # Cleaned sales without keys: enough for every query that reads sales alone.
     @cached_property
@@ -124,7 +151,8 @@ class Warehouse:
 
     @cached_property
     def customer_history(self) -> DataFrame:
-        return key_dimension(self.versions, "customer_sk", ["customer_id", "version"])
+        return key_dimension(self.versions, "customer_sk", ["customer_id", "version"],
+                             row_count=self.history_bound())
 
     @property
     def current_customers(self) -> DataFrame:
@@ -136,24 +164,35 @@ class Warehouse:
 
     @cached_property
     def products(self) -> DataFrame:
-        return key_dimension(self.products_filled, "product_sk", ["product_id"])
+        return key_dimension(self.products_filled, "product_sk", ["product_id"],
+                             row_count=self.raw_rows("product_dimension"))
 
     @cached_property
     def geographies(self) -> DataFrame:
-        return key_dimension(self.raw["geography_dimension"], "geography_sk", ["geography_id"])
+        return key_dimension(self.raw["geography_dimension"], "geography_sk", ["geography_id"],
+                             row_count=self.raw_rows("geography_dimension"))
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return key_dimension(self.raw["time_dimension"], "time_sk", ["calendar_date"])
+        return key_dimension(self.raw["time_dimension"], "time_sk", ["calendar_date"],
+                             row_count=self.raw_rows("time_dimension"))
 
     @cached_property
     def campaigns(self) -> DataFrame:
-        return key_dimension(self.raw["marketing_dimension"], "campaign_sk", ["campaign_id"])
+        return key_dimension(self.raw["marketing_dimension"], "campaign_sk", ["campaign_id"],
+                             row_count=self.raw_rows("marketing_dimension"))
 
     @cached_property
     def clean_sales(self) -> DataFrame:
         return key_sales(self.clean_rows, self.current_customers, self.products,
-                         self.geographies, self.campaigns)
+                         self.geographies, self.campaigns, bounds=self.lookup_bounds())
+
+    def lookup_bounds(self) -> dict[str, int]:
+        """Upper bounds of the four key lookups' sizes, from the raw inputs."""
+        return {"customer_id": self.raw_rows("customer_dimension"),
+                "product_id": self.raw_rows("product_dimension"),
+                "geography_id": self.raw_rows("geography_dimension"),
+                "campaign_id": self.raw_rows("marketing_dimension")}
 
     @cached_property
     def customer_summary(self) -> DataFrame:
