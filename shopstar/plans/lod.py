@@ -35,6 +35,67 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return out.drop(*[f"_r_{k}" for k in keys])
 
 
+def _named(measures: dict[str, Column]) -> list[Column]:
+    return [expr.alias(name) for name, expr in measures.items()]
+
+
+def lod_fixed(rows: DataFrame, dims: list[str], measures: dict[str, Column]) -> DataFrame:
+    """``{ FIXED dims : agg }``: aggregate at exactly ``dims`` and attach the values to every row.
+
+    The aggregate is reduced to one row per ``dims`` value before it meets the
+    rows, and the join is null-safe, so null dimension values keep their value.
+    The attached column can serve as a dimension of the view (a cohort year, say).
+    """
+    fixed = rows.groupBy(*dims).agg(*_named(measures))
+    return join_null_safe(rows, fixed, dims, "left")
+
+
+def lod_include(rows: DataFrame, view_dims: list[str], extra_dims: list[str],
+                inner: dict[str, Column], outer: dict[str, Column]) -> DataFrame:
+    """``{ INCLUDE extra : inner }`` shown at ``view_dims``: aggregate at view plus extra, then ``outer``."""
+    finer = rows.groupBy(*view_dims, *extra_dims).agg(*_named(inner))
+    return finer.groupBy(*view_dims).agg(*_named(outer))
+
+
+def lod_exclude(rows: DataFrame, view_dims: list[str], drop_dims: list[str],
+                measures: dict[str, Column]) -> DataFrame:
+    """``{ EXCLUDE drop : agg }``: one row per view group with the aggregate over base rows at the coarser grain.
+
+    The coarse aggregate is computed from the rows themselves, never as an
+    aggregate of the view's aggregates.
+    """
+    coarse = [d for d in view_dims if d not in drop_dims]
+    view_rows = rows.select(*view_dims).distinct()
+    if coarse:
+        return join_null_safe(view_rows, rows.groupBy(*coarse).agg(*_named(measures)), coarse, "left")
+    total = rows.agg(*_named(measures)).withColumn("_all", F.lit(1))
+    return view_rows.withColumn("_all", F.lit(1)).join(F.broadcast(total), "_all").drop("_all")
+
+
+def view(rows: DataFrame, dims: list[str], measures: dict[str, Column], context_filter: Column | None = None,
+         fixed: dict[str, tuple[list[str], Column]] | None = None, dimension_filter: Column | None = None,
+         measure_filter: Column | None = None, table_calcs: dict[str, Column] | None = None) -> DataFrame:
+    """One dashboard view in the order its filters and calculations apply.
+
+    1 the context filter, 2 FIXED values ``{name: (dims, aggregate)}`` (which see
+    only context-filtered rows), 3 the dimension filter (which cannot change the
+    FIXED values), 4 the grouped measures at ``dims``, 5 the measure filter, and
+    6 table calculations over the rows that are left (window expressions).
+    """
+    if context_filter is not None:
+        rows = rows.filter(context_filter)
+    for name, (fdims, expr) in (fixed or {}).items():
+        rows = lod_fixed(rows, fdims, {name: expr})
+    if dimension_filter is not None:
+        rows = rows.filter(dimension_filter)
+    out = rows.groupBy(*dims).agg(*_named(measures))
+    if measure_filter is not None:
+        out = out.filter(measure_filter)
+    if table_calcs:
+        out = out.withColumns(table_calcs)
+    return out
+
+
 def customer_lifetime_value(sales: DataFrame) -> DataFrame:
     """FIXED customer-level value: revenue, orders, first and last order of every customer."""
     return (sales.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
@@ -62,11 +123,9 @@ def lod_fixed_filtered_view(rows: DataFrame, from_year: int = 2023,
 
 def lod_include_region(rows: DataFrame) -> DataFrame:
     """Per category, the mean of its per-region revenues (INCLUDE region); ``rows`` carry both."""
-    inner = (rows.groupBy("category", "region").agg(F.sum("sales").alias("r")))
-    return (inner.groupBy("category")
-            .agg(F.count(F.lit(1)).alias("regions"),
-                 F.avg(F.col("r").cast("double")).alias("avg_region_revenue"),
-                 F.sum("r").cast("decimal(28,2)").alias("revenue")))
+    return lod_include(rows, ["category"], ["region"], {"r": F.sum("sales")},
+                       {"regions": F.count(F.lit(1)), "avg_region_revenue": F.avg(F.col("r").cast("double")),
+                        "revenue": F.sum("r").cast("decimal(28,2)")})
 
 
 def lod_exclude_category(rows: DataFrame) -> DataFrame:
@@ -87,17 +146,15 @@ def category_year_view(rows: DataFrame, from_year: int = 2022, segment: str = "C
 
     ``rows`` carry ``category`` and the customer's current ``segment``; guest rows are left out.
     """
-    context = rows.filter(F.col("customer_id").isNotNull()
-                          & (F.col("order_date") >= F.lit(dt.date(from_year, 1, 1))))
-    cohort = context.groupBy("customer_id").agg(F.min(F.year("order_date")).cast("int").alias("cohort_year"))
-    view = (context.join(cohort, "customer_id")
-            .filter(F.col("segment") == F.lit(segment))
-            .groupBy("category", "cohort_year")
-            .agg(F.sum("sales").alias("revenue"), F.countDistinct("customer_id").alias("customers"))
-            .filter(F.col("customers") >= min_customers))
     per_year = Window.partitionBy("cohort_year")
-    return view.select("category", "cohort_year", "revenue", "customers",
-                       ratio("revenue", F.sum("revenue").over(per_year)).alias("cohort_share"))
+    out = view(rows.filter(F.col("customer_id").isNotNull()), ["category", "cohort_year"],
+               {"revenue": F.sum("sales"), "customers": F.countDistinct("customer_id")},
+               context_filter=F.col("order_date") >= F.lit(dt.date(from_year, 1, 1)),
+               fixed={"cohort_year": (["customer_id"], F.min(F.year("order_date")).cast("int"))},
+               dimension_filter=F.col("segment") == F.lit(segment),
+               measure_filter=F.col("customers") >= min_customers,
+               table_calcs={"cohort_share": ratio("revenue", F.sum("revenue").over(per_year))})
+    return out.select("category", "cohort_year", "revenue", "customers", "cohort_share")
 
 
 def region_customer_value(rows: DataFrame) -> DataFrame:

@@ -148,3 +148,26 @@ def test_level_model_matches_brute_force(seed):
 def test_single_point_series_has_no_band():
     out = forecast.level_forecast(np.array([5.0]), 2)
     assert np.isnan(out["lower"]).all() and out["alpha"][0] == 0.05
+
+
+def test_lod_operators_and_filter_order(spark):
+    from shopstar.plans.lod import lod_exclude, lod_fixed, lod_include, view
+    rows = spark.createDataFrame(
+        [("A", "N", "c1", 2022, 10.0), ("A", "S", "c1", 2023, 30.0), ("B", "N", "c2", 2023, 5.0),
+         ("B", None, "c3", 2021, 7.0)],
+        "category string, region string, customer string, year int, sales double")
+    fixed = {r.customer: r.total for r in lod_fixed(rows, ["customer"], {"total": F.sum("sales")}).collect()}
+    assert fixed == {"c1": 40.0, "c2": 5.0, "c3": 7.0}
+    inc = {r.category: r.avg for r in lod_include(rows, ["category"], ["region"], {"r": F.sum("sales")},
+                                                  {"avg": F.avg("r")}).collect()}
+    assert inc == {"A": 20.0, "B": 6.0}
+    exc = lod_exclude(rows, ["category", "region"], ["category"], {"m": F.avg("sales")}).collect()
+    assert sorted((r.category, r.region, r.m) for r in exc if r.region) == [("A", "N", 7.5), ("A", "S", 30.0),
+                                                                           ("B", "N", 7.5)]
+    total = lod_exclude(rows, ["category"], ["category"], {"m": F.sum("sales")}).collect()
+    assert {r.m for r in total} == {52.0}
+    # The context filter changes the FIXED value; the dimension filter does not.
+    out = view(rows, ["customer", "first_year"], {"s": F.sum("sales")}, context_filter=F.col("year") >= 2022,
+               fixed={"first_year": (["customer"], F.min("year"))}, dimension_filter=F.col("year") == 2023,
+               measure_filter=F.col("s") > 6).collect()
+    assert sorted(tuple(r) for r in out) == [("c1", 2022, 30.0)]
