@@ -69,6 +69,34 @@ def cohort_retention(sales: DataFrame, last_date=None) -> DataFrame:
                     ratio(F.coalesce("active", F.lit(0)), "cohort_size").alias("retention")))
 
 
+def cohort_revenue_retention(sales: DataFrame, last_date=None) -> DataFrame:
+    """Revenue of every cohort at every age, as a share of its first-month revenue.
+
+    Customer counts say who came back; revenue says how much of the cohort's value came
+    back.  Sales are summed per (customer, month) before the cohort join, so the join
+    holds at most one row per customer per month.  Idle ages show zero revenue.
+    """
+    cm = (sales.filter(F.col("customer_id").isNotNull())
+          .groupBy("customer_id", month_start("order_date").alias("month"))
+          .agg(F.sum("sales").alias("revenue")))
+    first = cm.groupBy("customer_id").agg(F.min("month").alias("acquisition_month"))
+    aged = cm.join(first, "customer_id").withColumn(
+        "age", months_between_months("month", "acquisition_month"))
+    by_age = aged.groupBy("acquisition_month", "age").agg(
+        F.count(F.lit(1)).alias("active"), F.sum("revenue").alias("revenue"))
+    base = (by_age.filter(F.col("age") == 0)
+            .select("acquisition_month", F.col("active").alias("cohort_size"),
+                    F.col("revenue").alias("first_month_revenue")))
+    last = F.lit(last_date if last_date is not None else _last_order_month(sales))
+    revenue = F.coalesce("revenue", F.lit(0).cast(by_age.schema["revenue"].dataType))
+    return (_age_grid(base, last).join(by_age, ["acquisition_month", "age"], "left")
+            .select("acquisition_month", F.col("age").cast("int").alias("age"), "cohort_size",
+                    F.coalesce("active", F.lit(0)).cast("long").alias("active"),
+                    revenue.alias("revenue"), "first_month_revenue",
+                    ratio(revenue, "first_month_revenue").alias("revenue_retention"),
+                    ratio(revenue, "cohort_size").alias("revenue_per_customer")))
+
+
 def retention_matrix(retention: DataFrame, ages: int = MATRIX_AGES) -> DataFrame:
     """Cohorts as rows and retention at ages 0..ages-1 as columns; null beyond the data."""
     wide = (retention.filter(F.col("age") < ages)
@@ -178,3 +206,24 @@ SELECT acquisition_month, cohort_size,
        MAX(retention) FILTER (WHERE age = 11) AS age_11,
        MAX(retention) FILTER (WHERE age = 12) AS age_12
 FROM retention GROUP BY acquisition_month, cohort_size"""
+
+COHORT_REVENUE_RETENTION_SQL = f"""WITH {CLEAN_SALES_CTE},
+cm AS (SELECT customer_id, DATE_TRUNC('month', order_date)::DATE AS month, SUM(sales) AS revenue
+       FROM clean WHERE customer_id IS NOT NULL GROUP BY 1, 2),
+firsts AS (SELECT customer_id, MIN(month) AS acquisition_month FROM cm GROUP BY customer_id),
+by_age AS (SELECT f.acquisition_month,
+                  ((YEAR(cm.month) - YEAR(f.acquisition_month)) * 12
+                   + MONTH(cm.month) - MONTH(f.acquisition_month))::INT AS age,
+                  COUNT(*) AS active, SUM(cm.revenue) AS revenue
+           FROM cm JOIN firsts f USING (customer_id) GROUP BY 1, 2),
+base AS (SELECT acquisition_month, active AS cohort_size, revenue AS first_month_revenue
+         FROM by_age WHERE age = 0),
+last_month AS (SELECT DATE_TRUNC('month', MAX(order_date))::DATE AS m FROM clean),
+grid AS (SELECT b.*, UNNEST(RANGE(0, ((YEAR(l.m) - YEAR(b.acquisition_month)) * 12
+                                     + MONTH(l.m) - MONTH(b.acquisition_month)) + 1))::INT AS age
+         FROM base b, last_month l)
+SELECT g.acquisition_month, g.age, g.cohort_size, COALESCE(a.active, 0) AS active,
+       COALESCE(a.revenue, 0) AS revenue, g.first_month_revenue,
+       COALESCE(a.revenue, 0)::DOUBLE / NULLIF(g.first_month_revenue, 0) AS revenue_retention,
+       COALESCE(a.revenue, 0)::DOUBLE / g.cohort_size AS revenue_per_customer
+FROM grid g LEFT JOIN by_age a ON a.acquisition_month = g.acquisition_month AND a.age = g.age"""

@@ -314,6 +314,11 @@ def cohort_retention(spark, source_dir):
     return cohorts.cohort_retention(w.clean_rows, w.last_order_date)
 
 
+def cohort_revenue_retention(spark, source_dir):
+    w = _wh(spark, source_dir)
+    return cohorts.cohort_revenue_retention(w.clean_rows, w.last_order_date)
+
+
 def retention_matrix(spark, source_dir):
     return cohorts.retention_matrix(cohort_retention(spark, source_dir))
 
