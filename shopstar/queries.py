@@ -353,6 +353,11 @@ def forecast_backtest_mape(spark, source_dir):
     return forecast.forecast_backtest(_with_category(w), w.clean_rows)
 
 
+def product_sales_backtest(spark, source_dir):
+    w = _wh(spark, source_dir)
+    return forecast.product_sales_backtest(w.clean_rows, last=w.last_order_date)
+
+
 def forecast_summary_auto(spark, source_dir):
     w = _wh(spark, source_dir)
     return forecast.forecast_summary(series.filled_monthly_revenue(_with_category(w), ["category"], w.clean_rows),

@@ -76,6 +76,38 @@ def test_backtest_matches_brute_force(spark, small):
             assert got[key].mape is None and got[key].rating is None
 
 
+def test_product_backtest_matches_brute_force(spark, small):
+    from shopstar.plans.forecast import fit_level
+    w = Warehouse(spark, small)
+    rows = w.clean_rows.filter(F.col("product_id").isNotNull())
+    pdf = rows.groupBy("product_id", F.trunc("order_date", "month").alias("m")).agg(
+        F.sum("sales").cast("double").alias("r")).toPandas()
+    last = w.last_order_date
+    months = pd.date_range("2021-01-01", f"{last.year}-{last.month:02d}-01", freq="MS").date
+    train_end = pd.Timestamp("2025-06-01").date()
+    got = {r.product_id: r for r in queries.product_sales_backtest(spark, small).collect()}
+    assert len(got) == pdf["product_id"].nunique()
+    for pid, part in pdf.groupby("product_id"):
+        first = part["m"].min()
+        span = [m for m in months if m >= first]
+        series = part.set_index("m")["r"].reindex(span, fill_value=0.0)
+        train = series[[m <= train_end for m in span]].to_numpy()
+        actual = np.array([series.get(m, 0.0) for m in months
+                           if train_end < m <= pd.Timestamp("2025-12-01").date()])
+        nz = actual != 0
+        r = got[pid]
+        assert r.months_compared == int(nz.sum())
+        if len(train) == 0:
+            assert r.alpha is None and r.mape is None
+            continue
+        a, _, level = fit_level(train)
+        assert r.alpha == a
+        if nz.any():
+            assert r.mape == pytest.approx(100 * np.mean(np.abs(actual[nz] - level) / np.abs(actual[nz])))
+        else:
+            assert r.mape is None and r.rating is None
+
+
 def test_incremental_load_survives_a_stop_and_a_rerun(spark, small, scratch):
     w = Warehouse(spark, small)
     raw = w.raw["sales_fact"].filter(F.col("loaded_at") < F.lit("2021-10-01"))
