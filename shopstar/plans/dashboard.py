@@ -166,6 +166,48 @@ def campaign_revenue(sales: DataFrame, campaigns: DataFrame, rows: int | None =
         ratio("revenue", F.sum("revenue").over(total)).alias("revenue_share"))
 
 
+def campaign_lift(rows: DataFrame, campaigns: DataFrame, rows_bound: int | None = None) -> DataFrame:
+    """Revenue per campaign type against organic revenue in the same months and regions.
+
+    ``rows`` are clean sales carrying ``region``.  Sales are first summed per cell, a
+    (month, region, channel) triple where the channel is organic (no campaign) or a
+    campaign type; campaign ids missing from ``campaigns`` form the null type, so no
+    revenue is left out.  Each campaign-type cell is then paired with the organic cell
+    of the same month and region (a null region pairs with the null region), and the
+    paired cells give the type's order value and revenue against the organic baseline.
+    Order counts are distinct orders per cell, summed over cells.
+
+    One aggregation over the fact, combined map-side; everything after it works on
+    the cell table, whose size is months x regions x types however large the fact.
+    """
+    typed = lookup(rows, campaigns, "campaign_id", ["campaign_type"], rows=rows_bound)
+    cells = (typed.groupBy(F.col("campaign_id").isNull().alias("_organic"), "campaign_type",
+                           month_start("order_date").alias("month"), "region")
+             .agg(F.sum("sales").alias("revenue"), F.countDistinct("order_id").alias("orders")))
+    # The organic figures of each cell's (month, region) ride along as window values, so the
+    # fact is scanned once; a self-join of the cells would be split into two fact scans.
+    same_cell = Window.partitionBy("month", "region")
+    paired = (cells
+              .withColumn("_org_revenue", F.max(F.when(F.col("_organic"), F.col("revenue"))).over(same_cell))
+              .withColumn("_org_orders", F.max(F.when(F.col("_organic"), F.col("orders"))).over(same_cell))
+              .withColumn("_matched", F.max(F.col("_organic")).over(same_cell))
+              .filter(~F.col("_organic")))
+    matched = F.col("_matched")
+    per_type = paired.groupBy("campaign_type").agg(
+        F.count(F.lit(1)).alias("cells"), F.count(F.when(matched, F.lit(1))).alias("matched_cells"),
+        F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"),
+        F.sum(F.when(matched, F.col("revenue"))).alias("matched_revenue"),
+        F.sum(F.when(matched, F.col("orders"))).alias("matched_orders"),
+        F.sum("_org_revenue").alias("organic_revenue"), F.sum("_org_orders").alias("organic_orders"))
+    aov = ratio("matched_revenue", "matched_orders")
+    organic_aov = ratio("organic_revenue", "organic_orders")
+    return per_type.select(
+        "campaign_type", "cells", "matched_cells", "revenue", "orders", "matched_revenue", "matched_orders",
+        "organic_revenue", "organic_orders", aov.alias("avg_order_value"),
+        organic_aov.alias("organic_avg_order_value"), (aov / organic_aov - 1).alias("aov_lift"),
+        ratio("matched_revenue", "organic_revenue").alias("revenue_vs_organic"))
+
+
 def ship_mode_performance(sales: DataFrame) -> DataFrame:
     return (sales.groupBy("ship_mode")
             .agg(F.count(F.lit(1)).alias("lines"), F.countDistinct("order_id").alias("orders"),
@@ -290,6 +332,30 @@ SELECT p.campaign_id,
        revenue::DOUBLE / (SELECT SUM(sales)::DOUBLE FROM clean) AS revenue_share
 FROM per p LEFT JOIN marketing_dimension m ON p.campaign_id = m.campaign_id"""
 
+CAMPAIGN_LIFT_SQL = f"""WITH {CLEAN_SALES_CTE},
+rows AS (SELECT c.*, g.region, m.campaign_type FROM clean c
+         LEFT JOIN geography_dimension g ON c.geography_id = g.geography_id
+         LEFT JOIN marketing_dimension m ON c.campaign_id = m.campaign_id),
+cells AS (SELECT campaign_id IS NULL AS organic, campaign_type, DATE_TRUNC('month', order_date)::DATE AS month,
+                 region, SUM(sales) AS revenue, COUNT(DISTINCT order_id) AS orders
+          FROM rows GROUP BY 1, 2, 3, 4),
+paired AS (SELECT p.*, o.month AS org_month, o.revenue AS org_revenue, o.orders AS org_orders
+           FROM (SELECT * FROM cells WHERE NOT organic) p
+           LEFT JOIN (SELECT * FROM cells WHERE organic) o
+             ON p.month = o.month AND p.region IS NOT DISTINCT FROM o.region),
+t AS (SELECT campaign_type, COUNT(*) AS cells, COUNT(org_month) AS matched_cells, SUM(revenue) AS revenue,
+             SUM(orders) AS orders,
+             SUM(CASE WHEN org_month IS NOT NULL THEN revenue END) AS matched_revenue,
+             SUM(CASE WHEN org_month IS NOT NULL THEN orders END) AS matched_orders,
+             SUM(org_revenue) AS organic_revenue, SUM(org_orders) AS organic_orders
+      FROM paired GROUP BY campaign_type)
+SELECT *, matched_revenue::DOUBLE / NULLIF(matched_orders::DOUBLE, 0) AS avg_order_value,
+       organic_revenue::DOUBLE / NULLIF(organic_orders::DOUBLE, 0) AS organic_avg_order_value,
+       (matched_revenue::DOUBLE / NULLIF(matched_orders::DOUBLE, 0))
+         / (organic_revenue::DOUBLE / NULLIF(organic_orders::DOUBLE, 0)) - 1 AS aov_lift,
+       matched_revenue::DOUBLE / NULLIF(organic_revenue::DOUBLE, 0) AS revenue_vs_organic
+FROM t"""
+
 SHIP_MODE_PERFORMANCE_SQL = f"""WITH {CLEAN_SALES_CTE}
 SELECT ship_mode, COUNT(*) AS lines, COUNT(DISTINCT order_id) AS orders, SUM(sales) AS revenue,
        SUM(profit) AS profit, AVG(profit::DOUBLE) AS avg_profit,

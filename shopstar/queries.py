@@ -218,6 +218,12 @@ def campaign_revenue(spark, source_dir):
                                       rows=w.raw_rows("marketing_dimension"))
 
 
+def campaign_lift(spark, source_dir):
+    w = _wh(spark, source_dir)
+    return dashboard.campaign_lift(_with_region(w), w.raw["marketing_dimension"],
+                                   rows_bound=w.raw_rows("marketing_dimension"))
+
+
 def ship_mode_performance(spark, source_dir):
     return dashboard.ship_mode_performance(_wh(spark, source_dir).clean_rows)
 
