@@ -171,3 +171,28 @@ def test_lod_operators_and_filter_order(spark):
                fixed={"first_year": (["customer"], F.min("year"))}, dimension_filter=F.col("year") == 2023,
                measure_filter=F.col("s") > 6).collect()
     assert sorted(tuple(r) for r in out) == [("c1", 2022, 30.0)]
+
+
+def test_campaign_lift_pairs_cells_null_safely(spark):
+    from shopstar.plans.dashboard import campaign_lift
+    rows = spark.createDataFrame([
+        ("o1", D(2024, 1, 5), "East", None, Decimal("100.00")),
+        ("e1", D(2024, 1, 9), "East", "C1", Decimal("300.00")),
+        ("o2", D(2024, 1, 3), None, None, Decimal("25.00")),
+        ("e2", D(2024, 1, 7), None, "C1", Decimal("50.00")),
+        ("e3", D(2024, 2, 1), "West", "C1", Decimal("80.00")),
+        ("u1", D(2024, 1, 2), "East", "CX", Decimal("10.00")),
+    ], "order_id string, order_date date, region string, campaign_id string, sales decimal(18,2)")
+    campaigns = spark.createDataFrame([("C1", "Email")], "campaign_id string, campaign_type string")
+    got = {r.campaign_type: r for r in campaign_lift(rows, campaigns).collect()}
+    assert set(got) == {"Email", None}
+    email = got["Email"]
+    assert (email.cells, email.matched_cells, email.orders, email.matched_orders) == (3, 2, 3, 2)
+    assert (email.revenue, email.matched_revenue, email.organic_revenue) == (430, 350, 125)
+    assert email.avg_order_value == pytest.approx(175.0)
+    assert email.organic_avg_order_value == pytest.approx(62.5)
+    assert email.aov_lift == pytest.approx(1.8)
+    assert email.revenue_vs_organic == pytest.approx(2.8)
+    unknown = got[None]
+    assert (unknown.cells, unknown.matched_cells, unknown.revenue, unknown.organic_revenue) == (1, 1, 10, 100)
+    assert unknown.aov_lift == pytest.approx(-0.9)
