@@ -26,7 +26,7 @@ from shopstar.llm.batches import bounded_batches, texts_of
 from shopstar.sources.tables import read_table
 
 SPACE = "▁"
-MOST_UNITS = 600_000
+MOST_UNITS = 250_000
 
 
 class Known(dict):
