@@ -27,7 +27,7 @@ from shopstar.llm.staging import staged
 from shopstar.sources.tables import read_table
 
 CAPACITY = 2048
-MOST_WORDS = 700_000
+MOST_WORDS = 250_000
 
 
 class WordTokenizer:

@@ -26,7 +26,7 @@ from shopstar.llm.batches import bounded_batches, texts_of
 from shopstar.sources.tables import read_table
 
 CHUNK = 64
-MOST_STATES = 100_000
+MOST_STATES = 70_000
 UNKNOWN = 1
 NEVER = 1 << 30
 LETTER, NUMBER, OTHER, BLANK, SPACE = 1, 2, 3, 4, 5
