@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shopstar.llm.batches import bounded_batches, texts_of
 from shopstar.llm.char_grams import FACTOR, gram_hashes, text_points
+from shopstar.llm.staging import staged
 from shopstar.sources.tables import read_table
 
 ORDER = 5
@@ -132,19 +133,20 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     part = fold(id_column, 5)
     texts = docs.select(id_column, "text")
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy(id_column).agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    learned = texts.where(part > 0).join(known.where(part > 0), id_column)
+    learned = texts.where(part.between(1, 3)).join(known.where(part.between(1, 3)), id_column)
     table = np.zeros(SLOTS, np.float32)
-    rows = evidence(gram_counts(learned.where(part < 4).select("text", "toxic"))).toArrow()
+    rows = evidence(gram_counts(learned.select("text", "toxic"))).toArrow()
     table[rows["slot"].to_numpy()] = rows["value"].to_numpy()
     shared = spark.sparkContext.broadcast(table)
-    weighing = likelihoods(learned.where(part == 4), shared, id_column).join(known, id_column)
+    measured = staged(likelihoods(texts, shared, id_column))
+    weighing = measured.where(part == 4).join(known.where(part == 4), id_column)
     sample = weighing.orderBy(F.xxhash64(id_column)).limit(MOST_WEIGHING_ROWS).toPandas()
     weights = fitted_weights(*(sample[c].to_numpy(float) for c in ("total", "length", "toxic"))) if sample["toxic"].nunique() == 2 else np.array([-99.0, 0, 0, 0])
     length = F.greatest(F.col("length"), F.lit(1))
     terms = (F.lit(1.0), 10 * F.col("total") / length, F.col("total") / F.sqrt(length), F.greatest(F.lit(-10.0), F.least(F.lit(10.0), F.col("total"))))
     power = sum(float(weight) * term for weight, term in zip(weights, terms, strict=True))
     score = 1 / (1 + F.exp(-power))
-    return likelihoods(texts, shared, id_column).select(id_column, (part == 0).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+    return measured.select(id_column, (part == 0).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
