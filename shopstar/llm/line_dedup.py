@@ -16,8 +16,8 @@ from shopstar.llm.staging import staged
 from shopstar.sources.tables import read_table
 
 SIMILAR = 0.8
-#: Nine characters from each place that no Latin letter comes before: word starts there, every character in other scripts.
-SHINGLES = r"(?s)(?<![a-zA-ZÀ-ɏ])(?=(.{9}))"
+#: Nine characters from each word's start, or from every character in scripts other than Latin.
+SHINGLES = r"(?s)(?=(.{9}))(?:[a-zA-ZÀ-ɏ]++[\s.,;:!?]*+|.)"
 BANDS, ROWS = 8, 3
 WORDS = 1 << 17
 
