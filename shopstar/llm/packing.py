@@ -42,17 +42,28 @@ class WordTokenizer:
 
         self.library = Tokenizer.from_file(path)
         self.words: dict[bytes, bytes] = {}
+        self.stems: dict[str, bytes] = {"": b""}
+
+    @staticmethod
+    def parted(word: str) -> tuple[str, str]:
+        """A word and the full stop or comma after it, which the tokenizer always parts."""
+        stem = word[:-1]
+        return (stem, word[-1]) if word[-1] in ".," and stem.lower().isalpha() and max(stem) < "\u0500" else (word, "")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as native 32-bit integers."""
-        if len(self.words) > MOST_WORDS:
-            self.words.clear()
+        for known in (self.words, self.stems):
+            if len(known) > MOST_WORDS:
+                known.clear()
+        self.stems[""] = b""
         split = [text.encode().split() for text in texts]
-        new = list({word for words in split for word in words if word not in self.words})
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            coded = self.library.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-            self.words.update((word, array("i", x.ids).tobytes()) for word, x in zip(part, coded, strict=True))
+        new = {word: self.parted(word.decode()) for word in set().union(*split).difference(self.words)}
+        unknown = list({part for parts in new.values() for part in parts}.difference(self.stems))
+        for at in range(0, len(unknown), 10_000):
+            part = unknown[at : at + 10_000]
+            coded = self.library.encode_batch_fast(part, add_special_tokens=False)
+            self.stems.update((word, array("i", x.ids).tobytes()) for word, x in zip(part, coded, strict=True))
+        self.words.update((word, self.stems[stem] + self.stems[end]) for word, (stem, end) in new.items())
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
