@@ -27,13 +27,12 @@ HISTORY_COLUMNS = [
 REJECT_COLUMNS = ["change_id", "customer_id", "segment", "change_date", "recorded_at", "reason"]
 
 
-def key_dimension(df: DataFrame, key: str, order_by: list[str], row_count: int | None = None) -> DataFrame:
+def key_dimension(df: DataFrame, key: str, order_by: list[str], fixed_size: bool = False) -> DataFrame:
     """Give every row a dense ``bigint`` key 1..N in ``order_by`` order, as the first column.
 
-    ``row_count`` is an upper bound of the rows when known; it only decides how the
-    numbering is distributed.
+    ``fixed_size`` says that the table never grows, so that one task can number it.
     """
-    return add_dense_key(df, key, order_by, row_count=row_count)
+    return add_dense_key(df, key, order_by, fixed_size=fixed_size)
 
 
 def screen_changes(customers: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:

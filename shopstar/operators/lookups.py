@@ -1,10 +1,8 @@
-"""Fact-to-dimension lookups with a checked broadcast.
+"""Fact-to-dimension lookups.
 
-A dimension is broadcast only after its row count has been measured and found
-below a bound; otherwise the lookup is a shuffled sort-merge join, where adaptive
-execution splits skewed fact keys (one wholesale account holds a tenth of the
-sales rows).  Broadcasting a small lookup also keeps the 40% of sales rows with no
-campaign from piling up in the single partition that null join keys hash to.
+Spark chooses the join by the size of the dimension in bytes: small ones go to every
+task, and larger ones are shuffled, where adaptive execution splits skewed fact keys
+(one wholesale account holds a tenth of the sales rows).
 """
 
 from __future__ import annotations
@@ -12,33 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, sent whole to every task.  A keyed dimension row is a
-# few dozen bytes, so this stays well under the executors' broadcast budget.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                       rows: int | None = None) -> DataFrame:
-    """Hint ``df`` for broadcast when its row count is at most ``max_rows``.
-
-    ``rows`` is a known upper bound of the row count (for instance the row count
-    of the input the table was derived from, read from file metadata); without it
-    the rows are counted.
-    """
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def lookup(fact: DataFrame, dim: DataFrame, on: str, columns: list[str],
-           max_rows: int = BROADCAST_MAX_ROWS, dim_on: str | None = None,
-           rows: int | None = None) -> DataFrame:
+           dim_on: str | None = None) -> DataFrame:
     """Left-join ``columns`` of ``dim`` onto ``fact`` by ``fact.on == dim.dim_on``.
 
     ``dim`` must be unique on its join column, so no fact row is added or dropped.
-    Null or unmatched fact keys get null attributes.  ``rows`` bounds the size of
-    ``dim`` when it is known, which saves counting it.
+    Null or unmatched fact keys get null attributes.
     """
     dim_on = dim_on or on
     side = dim.select(F.col(dim_on).alias("_lk"), *columns)
-    side = broadcast_if_small(side, max_rows, rows)
     return fact.join(side, fact[on] == side["_lk"], "left").drop("_lk")

@@ -1,47 +1,41 @@
 """Global ordinal numbering without funnelling rows through one task.
 
 A window with ``orderBy`` but no ``partitionBy`` moves every row to a single task.
-That is fine for a table whose size has been checked to be small, and is what we do
-below ``single_task_limit`` rows.  Beyond it the table is range-partitioned on the
-ordering, materialised once (so the partition boundaries are fixed), totals are
-computed per range partition, and each row adds the running total of the partitions
-before it to its running total within its own partition.  Equal ordering values
-always land in the same range partition, so ties are never split.
+That is right only for tables that never grow, which the caller names with
+``fixed_size``.  Every other table is range-partitioned on the ordering, materialised
+once (so the partition boundaries are fixed), totals are computed per range
+partition, and each row adds the running total of the partitions before it to its
+running total within its own partition.  Equal ordering values always land in the
+same range partition, so ties are never split.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar.sources.sinks import ensure_checkpoint_dir
 
-SINGLE_TASK_LIMIT = 2_000_000
-ROWS_PER_RANGE = 4_000_000
-
 
 def running_total(df: DataFrame, order_by: list[Column | str], weight: Column | str,
                   name: str, inclusive: bool = True,
-                  single_task_limit: int = SINGLE_TASK_LIMIT,
-                  rows_per_range: int = ROWS_PER_RANGE,
-                  row_count: int | None = None) -> DataFrame:
+                  fixed_size: bool = False, ranges: int | None = None) -> DataFrame:
     """Add ``name``: the running sum of ``weight`` in ``order_by`` order over the whole table.
 
     ``order_by`` must order rows totally (unique values) for the result to be
     deterministic.  With ``inclusive=False`` the row's own weight is left out, which
     turns a per-value count into "how many rows sort strictly before this value".
+    ``ranges`` is the number of range partitions; it defaults to the session's shuffle
+    partitions.
     """
     w = F.col(weight) if isinstance(weight, str) else weight
-    n = df.count() if row_count is None else row_count
     frame_end = Window.currentRow if inclusive else -1
-    if n <= single_task_limit:
+    if fixed_size:
         win = Window.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, frame_end)
         return df.withColumn(name, F.coalesce(F.sum(w).over(win), F.lit(0)).cast("long"))
 
     ensure_checkpoint_dir(df.sparkSession)
-    parts = max(2, math.ceil(n / rows_per_range))
+    parts = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     staged = (df.withColumn("_w", w.cast("long"))
                 .repartitionByRange(parts, *order_by)
                 .withColumn("_range", F.spark_partition_id())

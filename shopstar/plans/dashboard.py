@@ -29,7 +29,7 @@ def kpi_cards(sales: DataFrame) -> DataFrame:
                     ratio("profit", "revenue").alias("profit_margin")))
 
 
-def kpi_cards_approx(sales: DataFrame, rsd: float = 0.02) -> DataFrame:
+def kpi_cards_approx(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
     """KPI cards with HyperLogLog++ distinct counts (relative standard deviation ``rsd``).
 
     Exact money sums and a single pass with no distinct shuffle: each task keeps a
@@ -121,7 +121,7 @@ def top_products(sales: DataFrame, products: DataFrame, n: int = 10, rows: int |
     top = product_totals(sales, []).orderBy(F.col("revenue").desc(), "product_id").limit(n)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("revenue").desc(), "product_id")).cast("int"))
-    named = lookup(ranked, products, "product_id", ["product_name"], rows=rows)
+    named = lookup(ranked, products, "product_id", ["product_name"])
     return named.select("rank", "product_id", "product_name", "revenue", "profit", "units")
 
 
@@ -156,7 +156,7 @@ def campaign_revenue(sales: DataFrame, campaigns: DataFrame, rows: int | None =
     per = (sales.groupBy("campaign_id")
            .agg(F.sum("sales").alias("revenue"), F.sum("profit").alias("profit"),
                 F.countDistinct("order_id").alias("orders")))
-    named = lookup(per, campaigns, "campaign_id", ["campaign_name", "campaign_type"], rows=rows)
+    named = lookup(per, campaigns, "campaign_id", ["campaign_name", "campaign_type"])
     total = Window.partitionBy()
     return named.select(
         "campaign_id",
@@ -180,7 +180,7 @@ def campaign_lift(rows: DataFrame, campaigns: DataFrame, rows_bound: int | None
     One aggregation over the fact, combined map-side; everything after it works on
     the cell table, whose size is months x regions x types however large the fact.
     """
-    typed = lookup(rows, campaigns, "campaign_id", ["campaign_type"], rows=rows_bound)
+    typed = lookup(rows, campaigns, "campaign_id", ["campaign_type"])
     cells = (typed.groupBy(F.col("campaign_id").isNull().alias("_organic"), "campaign_type",
                            month_start("order_date").alias("month"), "region")
              .agg(F.sum("sales").alias("revenue"), F.countDistinct("order_id").alias("orders")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstar.operators.lookups import broadcast_if_small, lookup
+from shopstar.operators.lookups import lookup
 from shopstar.warehouse import HISTORY_CTE, KEYED_CTE
 
 FACT_COLUMNS = [
@@ -29,9 +29,9 @@ def key_as_of(sales: DataFrame, history: DataFrame, date_col: str = "order_date"
     a sale on a change date takes the new version.  Intervals of one customer do
     not overlap, so no sale gains rows; unmatched sales get a null key.
     """
-    versions = broadcast_if_small(history.select(
+    versions = history.select(
         F.col("customer_id").alias("_cid"), F.col("effective_start_date").alias("_from"),
-        F.col("effective_end_date").alias("_to"), F.col("customer_sk").alias("_sk")), rows=history_rows)
+        F.col("effective_end_date").alias("_to"), F.col("customer_sk").alias("_sk"))
     cond = ((sales["customer_id"] == versions["_cid"]) & (versions["_from"] <= sales[date_col])
             & (sales[date_col] < versions["_to"]))
     joined = sales.join(versions, cond, "left")
@@ -47,14 +47,11 @@ def star_sales(sales: DataFrame, history: DataFrame, products: DataFrame, geogra
     ``products``, ``geographies``, ``campaigns``, ``calendar``).
     """
     b = bounds or {}
-    wide = lookup(sales, history, "customer_sk", ["segment", "customer_name"], rows=b.get("history"))
-    wide = lookup(wide, products, "product_sk", ["category", "sub_category", "product_name"],
-                  rows=b.get("products"))
-    wide = lookup(wide, geographies, "geography_sk", ["country", "region", "state", "city"],
-                  rows=b.get("geographies"))
-    wide = lookup(wide, campaigns, "campaign_sk", ["campaign_name", "campaign_type"], rows=b.get("campaigns"))
-    wide = lookup(wide, calendar, "order_date", ["year", "quarter", "month"], dim_on="calendar_date",
-                  rows=b.get("calendar"))
+    wide = lookup(sales, history, "customer_sk", ["segment", "customer_name"])
+    wide = lookup(wide, products, "product_sk", ["category", "sub_category", "product_name"])
+    wide = lookup(wide, geographies, "geography_sk", ["country", "region", "state", "city"])
+    wide = lookup(wide, campaigns, "campaign_sk", ["campaign_name", "campaign_type"])
+    wide = lookup(wide, calendar, "order_date", ["year", "quarter", "month"], dim_on="calendar_date")
     return wide.select(*FACT_COLUMNS, "segment", "customer_name", "category", "sub_category",
                        "product_name", "country", "region", "state", "city", "campaign_name",
                        "campaign_type", "year", "quarter", "month")

@@ -27,19 +27,17 @@ def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 def _with_category(w: Warehouse, rows: DataFrame | None = None) -> DataFrame:
-    return lookup(w.clean_rows if rows is None else rows, w.products_filled, "product_id", ["category"],
-                  rows=w.raw_rows("product_dimension"))
+    return lookup(w.clean_rows if rows is None else rows, w.products_filled, "product_id", ["category"])
 
 
 def _with_region(w: Warehouse, rows: DataFrame | None = None) -> DataFrame:
     return lookup(w.clean_rows if rows is None else rows, w.raw["geography_dimension"],
-                  "geography_id", ["region"], rows=w.raw_rows("geography_dimension"))
+                  "geography_id", ["region"])
 
 
 def _current_segment(w: Warehouse, rows: DataFrame) -> DataFrame:
     """``rows`` with the segment of each customer's current version (null for guests and unknown ids)."""
-    return lookup(rows, w.versions.filter("is_current"), "customer_id", ["segment"],
-                  rows=w.raw_rows("customer_dimension"))
+    return lookup(rows, w.versions.filter("is_current"), "customer_id", ["segment"])
 
 
 def _features(w: Warehouse) -> DataFrame:
@@ -50,40 +48,45 @@ def _scores(w: Warehouse) -> DataFrame:
     return rfm.rfm_scores(_features(w), n=w.customer_count)
 
 
+def _written(spark: SparkSession, source_dir: str, name: str, table: DataFrame) -> DataFrame:
+    """Write a warehouse table, replacing earlier output, and return it as stored."""
+    return write_table(table, f"{output_root(spark, source_dir)}/{name}")
+
+
 # --- warehouse tables ------------------------------------------------------------
 
 def sales_fact_clean(spark, source_dir):
     """Deduplicated, filled and keyed sales: the clean fact."""
-    return _wh(spark, source_dir).clean_sales
+    return _written(spark, source_dir, "sales_fact_clean", _wh(spark, source_dir).clean_sales)
 
 
 def customer_dimension_scd2(spark, source_dir):
     """Type-2 customer history with dense surrogate keys."""
-    return _wh(spark, source_dir).customer_history
+    return _written(spark, source_dir, "customer_dimension_scd2", _wh(spark, source_dir).customer_history)
 
 
 def product_dimension_clean(spark, source_dir):
-    return _wh(spark, source_dir).products
+    return _written(spark, source_dir, "product_dimension_clean", _wh(spark, source_dir).products)
 
 
 def geography_dimension_keyed(spark, source_dir):
-    return _wh(spark, source_dir).geographies
+    return _written(spark, source_dir, "geography_dimension_keyed", _wh(spark, source_dir).geographies)
 
 
 def time_dimension_keyed(spark, source_dir):
-    return _wh(spark, source_dir).calendar
+    return _written(spark, source_dir, "time_dimension_keyed", _wh(spark, source_dir).calendar)
 
 
 def marketing_dimension_keyed(spark, source_dir):
-    return _wh(spark, source_dir).campaigns
+    return _written(spark, source_dir, "marketing_dimension_keyed", _wh(spark, source_dir).campaigns)
 
 
 def customer_transactions_clean(spark, source_dir):
-    return _wh(spark, source_dir).customer_summary
+    return _written(spark, source_dir, "customer_transactions_clean", _wh(spark, source_dir).customer_summary)
 
 
 def customer_change_rejects(spark, source_dir):
-    return _wh(spark, source_dir).change_rejects
+    return _written(spark, source_dir, "customer_change_rejects", _wh(spark, source_dir).change_rejects)
 
 
 def warehouse_build(spark, source_dir):
@@ -103,7 +106,7 @@ def warehouse_build(spark, source_dir):
                               "geography_dimension_keyed", "time_dimension_keyed",
                               "marketing_dimension_keyed")])
     write_quality_report(report, f"{root}/data_quality_report",
-                         dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S"))
+                         dt.datetime.now(dt.timezone.utc))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
 
 
@@ -114,9 +117,8 @@ def data_quality_report(spark, source_dir):
         w.raw, w.clean_sales, w.customer_history, w.customers_filled, w.products_filled,
         [w.customer_history, w.products, w.geographies, w.calendar, w.campaigns])
     saved = write_quality_report(report, f"{output_root(spark, source_dir)}/data_quality_report_runs",
-                                 dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S"))
-    last = saved.agg(F.max("generated_at")).first()[0]
-    return saved.filter(F.col("generated_at") == F.lit(last)).select("metric", "before", "after")
+                                 dt.datetime.now(dt.timezone.utc))
+    return saved.select("metric", "before", "after")
 
 
 def raw_table_counts(spark, source_dir):
@@ -180,15 +182,13 @@ def monthly_sales(spark, source_dir):
 
 def product_drill_down(spark, source_dir):
     w = _wh(spark, source_dir)
-    return dashboard.drill_down(lookup(w.clean_rows, w.products_filled, "product_id", ["category", "sub_category"],
-                                       rows=w.raw_rows("product_dimension")), ["category", "sub_category"])
+    return dashboard.drill_down(lookup(w.clean_rows, w.products_filled, "product_id", ["category", "sub_category"]), ["category", "sub_category"])
 
 
 def geography_drill_down(spark, source_dir):
     w = _wh(spark, source_dir)
     hierarchy = ["country", "region", "state", "city"]
-    return dashboard.drill_down(lookup(w.clean_rows, w.raw["geography_dimension"], "geography_id", hierarchy,
-                                       rows=w.raw_rows("geography_dimension")), hierarchy)
+    return dashboard.drill_down(lookup(w.clean_rows, w.raw["geography_dimension"], "geography_id", hierarchy), hierarchy)
 
 
 def calendar_drill_down(spark, source_dir):
@@ -205,7 +205,7 @@ def regional_sales(spark, source_dir):
 
 def top_products(spark, source_dir):
     w = _wh(spark, source_dir)
-    return dashboard.top_products(w.clean_rows, w.products_filled, rows=w.raw_rows("product_dimension"))
+    return dashboard.top_products(w.clean_rows, w.products_filled)
 
 
 def top_products_by_region(spark, source_dir):
@@ -214,14 +214,12 @@ def top_products_by_region(spark, source_dir):
 
 def campaign_revenue(spark, source_dir):
     w = _wh(spark, source_dir)
-    return dashboard.campaign_revenue(w.clean_rows, w.raw["marketing_dimension"],
-                                      rows=w.raw_rows("marketing_dimension"))
+    return dashboard.campaign_revenue(w.clean_rows, w.raw["marketing_dimension"])
 
 
 def campaign_lift(spark, source_dir):
     w = _wh(spark, source_dir)
-    return dashboard.campaign_lift(_with_region(w), w.raw["marketing_dimension"],
-                                   rows_bound=w.raw_rows("marketing_dimension"))
+    return dashboard.campaign_lift(_with_region(w), w.raw["marketing_dimension"])
 
 
 def ship_mode_performance(spark, source_dir):
@@ -245,25 +243,20 @@ def segment_revenue_by_year(spark, source_dir):
 def segment_revenue_as_of(spark, source_dir):
     w = _wh(spark, source_dir)
     keyed = star.key_as_of(w.clean_rows.withColumn("customer_sk", F.lit(None).cast("long")),
-                           w.customer_history, history_rows=w.history_bound())
-    return dashboard.segment_revenue(lookup(keyed, w.customer_history, "customer_sk", ["segment"],
-                                            rows=w.history_bound()))
+                           w.customer_history)
+    return dashboard.segment_revenue(lookup(keyed, w.customer_history, "customer_sk", ["segment"]))
 
 
 # --- star views --------------------------------------------------------------------
 
 def sales_as_of_customer_keys(spark, source_dir):
     w = _wh(spark, source_dir)
-    return star.key_as_of(w.clean_sales, w.customer_history, history_rows=w.history_bound())
+    return star.key_as_of(w.clean_sales, w.customer_history)
 
 
 def star_sales(spark, source_dir):
     w = _wh(spark, source_dir)
-    return star.star_sales(w.clean_sales, w.customer_history, w.products, w.geographies, w.campaigns, w.calendar,
-                           bounds={"history": w.history_bound(), "products": w.raw_rows("product_dimension"),
-                                   "geographies": w.raw_rows("geography_dimension"),
-                                   "campaigns": w.raw_rows("marketing_dimension"),
-                                   "calendar": w.raw_rows("time_dimension")})
+    return star.star_sales(w.clean_sales, w.customer_history, w.products, w.geographies, w.campaigns, w.calendar)
 
 
 def segment_migration(spark, source_dir):
@@ -281,9 +274,9 @@ def extract_snapshot(spark, source_dir):
 
 
 def sales_incremental_load(spark, source_dir):
-    """Monthly arrival batches into a fresh target under the output root (one folder per run)."""
+    """Monthly arrival batches into one target per source; a later call resumes and adds new months."""
     w = _wh(spark, source_dir)
-    root = f"{output_root(spark, source_dir)}/incremental/run-{dt.datetime.now():%Y%m%d%H%M%S%f}"
+    root = f"{output_root(spark, source_dir)}/incremental"
     return loads.incremental_load(spark, w.raw["sales_fact"], root)
 
 

@@ -8,8 +8,10 @@ exactly what was persisted.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,9 +65,10 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str,
                       expr, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` partitioned by a derived column (e.g. order year) and read it back.
 
-    Rows are first clustered by the partition value so each task writes few files.
+    Rows are first clustered by the partition value, so each task writes few files; a large
+    partition is split over several tasks.
     """
-    staged = df.withColumn(partition_col, expr).repartition(partition_col)
+    staged = df.withColumn(partition_col, expr).hint("rebalance", F.col(partition_col))
     return write_table(staged, path, fmt, [partition_col])
 
 
@@ -96,9 +99,10 @@ def open_source(spark: SparkSession, source: DataFrame | str, mode: str = "live"
     return source
 
 
-def write_quality_report(metrics: DataFrame, path: str, generated_at: str,
+def write_quality_report(metrics: DataFrame, path: str, generated_at: dt.datetime,
                          fmt: str = "parquet") -> DataFrame:
-    """Append quality metrics stamped with their generation time to the report table."""
-    stamped = metrics.withColumn("generated_at", F.to_timestamp(F.lit(generated_at)))
+    """Append quality metrics with their generation time to the report table; return this run's rows."""
+    run_id = uuid.uuid4().hex
+    stamped = metrics.withColumn("generated_at", F.lit(generated_at)).withColumn("run_id", F.lit(run_id))
     stamped.write.mode("append").format(fmt).save(path)
-    return metrics.sparkSession.read.format(fmt).load(path)
+    return metrics.sparkSession.read.schema(stamped.schema).format(fmt).load(path).filter(F.col("run_id") == run_id)

@@ -24,6 +24,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopstar.operators.cleaning import SALES_FILLS, clean_customers, fill_missing
 from shopstar.operators.dimensions import build_customer_history, merge_history
@@ -129,7 +130,7 @@ def _monthly_kpis(fact: DataFrame) -> DataFrame:
 
 
 def run_sales_stream(spark: SparkSession, source_path: str, w: Warehouse, root: str,
-                     monthly: bool = False, summary: bool = False, files_per_trigger: int = 1) -> None:
+                     monthly: bool = False, summary: bool = False, files_per_trigger: int = 1000) -> None:
     """Stream raw sales from ``source_path`` into the clean fact under ``root``.
 
     ``monthly`` also maintains ``root``/monthly and ``summary`` the customer summary
@@ -148,12 +149,15 @@ def run_sales_stream(spark: SparkSession, source_path: str, w: Warehouse, root:
         if not months:
             fresh.unpersist()
             return
+        kept = fresh
         if _exists(spark, fact_path):
-            seen = (spark.read.parquet(fact_path)
+            stored = T.StructType([*fresh.schema, *(T.StructField(f"_raw_{c}", fresh.schema[c].dataType) for c in SALES_FILLS),
+                                   T.StructField("batch_id", T.LongType())])
+            seen = (spark.read.schema(stored).parquet(fact_path)  # a stopped first write leaves no data files
                     .filter((F.col("batch_id") != F.lit(batch_id)) & F.col("order_month").isin(months))
                     .select(*[F.col(f"_raw_{c}").alias(c) if c in SALES_FILLS else F.col(c) for c in keys]))
-            fresh = fresh.join(seen, [fresh[c].eqNullSafe(seen[c]) for c in keys], "left_anti")
-        raw_kept = fresh.select("*", *[F.col(c).alias(f"_raw_{c}") for c in SALES_FILLS])
+            kept = fresh.join(seen, [fresh[c].eqNullSafe(seen[c]) for c in keys], "left_anti")
+        raw_kept = kept.select("*", *[F.col(c).alias(f"_raw_{c}") for c in SALES_FILLS])
         out = _fill_and_key(raw_kept, dims)
         out = out.withColumn("batch_id", F.lit(batch_id))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -190,8 +194,7 @@ def _fill_and_key(raw_kept: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def _stream_root(spark: SparkSession, source_dir: str, name: str) -> str:
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{output_root(spark, source_dir)}/streams/{name}-{stamp}"
+    return f"{output_root(spark, source_dir)}/streams/{name}"
 
 
 def read_stream_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -229,7 +232,7 @@ def stream_customer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 # Customer change feed.
 
 def run_changes_stream(spark: SparkSession, source_path: str, customer_dimension: DataFrame, root: str,
-                       files_per_trigger: int = 1) -> None:
+                       files_per_trigger: int = 1000) -> None:
     """Stream segment changes from ``source_path`` into history snapshots under ``root``/history."""
     history_dir, log = f"{root}/history", f"{root}/changes"
     customers = clean_customers(customer_dimension)

@@ -45,10 +45,10 @@ def key_sales(rows: DataFrame, current_customers: DataFrame, products: DataFrame
     ``carry`` names extra columns of ``rows`` kept after the sixteen fact columns.
     """
     b = bounds or {}
-    keyed = lookup(rows, products, "product_id", ["product_sk"], rows=b.get("product_id"))
-    keyed = lookup(keyed, geographies, "geography_id", ["geography_sk"], rows=b.get("geography_id"))
-    keyed = lookup(keyed, campaigns, "campaign_id", ["campaign_sk"], rows=b.get("campaign_id"))
-    keyed = lookup(keyed, current_customers, "customer_id", ["customer_sk"], rows=b.get("customer_id"))
+    keyed = lookup(rows, products, "product_id", ["product_sk"])
+    keyed = lookup(keyed, geographies, "geography_id", ["geography_sk"])
+    keyed = lookup(keyed, campaigns, "campaign_id", ["campaign_sk"])
+    keyed = lookup(keyed, current_customers, "customer_id", ["customer_sk"])
     return keyed.select(*CLEAN_SALES_COLUMNS, *carry)
 
 
@@ -151,8 +151,7 @@ class Warehouse:
 
     @cached_property
     def customer_history(self) -> DataFrame:
-        return key_dimension(self.versions, "customer_sk", ["customer_id", "version"],
-                             row_count=self.history_bound())
+        return key_dimension(self.versions, "customer_sk", ["customer_id", "version"])
 
     @property
     def current_customers(self) -> DataFrame:
@@ -164,23 +163,22 @@ class Warehouse:
 
     @cached_property
     def products(self) -> DataFrame:
-        return key_dimension(self.products_filled, "product_sk", ["product_id"],
-                             row_count=self.raw_rows("product_dimension"))
+        return key_dimension(self.products_filled, "product_sk", ["product_id"])
 
     @cached_property
     def geographies(self) -> DataFrame:
         return key_dimension(self.raw["geography_dimension"], "geography_sk", ["geography_id"],
-                             row_count=self.raw_rows("geography_dimension"))
+                             fixed_size=True)
 
     @cached_property
     def calendar(self) -> DataFrame:
         return key_dimension(self.raw["time_dimension"], "time_sk", ["calendar_date"],
-                             row_count=self.raw_rows("time_dimension"))
+                             fixed_size=True)
 
     @cached_property
     def campaigns(self) -> DataFrame:
         return key_dimension(self.raw["marketing_dimension"], "campaign_sk", ["campaign_id"],
-                             row_count=self.raw_rows("marketing_dimension"))
+                             fixed_size=True)
 
     @cached_property
     def clean_sales(self) -> DataFrame:

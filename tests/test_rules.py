@@ -103,10 +103,10 @@ def test_merge_keeps_keys_and_numbers_new_rows_after_the_maximum(spark):
 
 def test_range_partitioned_numbering_matches_single_task_numbering(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("v"))
-    big = add_dense_key(df, "k", ["v"], single_task_limit=0, rows_per_range=700)
+    big = add_dense_key(df, "k", ["v"], ranges=7)
     assert [r.k for r in big.orderBy("v").collect()] == list(range(1, 5001))
     tot = running_total(df.withColumn("w", F.col("v") % 3), ["v"], "w", "rt", inclusive=False,
-                        single_task_limit=0, rows_per_range=900).orderBy("v").toPandas()
+                        ranges=5).orderBy("v").toPandas()
     expect = np.concatenate([[0], np.cumsum((np.arange(5000) % 3))[:-1]])
     assert (tot["rt"].to_numpy() == expect).all()
 
