@@ -61,11 +61,13 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
     return parts.groupBy("gram").agg(*(F.first(key).alias(key) for key in KEYS[1:]), F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
-def evidence(counts: DataFrame) -> DataFrame:
+def evidence(counts: DataFrame, toxic_part: float) -> DataFrame:
     """``(slot, value)``: log-likelihood of each n-gram's last character, toxic less ordinary.
 
     Where the classes differ by no more than chance allows, both use their shared counts,
-    and the n-gram is no evidence; neither is one that no labelled text holds.
+    and the n-gram is no evidence; neither is one that no labelled text holds. Chance is the
+    part of toxic texts among those with the same context, or among all labelled texts,
+    ``toxic_part``, if the context is known from one class alone.
     """
     context = Window.partitionBy("context")
     shared = F.count("*").over(Window.partitionBy("ending")) / F.count("*").over(Window.partitionBy("middle"))
@@ -76,7 +78,8 @@ def evidence(counts: DataFrame) -> DataFrame:
         rows = rows.withColumn(f"{kind}_left", F.when(total > 0, DISCOUNT * kinds / total).otherwise(1.0)).withColumn(f"{kind}_own", F.when(total > 0, F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) / total).otherwise(0.0))
     chance = {kind: F.col(f"{kind}_own") + F.col(f"{kind}_left") * F.col("shared") for kind in ("toxic", "ordinary")}
     weight = F.col("toxic") + F.col("ordinary")
-    part = F.sum("toxic").over(context) / F.sum(weight).over(context)
+    ours, every = F.sum("toxic").over(context), F.sum(weight).over(context)
+    part = F.when((ours == 0) | (ours == every), float(toxic_part)).otherwise(ours / every)
     by_chance = F.abs(F.col("toxic") - part * weight) <= CERTAIN * F.sqrt(part * (1 - part) * weight + 1)
     value = F.when(by_chance, 0.0).otherwise(F.log(chance["toxic"] / chance["ordinary"]))
     grams = rows.select(F.pmod("gram", F.lit(SLOTS)).alias("slot"), value.alias("value"), weight.alias("weight"))
@@ -135,7 +138,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy(id_column).agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     learned = texts.where(part.between(1, 3)).join(known.where(part.between(1, 3)), id_column)
     table = np.zeros(SLOTS, np.float32)
-    rows = evidence(gram_counts(learned.select("text", "toxic"))).toArrow()
+    toxic_part = known.where(part.between(1, 3)).agg(F.avg("toxic")).first()[0] or 0.0
+    rows = evidence(gram_counts(learned.select("text", "toxic")), toxic_part).toArrow()
     table[rows["slot"].to_numpy()] = rows["value"].to_numpy()
     shared = spark.sparkContext.broadcast(table)
     measured = staged(likelihoods(texts, shared, id_column))
