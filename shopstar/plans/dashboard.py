@@ -112,7 +112,7 @@ def product_totals(sales: DataFrame, by: list[str]) -> DataFrame:
                  F.sum("quantity").alias("units")))
 
 
-def top_products(sales: DataFrame, products: DataFrame, n: int = 10, rows: int | None = None) -> DataFrame:
+def top_products(sales: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the largest revenue, ties by product_id; ``rank`` 1..n.
 
     ``orderBy(...).limit(n)`` plans as a per-partition top-n merged once, so only
@@ -151,7 +151,7 @@ def top_products_by_region(rows: DataFrame, n: int = 5) -> DataFrame:
             .select("region", "rank", "product_id", "revenue", "profit", "units"))
 
 
-def campaign_revenue(sales: DataFrame, campaigns: DataFrame, rows: int | None = None) -> DataFrame:
+def campaign_revenue(sales: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Revenue per campaign; null campaign is organic, unknown ids keep their id as label."""
     per = (sales.groupBy("campaign_id")
            .agg(F.sum("sales").alias("revenue"), F.sum("profit").alias("profit"),
@@ -166,7 +166,7 @@ def campaign_revenue(sales: DataFrame, campaigns: DataFrame, rows: int | None =
         ratio("revenue", F.sum("revenue").over(total)).alias("revenue_share"))
 
 
-def campaign_lift(rows: DataFrame, campaigns: DataFrame, rows_bound: int | None = None) -> DataFrame:
+def campaign_lift(rows: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Revenue per campaign type against organic revenue in the same months and regions.
 
     ``rows`` are clean sales carrying ``region``.  Sales are first summed per cell, a

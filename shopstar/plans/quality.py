@@ -8,6 +8,8 @@ dimensions.  Nothing is collected but the final small report.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -123,18 +125,16 @@ def lookup_key_uniqueness(lookups: dict[str, tuple[DataFrame, str]]) -> DataFram
 def orphan_keys(sales: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Non-null fact key values absent from their dimension, with rows and revenue affected.
 
-    Each key column is first reduced to one row per value (map-side combined), so
-    the anti-join runs over distinct values, not sales rows.
+    One pass over the sales reduces all key columns to a row per value (map-side
+    combined), so the anti-join runs over distinct values, not sales rows.
     """
-    out = None
-    for col, dim in dims.items():
-        per = (sales.filter(F.col(col).isNotNull()).groupBy(col)
-               .agg(F.count(F.lit(1)).alias("rows"), F.sum("sales").alias("revenue")))
-        part = (per.join(dim.select(col), col, "left_anti")
-                .select(F.lit(col).alias("key_column"), F.col(col).alias("key_value"),
-                        F.col("rows").cast("long"), F.col("revenue").cast("decimal(28,2)")))
-        out = part if out is None else out.unionByName(part)
-    return out
+    pairs = [F.struct(F.lit(c).alias("key_column"), F.col(c).alias("key_value")) for c in dims]
+    per = (sales.select("sales", F.inline(F.array(*pairs))).filter(F.col("key_value").isNotNull())
+           .groupBy("key_column", "key_value")
+           .agg(F.count(F.lit(1)).alias("rows"), F.sum("sales").cast("decimal(28,2)").alias("revenue")))
+    known = reduce(DataFrame.union, [dim.select(F.lit(c).alias("key_column"), F.col(c).alias("key_value"))
+                                     for c, dim in dims.items()])
+    return per.join(known, ["key_column", "key_value"], "left_anti")
 
 
 def quality_report(raw: dict[str, DataFrame], clean_sales: DataFrame, history: DataFrame,

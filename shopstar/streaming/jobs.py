@@ -174,7 +174,7 @@ def run_sales_stream(spark: SparkSession, source_path: str, w: Warehouse, root:
             customers = (batch.filter(F.col("customer_id").isNotNull())
                          .select("customer_id").distinct())
             fresh_rows = summarise_customers(
-                fact.select(*CLEAN_SALES_COLUMNS).join(customers, "customer_id", "left_semi"))
+                fact.select(*CLEAN_SALES_COLUMNS).join(customers, "customer_id", "left_semi"), dims["customers"])
             prev = _latest_before(spark, folder, batch_id)
             merged = fresh_rows
             if prev is not None:

@@ -38,13 +38,11 @@ SUMMARY_COLUMNS = [
 
 
 def key_sales(rows: DataFrame, current_customers: DataFrame, products: DataFrame,
-              geographies: DataFrame, campaigns: DataFrame, carry: list[str] = (),
-              bounds: dict[str, int] | None = None) -> DataFrame:
+              geographies: DataFrame, campaigns: DataFrame, carry: list[str] = ()) -> DataFrame:
     """Attach the four surrogate keys to clean sales rows; no row is added or dropped.
 
     ``carry`` names extra columns of ``rows`` kept after the sixteen fact columns.
     """
-    b = bounds or {}
     keyed = lookup(rows, products, "product_id", ["product_sk"])
     keyed = lookup(keyed, geographies, "geography_id", ["geography_sk"])
     keyed = lookup(keyed, campaigns, "campaign_id", ["campaign_sk"])
@@ -64,13 +62,16 @@ def exact_mean(total: str, count, scale: int):
             / (count * F.lit(unit)).cast("double"))
 
 
-def summarise_customers(clean_sales: DataFrame) -> DataFrame:
-    """Per-customer transaction summary over keyed clean sales (guest rows left out).
+def summarise_customers(clean_sales: DataFrame, current_customers: DataFrame) -> DataFrame:
+    """Per-customer transaction summary over clean sales (guest rows left out).
+
+    Sales are reduced to one row per customer, first within each task, and only then meet
+    the customer dimension for the key, so a very large account never fills one task.
 
     Money sums are exact decimals, rounded once at the end; average discount and
     average order value are the nearest doubles of the exact quotients, then rounded.
     """
-    return (clean_sales.filter(F.col("customer_id").isNotNull())
+    totals = (clean_sales.filter(F.col("customer_id").isNotNull())
             .groupBy("customer_id")
             .agg(F.countDistinct("order_id").alias("total_orders"),
                  F.sum("quantity").alias("total_quantity"),
@@ -79,8 +80,8 @@ def summarise_customers(clean_sales: DataFrame) -> DataFrame:
                  F.sum("discount").alias("_discount"),
                  F.count(F.lit(1)).alias("_lines"),
                  F.min("order_date").alias("first_order_date"),
-                 F.max("order_date").alias("last_order_date"),
-                 F.max("customer_sk").alias("customer_sk"))
+                 F.max("order_date").alias("last_order_date")))
+    return (lookup(totals, current_customers, "customer_id", ["customer_sk"])
             .select("customer_id", "total_orders", "total_quantity",
                     round_even("_sales", 2).alias("total_sales"),
                     round_even("_profit", 2).alias("total_profit"),
@@ -97,17 +98,6 @@ class Warehouse:
         self.spark = spark
         self.source_dir = source_dir
         self.raw = load_raw_tables(spark, source_dir, fmt=fmt)
-        self._raw_rows: dict[str, int] = {}
-
-    def raw_rows(self, name: str) -> int:
-        """Rows of a raw table; for Parquet the count comes from file footers, without a scan.
-
-        Derived tables never hold more rows than the inputs they come from, so these
-        counts bound dimension sizes for broadcast and numbering decisions.
-        """
-        if name not in self._raw_rows:
-            self._raw_rows[name] = self.raw[name].count()
-        return self._raw_rows[name]
 
     @cached_property
     def last_order_date(self):
@@ -120,9 +110,6 @@ class Warehouse:
         return (self.raw["sales_fact"].filter(F.col("customer_id").isNotNull())
                 .select("customer_id").distinct().count())
 
-    def history_bound(self) -> int:
-        return self.raw_rows("customer_dimension") + self.raw_rows("customer_changes")
-
     # Cleaned sales without keys: enough for every query that reads sales alone.
     @cached_property
     def clean_rows(self) -> DataFrame:
@@ -183,18 +170,11 @@ class Warehouse:
     @cached_property
     def clean_sales(self) -> DataFrame:
         return key_sales(self.clean_rows, self.current_customers, self.products,
-                         self.geographies, self.campaigns, bounds=self.lookup_bounds())
-
-    def lookup_bounds(self) -> dict[str, int]:
-        """Upper bounds of the four key lookups' sizes, from the raw inputs."""
-        return {"customer_id": self.raw_rows("customer_dimension"),
-                "product_id": self.raw_rows("product_dimension"),
-                "geography_id": self.raw_rows("geography_dimension"),
-                "campaign_id": self.raw_rows("marketing_dimension")}
+                         self.geographies, self.campaigns)
 
     @cached_property
     def customer_summary(self) -> DataFrame:
-        return summarise_customers(self.clean_sales)
+        return summarise_customers(self.clean_rows, self.current_customers)
 
     def tables(self) -> dict[str, DataFrame]:
         """The seven clean tables by name, in build order."""
