@@ -14,13 +14,12 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopstar.llm.batches import bounded_batches
 from shopstar.llm.staging import staged
@@ -84,11 +83,12 @@ def cuts(length: int, capacity: int) -> list[int]:
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int = CAPACITY, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(id, start, length, ids, doc_tokens)``: the tokens of every text, cut for packing.
+    """``(id, start, length, ids, ids_crc32, doc_tokens)``: the tokens of every text, cut for packing.
 
     Each text's ids are followed by ``end_id``; a null text counts as empty and gives that
-    id alone. ``start`` counts the text's ids before the piece. A null id stays null and
-    repeated rows are cut each. Other columns are ignored, whatever their names.
+    id alone. ``start`` counts the text's ids before the piece; ``ids_crc32`` is the checksum
+    of its ids as little-endian 32-bit integers. A null id stays null and repeated rows are
+    cut each. Other columns are ignored, whatever their names.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,11 +103,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, capacity: int
             ends = np.cumsum(flat)
             total = np.array(totals, np.int64)
             starts = ends - flat - (np.cumsum(total) - total)[owner]
-            ids = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.int32)))
-            yield pa.record_batch([batch.column("id").take(pa.array(owner)), pa.array(starts, pa.int64()), pa.array(flat, pa.int64()), ids, pa.array(total[owner])], names=[id_column, "start", "length", "ids", "doc_tokens"])
+            data = np.frombuffer(b"".join(coded), "<i4")
+            sums = [crc32(data[end - size : end]) for size, end in zip(flat.tolist(), ends.tolist(), strict=True)]
+            ids = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(data))
+            fields = [pa.array(starts, pa.int64()), pa.array(flat, pa.int64()), ids, pa.array(sums, pa.int64()), pa.array(total[owner])]
+            yield pa.record_batch([batch.column("id").take(pa.array(owner)), *fields], names=[id_column, "start", "length", "ids", "ids_crc32", "doc_tokens"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(run, f"`{id_column}` {rows.schema['id'].dataType.simpleString()}, start long, length long, ids array<int>, doc_tokens long")
+    return rows.mapInArrow(run, f"`{id_column}` {rows.schema['id'].dataType.simpleString()}, start long, length long, ids array<int>, ids_crc32 long, doc_tokens long")
 
 
 def fullest(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -183,16 +186,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
-@F.pandas_udf(T.BinaryType())
-def little_endian(ids: pd.Series) -> pd.Series:
-    """Ids as consecutive little-endian unsigned 32-bit integers."""
-    return pd.Series([row.astype("<u4").tobytes() for row in ids], dtype=object)
-
-
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Where each piece of the documents lies in the training sequences, with a checksum of its ids."""
     pieces = token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return pack(pieces.select("doc_id", "start", "length", F.crc32(little_endian("ids")).alias("ids_crc32"), "doc_tokens"))
+    return pack(pieces.drop("ids"))
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
