@@ -40,9 +40,14 @@ class Known(dict):
         return answer
 
 
+@lru_cache(maxsize=2)
+def piece_library(path: str) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=path)
+
+
 class PieceEncoder:
     def __init__(self, path: str):
-        self.library = library = SentencePieceProcessor(model_file=path)
+        self.library = library = piece_library(path)
         own = [i for i in range(library.get_piece_size()) if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i) or library.is_unused(i))]
         self.ids = {library.id_to_piece(i): i for i in own}
         self.scores = {library.id_to_piece(i): library.get_score(i) for i in own}
@@ -141,24 +146,35 @@ def decode_ids(model: str):
 
     @F.pandas_udf(T.StringType())
     def decode(ids: pd.Series) -> pd.Series:
-        return pd.Series([piece_encoder(model).library.decode(row.tolist()) for row in ids], dtype=object)
+        return pd.Series([piece_library(model).decode(row.tolist()) for row in ids], dtype=object)
 
     return decode
 
 
-@F.pandas_udf(T.BinaryType())
-def little_endian(ids: pd.Series) -> pd.Series:
-    """Ids as consecutive little-endian unsigned 32-bit integers."""
-    return pd.Series([row.astype("<u4").tobytes() for row in ids], dtype=object)
+def round_trips(docs: DataFrame, model: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``(id, ids, decoded)`` of every text, encoded and decoded again by the same task.
+
+    ``ids`` holds the ids of ``encode_texts`` as little-endian 32-bit integers side by side,
+    ``decoded`` the text they stand for. Odd rows are treated as there.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches):
+            coded = [piece_encoder(model).encode(text) for text in texts_of(batch)]
+            decoded = [piece_library(model).decode(np.frombuffer(ids, "<i4").tolist()) for ids in coded]
+            yield pa.record_batch([batch.column("id"), pa.array(coded, pa.binary()), pa.array(decoded, pa.string())], names=[id_column, "ids", "decoded"])
+
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    return rows.mapInArrow(run, f"`{id_column}` {rows.schema['id'].dataType.simpleString()}, ids binary, decoded string")
 
 
 def document_piece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document; digests of ids and text let two runs be compared."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    coded = encode_texts(read_table(spark, sf_dir, "documents"), model)
+    coded = round_trips(read_table(spark, sf_dir, "documents"), model)
     return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(little_endian("ids"), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(model)("ids").cast("binary"), 256).alias("decoded_sha256"),
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

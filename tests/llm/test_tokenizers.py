@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from shopstar.llm.packing import fullest, pack, packing_plan, token_pieces, word_tokenizer
-from shopstar.llm.sentencepiece_bpe import decode_ids, encode_texts, piece_encoder
+from shopstar.llm.sentencepiece_bpe import decode_ids, encode_texts, piece_encoder, round_trips
 from shopstar.llm.token_counts import count_tokens, transducer
 
 TEXTS = st.text(st.one_of(st.sampled_from("abtehs '.,\n\t1"), st.characters(exclude_categories=["Cs"])), max_size=80)
@@ -31,6 +32,8 @@ def test_piece_ids_equal_the_library(odd_documents, tokenizer_dir):
         expected.append((row["doc_id"], ids, library.decode(ids)))
     order = lambda row: (row[0] is None, row[0] or 0)
     assert sorted(got, key=order) == sorted(expected, key=order)
+    again = [(row["doc_id"], np.frombuffer(row["ids"], "<i4").tolist(), row["decoded"]) for row in round_trips(odd_documents, model).collect()]
+    assert sorted(again, key=order) == sorted(expected, key=order)
 
 
 def test_token_counts_equal_the_library(odd_documents, tokenizer_dir):
@@ -65,6 +68,7 @@ def test_packed_pieces_hold_every_id_once(odd_documents, tokenizer_dir):
     texts, windows = defaultdict(list), defaultdict(list)
     for row in rows:
         assert len(row["ids"]) == row["length"]
+        assert row["ids_crc32"] == crc32(np.array(row["ids"], "<u4").tobytes())
         texts[row["doc_id"]].append((row["start"], row["ids"]))
         windows[row["sequence_id"]].append((row["offset"], row["length"]))
     for row in documents.collect():
