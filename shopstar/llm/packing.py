@@ -14,6 +14,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -27,6 +28,7 @@ from shopstar.sources.tables import read_table
 
 CAPACITY = 2048
 MOST_WORDS = 250_000
+WORD_END = "</w>"  # what the vocabulary writes at the end of a word's last token
 
 
 class WordTokenizer:
@@ -40,14 +42,29 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
+        vocabulary = self.library.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.words: dict[bytes, bytes] = {}
         self.stems: dict[str, bytes] = {"": b""}
 
     @staticmethod
-    def parted(word: str) -> tuple[str, str]:
+    def plain(word: str) -> bool:
+        """Whether a word is a run of letters, which the tokenizer never parts."""
+        return word.lower().isalpha() and max(word) < "\u0500"
+
+    def parted(self, word: str) -> tuple[str, str]:
         """A word and the full stop or comma after it, which the tokenizer always parts."""
-        stem = word[:-1]
-        return (stem, word[-1]) if word[-1] in ".," and stem.lower().isalpha() and max(stem) < "\u0500" else (word, "")
+        return (word[:-1], word[-1]) if word[-1] in ".," and self.plain(word[:-1]) else (word, "")
+
+    def encode_plain(self, words: list[str]) -> list[bytes]:
+        """Ids of each run of letters; many are encoded as one text, as each one's last token shows its end."""
+        lines = [" ".join(words[at : at + 500]) for at in range(0, len(words), 500)]
+        coded = [x.ids for x in self.library.encode_batch_fast(lines, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(coded), np.int32)
+        ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        data = ids.tobytes()
+        return [data[start:end] for start, end in zip([0, *ends[:-1]], ends, strict=True)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as native 32-bit integers."""
@@ -58,8 +75,12 @@ class WordTokenizer:
         split = [text.encode().split() for text in texts]
         new = {word: self.parted(word.decode()) for word in set().union(*split).difference(self.words)}
         unknown = list({part for parts in new.values() for part in parts}.difference(self.stems))
-        for at in range(0, len(unknown), 10_000):
-            part = unknown[at : at + 10_000]
+        letters = [word for word in unknown if self.plain(word)]
+        if letters:
+            self.stems.update(zip(letters, self.encode_plain(letters), strict=True))
+        others = list(set(unknown).difference(letters))
+        for at in range(0, len(others), 10_000):
+            part = others[at : at + 10_000]
             coded = self.library.encode_batch_fast(part, add_special_tokens=False)
             self.stems.update((word, array("i", x.ids).tobytes()) for word, x in zip(part, coded, strict=True))
         self.words.update((word, self.stems[stem] + self.stems[end]) for word, (stem, end) in new.items())
