@@ -16,8 +16,8 @@ from shopstar.llm.staging import staged
 from shopstar.sources.tables import read_table
 
 SIMILAR = 0.8
-#: Nine characters from each word's start, or from every character in scripts other than Latin.
-SHINGLES = r"(?s)(?=(.{9}))(?:[a-zA-ZÀ-ɏ]++[\s.,;:!?]*+|.)"
+#: Nine characters from every character on.
+SHINGLES = r"(?s)(?=(.{9}))."
 BANDS, ROWS = 8, 3
 WORDS = 1 << 17
 

@@ -99,3 +99,9 @@ def test_repeated_lines_stay_once(spark):
         1: docs[0][1], 2: "Quite another sentence about rivers and mountains", 3: "", 4: None, 5: "", 6: "\n \n", None: long_line,
     }
     assert without_repeated_lines(table.where("false")).count() == 0
+
+
+def test_lines_that_differ_at_word_ends_stay(spark):
+    lines = ["Chapter 12", "Chapter 13", "Total revenue: 1234567", "Total revenue: 7654321", "Introduction", "Introductory"]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert [row["text"] for row in without_repeated_lines(docs).orderBy("doc_id").collect()] == lines
