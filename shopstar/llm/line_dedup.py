@@ -1,9 +1,10 @@
 """Removal of repeated lines, also slightly changed ones, across all documents.
 
 A line's signature is the smallest hash of its character shingles in several random orders.
-Lines that share a band of their signatures are compared by the exact Jaccard similarity of
-their shingles; links join lines into components, and one line of each stays. Everything
-runs as DataFrame operations, and lines travel as hashes until a comparison needs them.
+Lines that share a band of their signatures are first compared with one line among them, by
+the exact Jaccard similarity of their shingles. Those unlike it find their partners by their
+rarest shingles. Links join lines into components, and one line of each stays. Everything runs
+as DataFrame operations, and lines travel as hashes until a comparison needs them.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from shopstar.llm.components import components
 from shopstar.llm.staging import staged
 from shopstar.sources.tables import read_table
 
-SIMILAR = 0.8
+#: Least part of the shingles in either of two similar lines that both hold.
+PERCENT = 80
 #: Nine characters from every character on.
 SHINGLES = r"(?s)(?=(.{9}))."
 BANDS, ROWS = 8, 3
@@ -55,18 +57,53 @@ def only_marked(lines: DataFrame, codes: DataFrame) -> DataFrame:
     return marked.where(F.expr("shiftrightunsigned(bits, bit) & 1L") == 1).drop("word", "bit", "bits")
 
 
+def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``(a, b)`` pairs of codes whose lines share enough shingles."""
+    one = sets.select(F.col("code").alias("a"), F.col("set").alias("one"), F.col("size").alias("size_a"))
+    two = sets.select(F.col("code").alias("b"), F.col("set").alias("two"), F.col("size").alias("size_b"))
+    least = PERCENT * (F.col("size_a") + F.col("size_b"))
+    near = pairs.join(one, "a").join(two, "b").where((100 + PERCENT) * F.least("size_a", "size_b") >= least)
+    common = F.size(F.array_intersect("one", "two"))
+    return near.where((100 + PERCENT) * common >= least).select("a", "b")
+
+
+def rare_pairs(sets: DataFrame) -> DataFrame:
+    """``(a, b)`` codes of different ``component`` that may be similar, at least one of them ``loose``.
+
+    Each line's shingles are put in order, the rarest first. Two similar lines share one so
+    early in both that enough shingles follow it; lines that share none are not similar.
+    """
+    pieces = sets.select("code", "size", "component", "loose", F.explode("set").alias("piece"))
+    shared = pieces.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = pieces.join(shared, "piece").groupBy("code", "size", "component", "loose").agg(F.sort_array(F.collect_list(F.struct("n", "piece"))).alias("shared"))
+    heads = ranked.select("code", "size", "component", "loose", F.size("shared").alias("n_shared"), F.posexplode("shared").alias("place", "head"))
+    heads = heads.select("code", "size", "component", "loose", "head.piece", (F.col("n_shared") - F.col("place")).alias("following"))
+    heads = staged(heads.where(100 * F.col("following") >= PERCENT * F.col("size")))
+    one, two = heads.where("loose").alias("one"), heads.alias("two")
+    enough = (100 + PERCENT) * F.least("one.following", "two.following") >= PERCENT * (F.col("one.size") + F.col("two.size"))
+    once = (F.col("one.code") < F.col("two.code")) | (~F.col("two.loose") & (F.col("one.code") != F.col("two.code")))
+    met = one.join(two, (F.col("one.piece") == F.col("two.piece")) & (F.col("one.component") != F.col("two.component")) & once & enough)
+    return met.select(F.least("one.code", "two.code").alias("a"), F.greatest("one.code", "two.code").alias("b")).distinct()
+
+
 def line_links(lines: DataFrame) -> DataFrame:
-    """``(a, b)`` codes of different lines with a similarity of at least ``SIMILAR``."""
+    """``(a, b)`` codes of different similar lines that join all similar lines which share a band."""
     bands = staged(line_bands(lines))
-    hubs = staged(bands.groupBy("band").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low < high"))
-    met = bands.join(hubs, "band").select("code", F.explode(F.array("low", "high")).alias("hub")).where("code <> hub")
-    pairs = staged(met.select(F.least("code", "hub").alias("a"), F.greatest("code", "hub").alias("b")).distinct())
+    hubs = bands.groupBy("band").agg(F.min("code").alias("hub"), F.count("*").alias("members")).where("members > 1")
+    met = staged(bands.join(staged(hubs), "band").where("code <> hub"))
+    pairs = staged(met.select(F.col("hub").alias("a"), F.col("code").alias("b")).distinct())
     codes = pairs.select(F.explode(F.array("a", "b")).alias("code")).distinct()
     texts = only_marked(lines.select("code", "line"), codes).groupBy("code").agg(F.first("line").alias("line"))
-    sets = staged(texts.select("code", F.array_distinct(F.transform(shingles(F.col("line")), lambda piece: F.xxhash64(piece))).alias("set")))
-    compared = pairs.join(sets.select(F.col("code").alias("a"), F.col("set").alias("one")), "a").join(sets.select(F.col("code").alias("b"), F.col("set").alias("two")), "b")
-    common = F.size(F.array_intersect("one", "two"))
-    return compared.where(common >= SIMILAR * (F.size("one") + F.size("two") - common)).select("a", "b")
+    sets = texts.select("code", F.array_distinct(F.transform(shingles(F.col("line")), lambda piece: F.xxhash64(piece))).alias("set"))
+    sets = staged(sets).withColumn("size", F.size("set"))
+    links = staged(similar(pairs, sets))
+    groups = components(links).select(F.col("id").alias("code"), "component")
+    groups = staged(sets.select("code").join(groups, "code", "left").withColumn("component", F.coalesce("component", "code")))
+    placed = met.where("members > 2").join(groups, "code").join(groups.select(F.col("code").alias("hub"), F.col("component").alias("near")), "hub")
+    apart = staged(placed.where("component <> near").select("band", "code"))  # all others of a band are joined already
+    others = met.join(apart.select("band").distinct(), "band", "left_semi").select("code").distinct().join(groups, "code")
+    others = others.join(apart.select("code", F.lit(True).alias("loose")).distinct(), "code", "left").fillna(False, "loose")
+    return links.union(similar(staged(rare_pairs(sets.join(others, "code"))), sets))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

@@ -105,3 +105,17 @@ def test_lines_that_differ_at_word_ends_stay(spark):
     lines = ["Chapter 12", "Chapter 13", "Total revenue: 1234567", "Total revenue: 7654321", "Introduction", "Introductory"]
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     assert [row["text"] for row in without_repeated_lines(docs).orderBy("doc_id").collect()] == lines
+
+
+def test_lines_of_one_template_equal_all_pairs(spark):
+    random = np.random.default_rng(8)
+    places = random.integers(10, 35, (300, 3)).tolist()  # lines are similar if two of the three numbers are equal
+    lines = [f"The parcel left hall {a} of the northern warehouse on truck {b} and waits for its customer behind counter {c} of the post office" for a, b, c in places]
+    lines = list(dict.fromkeys(lines))
+    sets = [{line[i : i + 9] for i in range(len(line) - 8)} for line in lines]
+    ids = range(len(lines))
+    pairs = [(a, b) for a in ids for b in ids if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    groups = smallest_reachable(ids, pairs)
+    assert 1 < len(set(groups.values())) < len(lines)
+    found = without_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).where("text <> ''")
+    assert {row["doc_id"] for row in found.collect()} == set(groups.values())
