@@ -66,8 +66,8 @@ def measure(text: str) -> tuple:
     lines = [line for line in data.split(b"\n") if line and not line.isspace()]
     white = len(data) - len(data.translate(None, WHITE))
     part, usual = ratio(data) if data else (None, True)
-    chunks = [ratio(data[i : i + CHUNK_BYTES])[1] for i in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    odd = 1 - sum(chunks) / len(chunks) if chunks else 0.0
+    chunks = [data[i : i + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES)]
+    odd = sum(len(chunk) for chunk in chunks if not ratio(chunk)[1]) / len(data) if data else 0.0
     return (
         len(words), len(text) - white, len(data) - len(data.translate(None, SYMBOLS)), len(lines) - len(set(lines)),
         repeated_words(words), part, odd, usual and odd <= MOST_ODD_CHUNKS,
@@ -77,9 +77,9 @@ def measure(text: str) -> tuple:
 def text_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, *FIELDS)``: counts of each whole text, its compression ratio and the bands' verdict.
 
-    Words are separated by ASCII white space. ``odd_chunks`` is the part of the full 4,096
-    byte chunks outside their band; ``in_band`` holds if the document lies in its band and
-    at most a quarter of its chunks lie outside theirs. A null text counts as empty: all
+    Words are separated by ASCII white space. ``odd_chunks`` is the part of the bytes
+    in chunks outside their band, of 4,096 bytes each and a shorter last one; ``in_band``
+    holds if the document lies in its band and ``odd_chunks`` is at most a quarter. A null text counts as empty: all
     counts 0, ratio null, in band. A null id stays null; repeated rows are measured each;
     other columns are ignored, whatever their names; an empty table gives an empty result.
     """

@@ -107,6 +107,15 @@ def test_compression_bands(spark):
     assert {row["doc_id"]: row["in_band"] for row in text_quality(docs).collect()} == {1: True, 2: False, 3: False, 4: True}
 
 
+def test_odd_end_of_a_text_counts(spark):
+    random = np.random.default_rng(4)
+    prose = " ".join("".join(random.choice(list("etaoinshrdlu"), random.integers(2, 9))) for _ in range(900))[:4096]
+    noise = base64.b64encode(random.bytes(3000)).decode()[:3900]
+    docs = spark.createDataFrame([(1, prose + noise), (2, prose + prose[::-1][:3900])], "doc_id long, text string")
+    found = {row["doc_id"]: (row["odd_chunks"], row["in_band"]) for row in text_quality(docs).collect()}
+    assert found == {1: (3900 / 7996, False), 2: (0.0, True)}
+
+
 def test_licences(spark):
     known = spark.createDataFrame(known_texts(), "license string, text string")
     mit = dict(reversed(TEXTS))["MIT"]
