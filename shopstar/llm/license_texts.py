@@ -1,7 +1,12 @@
-"""Short licence texts and notices that documents carry word for word."""
+"""Licence texts and notices that documents carry word for word.
+
+Long texts are files of the folder ``licenses``. AGPL-3.0 and the CC-BY family are known by
+their notices alone.
+"""
 
 from __future__ import annotations
 
+from importlib.resources import files
 from itertools import product
 
 WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
@@ -72,9 +77,18 @@ NAMES = {
     **{f"CC-{kind}-4.0": (f"CC {kind} 4.0", f"Creative Commons {kind} 4.0", f"CC-{kind}-4.0") for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")},
 }
 OPENINGS = ("Licensed under", "Released under", "Distributed under", "Published under", "Available under")
+#: Licences are often copied up to this line, without the advice on their use that follows.
+LAST_LINE = "END OF TERMS AND CONDITIONS"
 SUBJECTS = ("", "This work is ", "This file is ", "This software is ", "This project is ")
 
 
+def long_texts() -> list[tuple[str, str]]:
+    """``(license, text)`` of the long licences, whole and without what follows their terms."""
+    texts = [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in files(__package__).joinpath("licenses").iterdir() if file.name.endswith(".txt")]
+    terms = [(license, text[: text.index(LAST_LINE)]) for license, text in texts if LAST_LINE in text]
+    return [*texts, *terms, *((license, text + LAST_LINE) for license, text in terms)]
+
+
 def known_texts() -> list[tuple[str, str]]:
     """``(license, text)``: the whole texts, and every notice that the names and phrases above make."""
     notices = [
@@ -83,4 +97,4 @@ def known_texts() -> list[tuple[str, str]]:
         for name, subject, opening, article in product(names, SUBJECTS, OPENINGS, ("", "the "))
     ]
     identifiers = [(license, f"SPDX-License-Identifier: {license}") for license in NAMES]
-    return [*TEXTS, *notices, *identifiers]
+    return [*TEXTS, *long_texts(), *notices, *identifiers]

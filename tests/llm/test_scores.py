@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopstar.llm.language_mixture import document_languages
 from shopstar.llm.license_scan import scan_licenses
-from shopstar.llm.license_texts import TEXTS, known_texts
+from shopstar.llm.license_texts import TEXTS, known_texts, long_texts
 from shopstar.llm.quality_bands import text_quality
 from shopstar.llm.toxicity import toxicity_scores
 
@@ -116,6 +116,14 @@ def test_odd_end_of_a_text_counts(spark):
     assert found == {1: (3900 / 7996, False), 2: (0.0, True)}
 
 
+def test_whole_long_licences(spark):
+    texts = long_texts()
+    docs = spark.createDataFrame([(i, " ".join(text.split(" ")).upper()) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = scan_licenses(docs, spark.createDataFrame(known_texts(), "license string, text string"))
+    assert {row["doc_id"]: row["license"] for row in found.collect()} == {i: license for i, (license, _) in enumerate(texts)}
+    assert {license for license, _ in texts} >= {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0"}
+
+
 def test_licences(spark):
     known = spark.createDataFrame(known_texts(), "license string, text string")
     mit = dict(reversed(TEXTS))["MIT"]
