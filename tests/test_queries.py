@@ -120,6 +120,18 @@ def test_incremental_load_survives_a_stop_and_a_rerun(spark, small, scratch):
     assert _multiset(again, cols) == _multiset(clean_sales_rows(raw), cols)
 
 
+def test_incremental_load_takes_rows_that_reach_a_loaded_month(spark, small, scratch):
+    from shopstar.operators.cleaning import clean_sales_rows
+    raw = Warehouse(spark, small).raw["sales_fact"]
+    first = raw.agg(F.min("loaded_at")).first()[0]
+    raw = raw.filter(F.col("loaded_at") < F.lit(first) + F.expr("INTERVAL 70 DAYS"))
+    root = f"{scratch}/incremental_growth"
+    for days in (40, 70):  # the first call ends within a month
+        part = raw.filter(F.col("loaded_at") < F.lit(first) + F.expr(f"INTERVAL {days} DAYS"))
+        found = loads.incremental_load(spark, part, root)
+        assert _multiset(found, raw.columns) == _multiset(clean_sales_rows(part), raw.columns)
+
+
 def test_sales_stream_restarts_without_loss_or_doubles(spark, small, scratch):
     raw = spark.read.parquet(f"{small}/sales_fact.parquet")
     src = f"{scratch}/stream_src"
