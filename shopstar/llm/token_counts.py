@@ -4,8 +4,9 @@ A byte-level BPE vocabulary is compiled, transition by transition as texts need
 into a deterministic transducer over bytes whose transitions carry the change in the
 number of tokens. Texts are cut into chunks of equal length that advance in lockstep.
 What a chunk does is a map from the state before it to the state and count after it:
-from its first word start on, that map is constant. A scan over the chunks composes
-the maps, so even one endless word is counted exactly, without encoding any text.
+from its first word start on, that map is constant. What precedes it is walked from the
+state that the chunk before ends in, so the chunks of one endless word are walked in order,
+and it is counted exactly too, without encoding any text.
 """
 
 from __future__ import annotations
