@@ -125,23 +125,14 @@ def top_products(sales: DataFrame, products: DataFrame, n: int = 10) -> DataFram
     return named.select("rank", "product_id", "product_name", "revenue", "profit", "units")
 
 
-def top_n_per_group(df: DataFrame, groups: list[str], order: list, n: int, tiebreak: str,
-                    buckets: int = 256) -> DataFrame:
+def top_n_per_group(df: DataFrame, groups: list[str], order: list, n: int, tiebreak: str) -> DataFrame:
     """The first ``n`` rows of each group in ``order`` (then ``tiebreak``), with ``rank`` 1..n.
 
-    Two phases, so a group with many rows never sits in one task: rows are first
-    ranked within (group, hash bucket of ``tiebreak``) and only each bucket's first
-    ``n`` survive; the survivors (at most ``n * buckets`` per group) are ranked per
-    group.  The total order makes both phases agree.
+    Spark applies the limit within each partition before the shuffle, so a large group
+    sends at most ``n`` rows per task.
     """
-    ordering = [*order, F.col(tiebreak).asc()]
-    bucket = F.pmod(F.xxhash64(tiebreak), F.lit(buckets))
-    first = Window.partitionBy(*groups, "_bucket").orderBy(*ordering)
-    kept = (df.withColumn("_bucket", bucket)
-            .withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= n)
-            .drop("_bucket", "_r"))
-    final = Window.partitionBy(*groups).orderBy(*ordering)
-    return kept.withColumn("rank", F.row_number().over(final).cast("int")).filter(F.col("rank") <= n)
+    ranks = Window.partitionBy(*groups).orderBy(*order, F.col(tiebreak).asc())
+    return df.withColumn("rank", F.row_number().over(ranks)).filter(F.col("rank") <= n)
 
 
 def top_products_by_region(rows: DataFrame, n: int = 5) -> DataFrame:

@@ -108,6 +108,16 @@ def test_product_backtest_matches_brute_force(spark, small):
             assert r.mape is None and r.rating is None
 
 
+def test_top_n_per_group_ranks_once_after_an_early_cut(spark):
+    from shopstar.plans.dashboard import top_n_per_group
+    rows = spark.range(1000).select((F.col("id") % 3).alias("region"), "id", (F.col("id") % 50).alias("revenue"))
+    top = top_n_per_group(rows, ["region"], [F.col("revenue").desc()], 4, "id")
+    expected = {(g, i, k + 1) for g in range(3) for k, i in enumerate(sorted(range(g, 1000, 3), key=lambda i: (-(i % 50), i))[:4])}
+    assert {(r["region"], r["id"], r["rank"]) for r in top.collect()} == expected
+    plan = top._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Window [") == 1 and "WindowGroupLimit" in plan
+
+
 def test_incremental_load_survives_a_stop_and_a_rerun(spark, small, scratch):
     w = Warehouse(spark, small)
     raw = w.raw["sales_fact"].filter(F.col("loaded_at") < F.lit("2021-10-01"))
