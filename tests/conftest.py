@@ -8,9 +8,6 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ("sales_fact", "customer_dimension", "customer_changes", "product_dimension",
-              "geography_dimension", "time_dimension", "marketing_dimension")
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
