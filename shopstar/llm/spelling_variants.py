@@ -30,6 +30,8 @@ CAPITALS = bytes(range(0x41, 0x5B))
 LOWER = bytes.maketrans(CAPITALS, CAPITALS.lower())
 #: A bucket's index holds about so many words at most, and fewer if they are long.
 BLOCK_WORDS, BLOCK_LETTERS = 8192, 1 << 20
+#: A task hands on its counts when it holds so many different words.
+WORDS_HELD = 300_000
 #: Words that are looked up at once.
 TOGETHER = 64
 
@@ -37,13 +39,19 @@ TOGETHER = 64
 def word_counts(docs: DataFrame, min_length: int = 5, min_count: int = 3) -> DataFrame:
     """``(word, n)``: letter runs of all whole texts, A-Z in lower case, that are long and frequent enough."""
 
+    def rows(counts: Counter[str]) -> pa.RecordBatch:
+        found = [word for word in counts if len(word) >= min_length]
+        return pa.record_batch([pa.array(found, pa.string()), pa.array([counts[word] for word in found], pa.int64())], names=["word", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, limit=16_000_000):
-            counts: Counter[str] = Counter()
+        counts: Counter[str] = Counter()
+        for batch in bounded_batches(batches):
             for text in texts_of(batch):
                 counts.update(WORD.findall(text.encode().translate(LOWER).decode()))
-            found = [word for word in counts if len(word) >= min_length]
-            yield pa.record_batch([pa.array(found, pa.string()), pa.array([counts[word] for word in found], pa.int64())], names=["word", "n"])
+            if len(counts) > WORDS_HELD:
+                yield rows(counts)
+                counts.clear()
+        yield rows(counts)
 
     return docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
