@@ -72,30 +72,63 @@ def lod_exclude(rows: DataFrame, view_dims: list[str], drop_dims: list[str],
     return view_rows.withColumn("_all", F.lit(1)).join(F.broadcast(total), "_all").drop("_all")
 
 
-def view(rows: DataFrame, dims: list[str], measures: dict[str, Column], context_filter: Column | None = None,
-         fixed: dict[str, tuple[list[str], Column]] | None = None, dimension_filter: Column | None = None,
-         measure_filter: Column | None = None, table_calcs: dict[str, Column] | None = None) -> DataFrame:
+def view(rows: DataFrame, dims: list[str], measures: dict[str, Column], source_filter: Column | None = None,
+         context_filter: Column | None = None, fixed: dict[str, tuple[list[str], Column]] | None = None,
+         dimension_filter: Column | None = None, include: dict[str, tuple[list[str], Column, Column]] | None = None,
+         exclude: dict[str, tuple[list[str], Column]] | None = None, measure_filter: Column | None = None,
+         table_calcs: dict[str, Column] | None = None, reference_lines: dict[str, Column] | None = None) -> DataFrame:
     """One dashboard view in the order its filters and calculations apply.
 
-    1 the context filter, 2 FIXED values ``{name: (dims, aggregate)}`` (which see
-    only context-filtered rows), 3 the dimension filter (which cannot change the
-    FIXED values), 4 the grouped measures at ``dims``, 5 the measure filter, and
-    6 table calculations over the rows that are left (window expressions).
+    1 the source filter and the context filter, 2 FIXED values ``{name: (dims, aggregate)}``
+    (which see only rows that passed these), 3 the dimension filter (which cannot change the
+    FIXED values), 4 the grouped measures at ``dims``, beside them INCLUDE values
+    ``{name: (extra dims, inner aggregate, outer aggregate of column name)}`` and EXCLUDE
+    values ``{name: (dropped dims, aggregate)}``, 5 the measure filter, 6 table calculations
+    and 7 reference lines over the rows that are left (window expressions).
     """
-    if context_filter is not None:
-        rows = rows.filter(context_filter)
+    for condition in (source_filter, context_filter):
+        if condition is not None:
+            rows = rows.filter(condition)
     for name, (fdims, expr) in (fixed or {}).items():
         rows = lod_fixed(rows, fdims, {name: expr})
     if dimension_filter is not None:
         rows = rows.filter(dimension_filter)
     out = rows.groupBy(*dims).agg(*_named(measures))
+    for name, (extra, inner, outer) in (include or {}).items():
+        out = join_null_safe(out, lod_include(rows, dims, extra, {name: inner}, {name: outer}), dims, "left")
+    for name, (dropped, expr) in (exclude or {}).items():
+        out = join_null_safe(out, lod_exclude(rows, dims, dropped, {name: expr}), dims, "left")
     if measure_filter is not None:
         out = out.filter(measure_filter)
-    if table_calcs:
-        out = out.withColumns(table_calcs)
+    for calculations in (table_calcs, reference_lines):
+        if calculations:
+            out = out.withColumns(calculations)
     return out
 
 
+def region_category_view(rows: DataFrame, from_year: int = 2023, ship_mode: str = "Standard Class",
+                         min_margin: float = 0.10) -> DataFrame:
+    """Revenue per region and category beside values at the customer's, state's and region's own level.
+
+    ``rows`` carry ``category``, ``region`` and ``state``. The customers' value is the mean over
+    the distinct customers of a cell, so it is an INCLUDE of the customer over a FIXED value.
+    """
+    best_first = Window.partitionBy("region").orderBy(F.col("revenue").desc())
+    out = view(rows, ["region", "category"], {"revenue": F.sum("sales").cast("decimal(28,2)"), "profit": F.sum("profit")},
+               source_filter=F.col("customer_id").isNotNull(),
+               context_filter=F.col("order_date") >= F.lit(dt.date(from_year, 1, 1)),
+               fixed={"customer_total": (["customer_id"], F.sum("sales"))},
+               dimension_filter=F.col("ship_mode") == ship_mode,
+               include={"customer_value": (["customer_id"], F.first("customer_total"), F.avg(F.col("customer_value").cast("double"))),
+                        "state_average": (["state"], F.sum("sales"), F.avg(F.col("state_average").cast("double")))},
+               exclude={"region_line_average": (["category"], ratio(F.sum("sales"), F.count(F.lit(1))))},
+               measure_filter=ratio("profit", "revenue") > min_margin,
+               table_calcs={"region_rank": F.rank().over(best_first).cast("int")},
+               reference_lines={"reference_line": F.avg(F.col("revenue").cast("double")).over(Window.partitionBy())})
+    return out.drop("profit").select("region", "category", "revenue", "customer_value", "state_average",
+                                     "region_line_average", "region_rank", "reference_line")
+
+
 def customer_lifetime_value(sales: DataFrame) -> DataFrame:
     """FIXED customer-level value: revenue, orders, first and last order of every customer."""
     return (sales.filter(F.col("customer_id").isNotNull()).groupBy("customer_id")
@@ -250,3 +283,21 @@ view AS (SELECT category, cohort_year, SUM(sales) AS revenue, COUNT(DISTINCT cus
 SELECT category, cohort_year, revenue, customers,
        revenue::DOUBLE / SUM(revenue::DOUBLE) OVER (PARTITION BY cohort_year) AS cohort_share
 FROM view"""
+
+REGION_CATEGORY_VIEW_SQL = f"""WITH {CLEAN_SALES_CTE},
+ctx AS (SELECT c.*, p.category, g.region, g.state FROM clean c LEFT JOIN product_dimension p USING (product_id)
+        LEFT JOIN geography_dimension g USING (geography_id) WHERE customer_id IS NOT NULL AND YEAR(order_date) >= 2023),
+fixed AS (SELECT customer_id, SUM(sales) AS total FROM ctx GROUP BY 1),
+rows AS (SELECT * FROM ctx JOIN fixed USING (customer_id) WHERE ship_mode = 'Standard Class'),
+people AS (SELECT region, category, AVG(total::DOUBLE) AS customer_value
+           FROM (SELECT DISTINCT region, category, customer_id, total FROM rows) GROUP BY 1, 2),
+states AS (SELECT region, category, AVG(s::DOUBLE) AS state_average
+           FROM (SELECT region, category, state, SUM(sales) AS s FROM rows GROUP BY 1, 2, 3) GROUP BY 1, 2),
+regions AS (SELECT region, AVG(sales::DOUBLE) AS region_line_average FROM rows GROUP BY 1),
+view AS (SELECT region, category, SUM(sales) AS revenue FROM rows GROUP BY 1, 2
+         HAVING SUM(profit)::DOUBLE / NULLIF(SUM(sales)::DOUBLE, 0) > 0.10)
+SELECT v.region, v.category, revenue, customer_value, state_average, region_line_average,
+       RANK() OVER (PARTITION BY v.region ORDER BY revenue DESC)::INT AS region_rank, AVG(revenue::DOUBLE) OVER () AS reference_line
+FROM view v JOIN people p ON p.region IS NOT DISTINCT FROM v.region AND p.category IS NOT DISTINCT FROM v.category
+JOIN states s ON s.region IS NOT DISTINCT FROM v.region AND s.category IS NOT DISTINCT FROM v.category
+JOIN regions r ON r.region IS NOT DISTINCT FROM v.region"""

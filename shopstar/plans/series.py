@@ -72,6 +72,30 @@ def campaign_anomaly_overlap(sales: DataFrame) -> DataFrame:
                          ratio("campaign_revenue", "_rev").alias("campaign_share"), "z", "anomaly")
 
 
+def anomaly_campaign_match(rows: DataFrame, campaigns: DataFrame, flights: DataFrame) -> DataFrame:
+    """Campaigns that ran in each region's anomalous months, with their days and part of the revenue.
+
+    ``rows`` carry ``region``. Days of overlapping flights count once; a flight without an end
+    goes on. A month without any running campaign keeps one row with null campaign columns.
+    Sales are read once, per region, month and campaign; all else works on that small table.
+    """
+    cells = (rows.groupBy("region", month_start("order_date").alias("month"), "campaign_id")
+             .agg(F.sum("sales").alias("campaign_revenue")))
+    months = cells.groupBy("region", "month").agg(F.sum("campaign_revenue").alias("total"))
+    odd = z_scores(months.withColumn("revenue", F.col("total").cast("double")), ["region"]).filter("anomaly").select("region", "month", "z", "total")
+    begin, end = F.greatest("start_date", "month"), F.least("end_date", F.last_day("month"))  # least skips a null end
+    days = (flights.join(odd.select("month").distinct(), F.col("start_date") <= F.last_day("month"))
+            .filter(begin <= end).select("month", "campaign_id", F.explode(F.sequence(begin, end)).alias("day")))
+    running = days.groupBy("month", "campaign_id").agg(F.countDistinct("day").cast("int").alias("flight_days"))
+    names = campaigns.select("campaign_id", "campaign_name")
+    matched = odd.join(running.join(names, "campaign_id", "left"), "month", "left")
+    found = join_null_safe(matched, cells.filter(F.col("campaign_id").isNotNull()), ["region", "month", "campaign_id"], "left")
+    revenue = F.when(F.col("campaign_id").isNotNull(), F.coalesce("campaign_revenue", F.lit(0))).cast("decimal(28,2)")
+    return (found.withColumn("campaign_revenue", revenue)
+            .select("region", "month", "z", "campaign_id", "campaign_name", "flight_days", "campaign_revenue",
+                    ratio("campaign_revenue", "total").alias("revenue_share")))
+
+
 def monthly_confidence_interval(rows: DataFrame, key: str = "category", z: float = 1.96) -> DataFrame:
     """95% interval of the mean monthly revenue per series."""
     series = monthly_revenue(rows, [key])
@@ -185,3 +209,18 @@ CATEGORY_REFERENCE_LINES_SQL = f"""WITH {_CATEGORY_ROWS}
 SELECT category, month, revenue, AVG(revenue) OVER (PARTITION BY category) AS reference,
        revenue > AVG(revenue) OVER (PARTITION BY category) AS above_reference
 FROM series"""
+
+ANOMALY_CAMPAIGN_MATCH_SQL = f"""WITH {CLEAN_SALES_CTE},
+cells AS (SELECT region, DATE_TRUNC('month', order_date)::DATE AS month, campaign_id, SUM(sales) AS r
+          FROM clean LEFT JOIN geography_dimension USING (geography_id) GROUP BY 1, 2, 3),
+months AS (SELECT region, month, SUM(r) AS r FROM cells GROUP BY 1, 2),
+scored AS (SELECT *, (r::DOUBLE - AVG(r::DOUBLE) OVER w) / NULLIF(STDDEV_SAMP(r::DOUBLE) OVER w, 0) AS z FROM months WINDOW w AS (PARTITION BY region)),
+odd AS (SELECT * FROM scored WHERE ABS(z) > 2),
+days AS (SELECT DISTINCT f.campaign_id, t.calendar_date AS day FROM campaign_flight f
+         JOIN time_dimension t ON t.calendar_date BETWEEN f.start_date AND COALESCE(f.end_date, DATE '9999-12-31')),
+running AS (SELECT campaign_id, DATE_TRUNC('month', day)::DATE AS month, COUNT(*)::INT AS flight_days FROM days GROUP BY 1, 2)
+SELECT o.region, o.month, o.z, n.campaign_id, m.campaign_name, n.flight_days,
+       CASE WHEN n.campaign_id IS NOT NULL THEN COALESCE(c.r, 0) END AS campaign_revenue,
+       CASE WHEN n.campaign_id IS NOT NULL THEN COALESCE(c.r, 0) END::DOUBLE / NULLIF(o.r::DOUBLE, 0) AS revenue_share
+FROM odd o LEFT JOIN running n ON n.month = o.month LEFT JOIN marketing_dimension m ON m.campaign_id = n.campaign_id
+LEFT JOIN cells c ON c.region IS NOT DISTINCT FROM o.region AND c.month = o.month AND c.campaign_id = n.campaign_id"""

@@ -15,10 +15,28 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstar.operators.cleaning import clean_sales_rows
 from shopstar.operators.dimensions import build_customer_history
 from shopstar.operators.lookups import lookup
-from shopstar.plans import clustering, cohorts, dashboard, forecast, loads, lod, quality, rfm, risk, series, star
-from shopstar.sources.sinks import output_root, write_quality_report, write_table
+from shopstar.plans import (
+    clustering,
+    cohorts,
+    dashboard,
+    forecast,
+    growth,
+    loads,
+    lod,
+    orders,
+    quality,
+    refresh,
+    repurchase,
+    rfm,
+    risk,
+    series,
+    star,
+)
+from shopstar.sources.sinks import create_extract, output_root, write_quality_report, write_table
+from shopstar.sources.tables import FLIGHT_SCHEMA, read_table
 from shopstar.warehouse import Warehouse
 
 
@@ -110,6 +128,18 @@ def warehouse_build(spark, source_dir):
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
 
 
+REFRESH_FROM = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def warehouse_refresh(spark, source_dir):
+    """Build the warehouse as of the start of 2025, then bring in all that arrived since, and report the changes."""
+    w = _wh(spark, source_dir)
+    root = f"{output_root(spark, source_dir)}/refreshed"
+    refresh.start(w, root, REFRESH_FROM)
+    refresh.refresh(w, root)
+    return refresh.last_changes(spark, root)
+
+
 def data_quality_report(spark, source_dir):
     """Before/after quality metrics of the build, appended with a timestamp to the report table."""
     w = _wh(spark, source_dir)
@@ -280,6 +310,17 @@ def sales_incremental_load(spark, source_dir):
     return loads.incremental_load(spark, w.raw["sales_fact"], root)
 
 
+EXTRACT_TAKEN_AT = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+
+
+def live_extract_difference(spark, source_dir):
+    """Take an extract of what had arrived by July 2025, then compare its answers with the live source's."""
+    w = _wh(spark, source_dir)
+    path = f"{output_root(spark, source_dir)}/extracts/dashboard_sales"
+    create_extract(clean_sales_rows(w.raw["sales_fact"].filter(F.col("loaded_at") < F.lit(EXTRACT_TAKEN_AT))), path)
+    return loads.live_extract_difference(w.clean_rows, w.raw["geography_dimension"], path)
+
+
 SCD2_FIRST_LOAD_BEFORE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -375,6 +416,12 @@ def campaign_anomaly_overlap(spark, source_dir):
     return series.campaign_anomaly_overlap(_wh(spark, source_dir).clean_rows)
 
 
+def anomaly_campaign_match(spark, source_dir):
+    w = _wh(spark, source_dir)
+    flights = read_table(spark, source_dir, "campaign_flight", schema=FLIGHT_SCHEMA)
+    return series.anomaly_campaign_match(_with_region(w), w.raw["marketing_dimension"], flights)
+
+
 def monthly_confidence_interval(spark, source_dir):
     return series.monthly_confidence_interval(_with_category(_wh(spark, source_dir)))
 
@@ -457,6 +504,38 @@ def customer_profile(spark, source_dir):
                     "r_score", "f_score", "m_score", "rfm_segment"))
 
 
+def customer_account_merge(spark, source_dir):
+    w = _wh(spark, source_dir)
+    return orders.customer_account_merge(w.raw["customer_dimension"], w.clean_rows)
+
+
+def repurchase_prediction(spark, source_dir):
+    """Learn from the first half of 2025 who orders again, and score all customers for the second half."""
+    w = _wh(spark, source_dir)
+    path = f"{output_root(spark, source_dir)}/models/repurchase"
+    repurchase.fit(w.clean_rows, dt.date(2025, 1, 1)).write().overwrite().save(path)
+    return repurchase.predictions(w.clean_rows, dt.date(2025, 7, 1), path)
+
+
+def rfm_segment_transitions(spark, source_dir):
+    return growth.rfm_segment_transitions(_wh(spark, source_dir).clean_rows)
+
+
+def revenue_bridge(spark, source_dir):
+    return growth.revenue_bridge(_wh(spark, source_dir).clean_rows)
+
+
+# --- orders --------------------------------------------------------------------------------
+
+def order_summary(spark, source_dir):
+    """One row per order, written as a table that replaces earlier output."""
+    return _written(spark, source_dir, "order_summary", orders.order_summary(_wh(spark, source_dir).clean_rows))
+
+
+def product_affinity(spark, source_dir):
+    return orders.product_affinity(_wh(spark, source_dir).clean_rows)
+
+
 # --- level of detail --------------------------------------------------------------------
 
 def lod_fixed_filtered_view(spark, source_dir):
@@ -478,6 +557,12 @@ def category_year_view(spark, source_dir):
     return lod.category_year_view(_current_segment(w, _with_category(w)))
 
 
+def region_category_view(spark, source_dir):
+    w = _wh(spark, source_dir)
+    rows = lookup(_with_category(w), w.raw["geography_dimension"], "geography_id", ["region", "state"])
+    return lod.region_category_view(rows)
+
+
 # --- profit risk ---------------------------------------------------------------------------
 
 def discount_impact(spark, source_dir):

@@ -80,6 +80,14 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
+#: Periods in which campaigns ran; kept beside the warehouse's inputs, not loaded into it.
+FLIGHT_SCHEMA = _schema(
+    ("flight_id", T.LongType()),
+    ("campaign_id", T.StringType()),
+    ("start_date", T.DateType()),
+    ("end_date", T.DateType()),
+)
+
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     """Location of table ``name`` under ``root``: a ``<name>.<fmt>`` file or folder."""

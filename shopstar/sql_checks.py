@@ -9,9 +9,9 @@ tests can compare the two.
 from __future__ import annotations
 
 from shopstar import warehouse
-from shopstar.plans import cohorts, dashboard, lod, quality, rfm, risk, series, star
+from shopstar.plans import cohorts, dashboard, growth, loads, lod, orders, quality, rfm, risk, series, star
 
-_MODULES = (warehouse, dashboard, cohorts, series, lod, rfm, risk, quality, star)
+_MODULES = (warehouse, dashboard, cohorts, series, lod, rfm, risk, quality, star, orders, growth, loads)
 
 
 def reference_sql() -> dict[str, str]:
