@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from shopstar.sources.tables import read_table
 
 PASSAGE, ANCHOR = 50, 16
 #: Texts are walked in pieces of so many bytes.
-PIECE = 500_000
+PIECE = 120_000
 #: About so many bytes of text lie in a part of the corpus, in a bucket of hashes and in one of suffixes.
 PART_BYTES, HASH_BYTES, SUFFIX_BYTES = 4_000_000, 64_000_000, 4_000_000
 PERIOD, COVER = 7, (1, 2, 4)
@@ -117,24 +118,23 @@ def combined(high: np.ndarray, low: np.ndarray) -> np.ndarray:
     return np.unique(high.astype(np.uint64) << np.uint64(32) | low.astype(np.uint64), return_inverse=True)[1]
 
 
-def cover_ranks(words: np.ndarray) -> np.ndarray:
-    """Ranks of the 42 bytes that begin at each position of the cover, in order of position."""
-    places = np.arange(-(-len(words) // PERIOD))[:, None] * PERIOD + np.array(COVER)
-    short = np.append(words, np.zeros(PERIOD, np.uint64))[places.ravel()] & np.uint64((1 << 56) - 1)
-    seven = np.unique(short, return_inverse=True)[1]
-
-    def with_next(ranks: np.ndarray, periods: int) -> np.ndarray:
-        return combined(ranks, np.append(ranks[periods * len(COVER) :], np.zeros(min(periods * len(COVER), len(ranks)), int)))
-
-    fourteen = with_next(seven, 1)
-    twenty_eight = with_next(fourteen, 2)
-    return with_next(twenty_eight, 2)
+def cover_ranks(words: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """Ranks of the 42 bytes that begin at each position of the cover within the passages, in order of position."""
+    places = (np.arange(-(-len(words) // PERIOD))[:, None] * PERIOD + np.array(COVER)).ravel()
+    depth = np.zeros(len(words) + PERIOD + 1, np.int32)
+    np.add.at(depth, passages, 1)
+    np.add.at(depth, passages + PASSAGE - 1, -1)
+    used = np.flatnonzero(np.cumsum(depth)[places] > 0)
+    ranks = np.zeros(len(places) + 2 * len(COVER), np.int64)
+    ranks[used] = np.unique(words[np.minimum(places[used], len(words) - 1)] & np.uint64((1 << 56) - 1), return_inverse=True)[1]
+    for periods in (1, 2, 2):  # 7 bytes become 14, 28 and 42
+        ranks[used] = combined(ranks[used], ranks[used + periods * len(COVER)])
+    return ranks
 
 
 def least_holder(words: np.ndarray, passages: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """For each passage start the smallest ``doc`` among equal passages."""
-    ends = np.unique(words[passages + PASSAGE - 8], return_inverse=True)[1]
-    tie = combined(np.unique(words[passages], return_inverse=True)[1], ends)
+    tie = np.unique(mixed(words[passages]) * FACTOR + words[passages + PASSAGE - 8], return_inverse=True)[1]
     low, high = np.full(len(tie), LAST_ID), np.full(len(tie), -LAST_ID)
     np.minimum.at(low, tie, doc)
     np.maximum.at(high, tie, doc)
@@ -142,14 +142,13 @@ def least_holder(words: np.ndarray, passages: np.ndarray, doc: np.ndarray) -> np
     tied = np.flatnonzero(low[tie] < high[tie])
     if not len(tied):
         return least
-    ranks = cover_ranks(words)
+    ranks = cover_ranks(words, passages[tied])
+    column = np.full(PERIOD, -1)
+    column[list(COVER)] = range(len(COVER))
     for step in range(PERIOD):
         place = passages[tied] + step
-        column = np.full(PERIOD, -1)
-        column[list(COVER)] = range(len(COVER))
         inside = column[place % PERIOD] >= 0
-        ours = tied[inside]
-        place = place[inside]
+        ours, place = tied[inside], place[inside]
         group = combined(tie[ours], ranks[place // PERIOD * len(COVER) + column[place % PERIOD]])
         held = np.full(len(group), LAST_ID)
         np.minimum.at(held, group, doc[ours])
@@ -163,6 +162,11 @@ def texts_of_part(table: pa.Table) -> tuple[pa.Array, list[bytes], np.ndarray]:
     return table["id"], [(text or "").encode() for text in table["text"].to_pylist()], table["id"].fill_null(LAST_ID).to_numpy()
 
 
+def short_hashes(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket number above 32 bits of each hash: enough to tell the hashes of a bucket apart, but for one in a thousand."""
+    return hashes % np.uint64(buckets) << np.uint64(32) | hashes >> np.uint64(32)
+
+
 def blobs(table: dict[str, np.ndarray], rows: np.ndarray, group: np.ndarray) -> Iterator[tuple[int, dict[str, bytes]]]:
     """The given rows of several columns as one binary value per column for each group."""
     by = rows[np.argsort(group[rows], kind="stable")]
@@ -174,8 +178,8 @@ def run_hashes(buckets: int):
     """Per part and bucket, the different hashes of the part's runs."""
 
     def run(table: pa.Table) -> pa.Table:
-        hashes = np.unique(Runs(texts_of_part(table)[1]).hash)
-        rows = [(bucket, blob["hash"]) for bucket, blob in blobs({"hash": hashes}, np.arange(len(hashes)), (hashes % np.uint64(buckets)).astype(int))]
+        hashes = np.unique(short_hashes(Runs(texts_of_part(table)[1]).hash, buckets))
+        rows = [(bucket, blob["hash"]) for bucket, blob in blobs({"hash": hashes.astype(np.uint32)}, np.arange(len(hashes)), (hashes >> np.uint64(32)).astype(int))]
         part = table["part"][0].as_py()
         return pa.table({"bucket": pa.array([bucket for bucket, _ in rows], pa.int64()), "part": pa.array([part] * len(rows), pa.int64()), "hashes": pa.array([blob for _, blob in rows], pa.binary())})
 
@@ -184,13 +188,14 @@ def run_hashes(buckets: int):
 
 def shared_hashes(table: pa.Table) -> pa.Table:
     """The hashes of a bucket that several parts hold, for each of these parts."""
-    lists = [np.frombuffer(blob, np.uint64) for blob in table["hashes"].to_pylist()]
+    lists = [np.frombuffer(blob, np.uint32) for blob in table["hashes"].to_pylist()]
     found, counts = np.unique(np.concatenate(lists), return_counts=True)
-    found = found[counts > 1]
-    return pa.table({"part": table["part"], "hashes": pa.array([part[np.isin(part, found)].tobytes() for part in lists], pa.binary())})
+    several = counts > 1
+    shared = [part[several[np.searchsorted(found, part)]].tobytes() for part in lists]
+    return pa.table({"part": table["part"], "slot": table["bucket"], "hashes": pa.array(shared, pa.binary())})
 
 
-def suffix_rows(buckets: int):
+def suffix_rows(buckets: int, hash_buckets: int):
     """Per part and bucket, the text of the runs that other documents may hold, with the place of each."""
 
     def run(table: pa.Table, shared: pa.Table) -> pa.Table:
@@ -199,14 +204,16 @@ def suffix_rows(buckets: int):
         names = ("text", "start", "count", "doc")
         rows = []
         if len(found.text):
-            outside = np.concatenate([np.frombuffer(blob, np.uint64) for blob in shared["hashes"].to_pylist()] or [np.zeros(0, np.uint64)])
-            hashes, times = np.unique(found.hash, return_counts=True)
-            wanted = np.isin(found.hash, np.append(outside, hashes[times > 1])) & ~found.repeated(order)
+            slots, lists = shared["slot"].to_pylist(), shared["hashes"].to_pylist()
+            outside = [np.frombuffer(blob, np.uint32).astype(np.uint64) | np.uint64(slot << 32) for slot, blob in zip(slots, lists, strict=True)]
+            own = short_hashes(found.hash, hash_buckets)
+            hashes, times = np.unique(own, return_counts=True)
+            wanted = np.isin(own, np.concatenate([*outside, hashes[times > 1]])) & ~found.repeated(order)
             columns = {"text": found.text, "start": found.start, "count": found.count, "doc": order[found.text]}
             for bucket, blob in blobs(columns, np.flatnonzero(wanted), (mixed(found.hash) % np.uint64(buckets)).astype(int)):
                 places = (np.frombuffer(blob[name], np.int64).tolist() for name in names[:3])
                 data = b"".join(texts[text][start : start + count + PASSAGE - 1] for text, start, count in zip(*places, strict=True))
-                rows.append((bucket, data, *(blob[name] for name in names)))
+                rows.append((bucket, *(zstandard.compress(value, 1) for value in (data, *(blob[name] for name in names)))))
         part = table["part"][0].as_py() if rows else None
         columns = list(zip(*rows, strict=True)) or [()] * 6
         return pa.table([pa.array(columns[0], pa.int64()), pa.array([part] * len(rows), pa.int64()), *(pa.array(column, pa.binary()) for column in columns[1:])], names=["bucket", "part", "data", *names])
@@ -216,9 +223,10 @@ def suffix_rows(buckets: int):
 
 def later_passages(table: pa.Table) -> pa.Table:
     """Sort the suffixes of a bucket: per part, the passages that a document with a smaller id holds, as spans of text."""
-    parts = np.repeat(table["part"].to_numpy(), [len(blob) // 8 for blob in table["count"].to_pylist()])
-    text, start, count, doc = (np.frombuffer(b"".join(table[name].to_pylist()), np.int64) for name in ("text", "start", "count", "doc"))
-    data = np.frombuffer(b"".join(table["data"].to_pylist()), np.uint8)
+    plain = {name: [zstandard.decompress(blob) for blob in table[name].to_pylist()] for name in ("data", "text", "start", "count", "doc")}
+    parts = np.repeat(table["part"].to_numpy(), [len(blob) // 8 for blob in plain["count"]])
+    text, start, count, doc = (np.frombuffer(b"".join(plain[name]), np.int64) for name in ("text", "start", "count", "doc"))
+    data = np.frombuffer(b"".join(plain["data"]), np.uint8)
     begins = np.cumsum(count + PASSAGE - 1) - (count + PASSAGE - 1)
     owner = np.repeat(np.arange(len(count)), count)
     step = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
@@ -269,8 +277,8 @@ def without_repeated_passages(docs: DataFrame, id_column: str = "doc_id") -> Dat
     rows = rows.withColumn("part", F.pmod(F.xxhash64("id", "sign"), F.lit(parts)))
     by_part = rows.groupBy("part")
     hashes = by_part.applyInArrow(run_hashes(hash_buckets), "bucket long, part long, hashes binary")
-    shared = hashes.groupBy("bucket").applyInArrow(shared_hashes, "part long, hashes binary")
-    suffixes = by_part.cogroup(shared.groupBy("part")).applyInArrow(suffix_rows(buckets), "bucket long, part long, data binary, text binary, start binary, count binary, doc binary")
+    shared = hashes.groupBy("bucket").applyInArrow(shared_hashes, "part long, slot long, hashes binary")
+    suffixes = by_part.cogroup(shared.groupBy("part")).applyInArrow(suffix_rows(buckets, hash_buckets), "bucket long, part long, data binary, text binary, start binary, count binary, doc binary")
     spans = suffixes.groupBy("bucket").applyInArrow(later_passages, "part long, text binary, start binary, end binary")
     result = by_part.cogroup(spans.groupBy("part")).applyInArrow(without_spans, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return result.withColumnRenamed("id", id_column)
