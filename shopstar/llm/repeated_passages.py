@@ -27,7 +27,7 @@ PASSAGE, ANCHOR = 50, 16
 #: Texts are walked in pieces of so many bytes.
 PIECE = 120_000
 #: About so many bytes of text lie in a part of the corpus, in a bucket of hashes and in one of suffixes.
-PART_BYTES, HASH_BYTES, SUFFIX_BYTES = 4_000_000, 64_000_000, 4_000_000
+PART_BYTES, HASH_BYTES, SUFFIX_BYTES = 4_000_000, 64_000_000, 2_000_000
 PERIOD, COVER = 7, (1, 2, 4)
 LAST_ID = np.iinfo(np.int64).max
 
@@ -226,11 +226,24 @@ def later_passages(table: pa.Table) -> pa.Table:
     plain = {name: [zstandard.decompress(blob) for blob in table[name].to_pylist()] for name in ("data", "text", "start", "count", "doc")}
     parts = np.repeat(table["part"].to_numpy(), [len(blob) // 8 for blob in plain["count"]])
     text, start, count, doc = (np.frombuffer(b"".join(plain[name]), np.int64) for name in ("text", "start", "count", "doc"))
-    data = np.frombuffer(b"".join(plain["data"]), np.uint8)
-    begins = np.cumsum(count + PASSAGE - 1) - (count + PASSAGE - 1)
+    ends = np.cumsum(count + PASSAGE - 1).tolist()
+    data = b"".join(plain["data"])
+    pieces = [data[begin:end] for begin, end in zip([0, *ends], ends, strict=False)]
+    holder: dict[bytes, int] = {}
+    again = np.zeros(len(count), bool)  # an earlier document holds the whole run: nothing to sort
+    for run in np.argsort(doc, kind="stable").tolist():
+        again[run] = doc[holder.setdefault(pieces[run], run)] < doc[run]
+    rest = np.flatnonzero(~again)
+    begins = np.zeros(len(count), np.int64)
+    begins[rest] = np.cumsum(count[rest] + PASSAGE - 1) - (count[rest] + PASSAGE - 1)
     owner = np.repeat(np.arange(len(count)), count)
     step = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-    later = least_holder(byte_words(data), begins[owner] + step, doc[owner]) < doc[owner]
+    later = again[owner]
+    sorted_ones = np.flatnonzero(~later)
+    if len(sorted_ones):
+        ours = owner[sorted_ones]
+        words = byte_words(np.frombuffer(b"".join(pieces[run] for run in rest.tolist()), np.uint8))
+        later[sorted_ones] = least_holder(words, begins[ours] + step[sorted_ones], doc[ours]) < doc[ours]
     edge = np.diff(np.concatenate([[False], later, [False]]).astype(np.int8))
     split = np.append(False, owner[1:] != owner[:-1])  # a span lies within one run
     first = np.flatnonzero((edge[:-1] == 1) | (split & later))
