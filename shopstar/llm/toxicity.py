@@ -40,7 +40,7 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
     """Toxic and ordinary texts that hold each n-gram, over all ``(text, toxic)`` rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, limit=8_000_000):
+        for batch in bounded_batches(batches, limit=3_000_000):
             texts = [text.lower() for text in texts_of(batch)]
             points, first = text_points(texts, ORDER)
             grams = gram_hashes(points, ORDER)
@@ -135,7 +135,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     spark = docs.sparkSession
     part = fold(id_column, 5)
     texts = docs.select(id_column, "text")
-    known = labels.where(F.col("toxic").isin(0, 1)).groupBy(id_column).agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    # Written, the labels have a known size: while they are few, Spark need not move the texts to them.
+    known = staged(labels.where(F.col("toxic").isin(0, 1)).groupBy(id_column).agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
     learned = texts.where(part.between(1, 3)).join(known.where(part.between(1, 3)), id_column)
     table = np.zeros(SLOTS, np.float32)
     toxic_part = known.where(part.between(1, 3)).agg(F.avg("toxic")).first()[0] or 0.0
