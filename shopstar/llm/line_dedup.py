@@ -22,6 +22,8 @@ PERCENT = 80
 SHINGLES = r"(?s)(?=(.{9}))."
 BANDS, ROWS = 8, 3
 WORDS = 1 << 17
+#: White space around lines, which also ends lines of Windows texts.
+WHITE = " \t\r\x0b\x0c"
 
 
 def shingles(line: Column) -> Column:
@@ -33,7 +35,7 @@ def shingles(line: Column) -> Column:
 def lines_of(docs: DataFrame) -> DataFrame:
     """``(id, place, line, code)`` of every line with more than white space in it."""
     rows = docs.where("id IS NOT NULL").select("id", F.posexplode(F.split("text", "\n", -1)).alias("place", "line"))
-    return rows.withColumn("line", F.trim("line")).where("line <> ''").withColumn("code", F.xxhash64("line"))
+    return rows.withColumn("line", F.trim(F.col("line"), F.lit(WHITE))).where("line <> ''").withColumn("code", F.xxhash64("line"))
 
 
 def line_bands(lines: DataFrame) -> DataFrame:

@@ -101,6 +101,12 @@ def test_repeated_lines_stay_once(spark):
     assert without_repeated_lines(table.where("false")).count() == 0
 
 
+def test_windows_line_ends_are_white_space(spark):
+    docs = [(1, "Yes\r\n\r\nA first paragraph of its own\r\n\r\nEnd"), (2, "Yes\n\t\nSomething quite different again")]
+    found = without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [row["text"] for row in found] == [docs[0][1], "\t\nSomething quite different again"]
+
+
 def test_lines_that_differ_at_word_ends_stay(spark):
     lines = ["Chapter 12", "Chapter 13", "Total revenue: 1234567", "Total revenue: 7654321", "Introduction", "Introductory"]
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
