@@ -68,15 +68,12 @@ def add_dense_key(df: DataFrame, name: str, order_by: list[str], start: int = 1,
     return numbered.select(*df.columns, name)
 
 
-def count_strictly_before(df: DataFrame, value: str, name: str, descending: bool = False,
-                          **kwargs) -> DataFrame:
-    """Add ``name``: how many rows have a strictly smaller ``value`` (larger if descending).
+def strictly_before(df: DataFrame, value: str, name: str, descending: bool = False, **kwargs) -> DataFrame:
+    """Each distinct ``value`` with ``name``: how many rows have a strictly smaller one (larger if descending).
 
     Rows are first reduced to one row per distinct value with its count, so the
-    ordering work is over distinct values only; the result joins back on the value.
-    Null values get a null count.
+    ordering work is over distinct values only.  Null values are left out.
     """
     per_value = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     order = F.col(value).desc() if descending else F.col(value).asc()
-    counted = running_total(per_value, [order], "_n", name, inclusive=False, **kwargs)
-    return df.join(counted.select(value, name), value, "left")
+    return running_total(per_value, [order], "_n", name, inclusive=False, **kwargs).select(value, name)

@@ -1,9 +1,8 @@
 """Acquisition cohorts, retention, survival and their averages.
 
-Work is reduced early: sales become one row per (customer, order month) before they
-meet the cohort assignment, so the join and the counts run on at most one row per
-customer per month.  Cohort-by-age grids come from ``sequence`` per cohort and are
-bounded by the calendar span, not by the data.
+All of them come from :func:`cohort_ages`, which reads the sales once: they become one
+row per (customer, order month), then one per (cohort, order month).  From there on the
+tables are bounded by the calendar span, not by the data.
 """
 
 from __future__ import annotations
@@ -33,68 +32,48 @@ def cohort_sizes(acquired: DataFrame) -> DataFrame:
     return acquired.groupBy("acquisition_month").agg(F.count(F.lit(1)).alias("customers"))
 
 
-def _customer_months(sales: DataFrame) -> DataFrame:
-    """One row per (customer, order month) with sales, plus the customer's acquisition month."""
-    months = (sales.filter(F.col("customer_id").isNotNull())
-              .select("customer_id", month_start("order_date").alias("month")).distinct())
-    first = months.groupBy("customer_id").agg(F.min("month").alias("acquisition_month"))
-    return months.join(first, "customer_id").withColumn(
-        "age", months_between_months("month", "acquisition_month"))
+def cohort_ages(sales: DataFrame) -> DataFrame:
+    """Every cohort at every age up to the last order month of all sales, idle ages included.
 
-
-def _age_grid(cohorts: DataFrame, last_month) -> DataFrame:
-    """Every (cohort, age) from 0 to the months between the cohort and ``last_month``."""
-    return cohorts.select("*", F.explode(F.sequence(
-        F.lit(0), months_between_months(last_month, "acquisition_month"))).alias("age"))
-
-
-def _last_order_month(sales: DataFrame):
-    return sales.agg(F.max("order_date")).first()[0]
-
-
-def cohort_retention(sales: DataFrame, last_date=None) -> DataFrame:
-    """Active customers and retention of every cohort at every age, idle ages at zero.
-
-    ``last_date`` is the last order date of all sales when already known.
+    Columns: ``active`` customers, ``leaving`` ones (no purchase at a later age) and
+    ``revenue`` of the age, beside the cohort's ``cohort_size`` and ``first_month_revenue``.
+    Guest sales belong to no cohort but count for the last order month.
     """
-    cm = _customer_months(sales)
-    active = cm.groupBy("acquisition_month", "age").agg(F.count(F.lit(1)).alias("active"))
-    sizes = (cm.filter(F.col("age") == 0).groupBy("acquisition_month")
-             .agg(F.count(F.lit(1)).alias("cohort_size")))
-    last = F.lit(last_date if last_date is not None else _last_order_month(sales))
-    grid = _age_grid(sizes, last)
-    return (grid.join(active, ["acquisition_month", "age"], "left")
-            .select("acquisition_month", F.col("age").cast("int").alias("age"),
-                    F.coalesce("active", F.lit(0)).cast("long").alias("active"), "cohort_size",
-                    ratio(F.coalesce("active", F.lit(0)), "cohort_size").alias("retention")))
-
-
-def cohort_revenue_retention(sales: DataFrame, last_date=None) -> DataFrame:
+    customer = Window.partitionBy("customer_id")
+    months = (sales.groupBy("customer_id", month_start("order_date").alias("month"))
+              .agg(F.sum("sales").alias("revenue"))
+              .withColumn("acquisition_month", F.when(F.col("customer_id").isNotNull(), F.min("month").over(customer)))
+              .withColumn("leaving", (F.col("month") == F.max("month").over(customer)).cast("long")))
+    by_month = (months.filter(F.col("month").isNotNull()).groupBy("acquisition_month", "month")
+                .agg(F.count(F.lit(1)).alias("active"), F.sum("leaving").alias("leaving"), F.sum("revenue").alias("revenue"))
+                .withColumn("_last", F.max("month").over(Window.partitionBy())))
+    figures = ["active", "leaving", "revenue"]
+    age = months_between_months("month", "acquisition_month")
+    per_cohort = (by_month.filter(F.col("acquisition_month").isNotNull()).groupBy("acquisition_month")
+                  .agg(F.max("_last").alias("_last"),
+                       F.map_from_entries(F.collect_list(F.struct(age, F.struct(*figures)))).alias("_ages")))
+    first = F.col("_ages")[F.lit(0)]
+    dense = per_cohort.select(
+        "acquisition_month", "_ages", first["active"].alias("cohort_size"), first["revenue"].alias("first_month_revenue"),
+        F.explode(F.sequence(F.lit(0), months_between_months("_last", "acquisition_month"))).alias("age"))
+    found = F.try_element_at("_ages", F.col("age"))
+    return dense.select("acquisition_month", "age", "cohort_size", "first_month_revenue",
+                        *[F.coalesce(found[c], F.lit(0).cast(by_month.schema[c].dataType)).alias(c) for c in figures])
+
+
+def cohort_retention(ages: DataFrame) -> DataFrame:
+    """Active customers and retention of every cohort at every age, idle ages at zero."""
+    return ages.select("acquisition_month", "age", "active", "cohort_size", ratio("active", "cohort_size").alias("retention"))
+
+
+def cohort_revenue_retention(ages: DataFrame) -> DataFrame:
     """Revenue of every cohort at every age, as a share of its first-month revenue.
 
-    Customer counts say who came back; revenue says how much of the cohort's value came
-    back.  Sales are summed per (customer, month) before the cohort join, so the join
-    holds at most one row per customer per month.  Idle ages show zero revenue.
+    Customer counts say who came back; revenue says how much of the cohort's value came back.
     """
-    cm = (sales.filter(F.col("customer_id").isNotNull())
-          .groupBy("customer_id", month_start("order_date").alias("month"))
-          .agg(F.sum("sales").alias("revenue")))
-    first = cm.groupBy("customer_id").agg(F.min("month").alias("acquisition_month"))
-    aged = cm.join(first, "customer_id").withColumn(
-        "age", months_between_months("month", "acquisition_month"))
-    by_age = aged.groupBy("acquisition_month", "age").agg(
-        F.count(F.lit(1)).alias("active"), F.sum("revenue").alias("revenue"))
-    base = (by_age.filter(F.col("age") == 0)
-            .select("acquisition_month", F.col("active").alias("cohort_size"),
-                    F.col("revenue").alias("first_month_revenue")))
-    last = F.lit(last_date if last_date is not None else _last_order_month(sales))
-    revenue = F.coalesce("revenue", F.lit(0).cast(by_age.schema["revenue"].dataType))
-    return (_age_grid(base, last).join(by_age, ["acquisition_month", "age"], "left")
-            .select("acquisition_month", F.col("age").cast("int").alias("age"), "cohort_size",
-                    F.coalesce("active", F.lit(0)).cast("long").alias("active"),
-                    revenue.alias("revenue"), "first_month_revenue",
-                    ratio(revenue, "first_month_revenue").alias("revenue_retention"),
-                    ratio(revenue, "cohort_size").alias("revenue_per_customer")))
+    return ages.select("acquisition_month", "age", "cohort_size", "active", "revenue", "first_month_revenue",
+                       ratio("revenue", "first_month_revenue").alias("revenue_retention"),
+                       ratio("revenue", "cohort_size").alias("revenue_per_customer"))
 
 
 def retention_matrix(retention: DataFrame, ages: int = MATRIX_AGES) -> DataFrame:
@@ -106,19 +85,12 @@ def retention_matrix(retention: DataFrame, ages: int = MATRIX_AGES) -> DataFrame
                        *[F.col(str(a)).alias(f"age_{a}") for a in range(ages)])
 
 
-def survival_curve(sales: DataFrame, last_date=None) -> DataFrame:
+def survival_curve(ages: DataFrame) -> DataFrame:
     """Share of each cohort whose last purchase came at each age or later."""
-    cm = _customer_months(sales)
-    last_age = cm.groupBy("customer_id", "acquisition_month").agg(F.max("age").alias("last_age"))
-    ending = last_age.groupBy("acquisition_month", "last_age").agg(F.count(F.lit(1)).alias("n"))
-    sizes = last_age.groupBy("acquisition_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    grid = _age_grid(sizes, F.lit(last_date if last_date is not None else _last_order_month(sales)))
     later = Window.partitionBy("acquisition_month").orderBy(F.col("age").desc()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return (grid.join(ending.withColumnRenamed("last_age", "age"), ["acquisition_month", "age"], "left")
-            .withColumn("surviving", F.sum(F.coalesce("n", F.lit(0))).over(later).cast("long"))
-            .select("acquisition_month", F.col("age").cast("int").alias("age"), "surviving",
-                    "cohort_size", ratio("surviving", "cohort_size").alias("survival")))
+    return (ages.withColumn("surviving", F.sum("leaving").over(later))
+            .select("acquisition_month", "age", "surviving", "cohort_size", ratio("surviving", "cohort_size").alias("survival")))
 
 
 def average_retention(retention: DataFrame) -> DataFrame:

@@ -43,11 +43,21 @@ def kpi_cards_approx(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
                     ratio("profit", "revenue").alias("profit_margin")))
 
 
-def month_span(sales: DataFrame) -> DataFrame:
-    """Every month from the first to the last order month, one row each (``month``)."""
-    bounds = sales.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))
-    return bounds.select(F.explode(F.sequence(month_start("lo"), month_start("hi"),
-                                              F.expr("interval 1 month"))).alias("month"))
+def every_month(per_month: DataFrame, keys: list[str], zeros: dict[str, Column]) -> DataFrame:
+    """``per_month`` with a row for every ``keys`` and month from its first month to its last.
+
+    ``zeros`` names the value columns and what they hold in added months.  ``per_month`` has one
+    row per ``keys`` and month, so the calendar bounds its rows and each key's map of months.
+    """
+    whole = Window.partitionBy()
+    spanned = per_month.filter(F.col("month").isNotNull()).select(
+        *keys, F.struct("month", F.struct(*zeros)).alias("_entry"),
+        F.min("month").over(whole).alias("_from"), F.max("month").over(whole).alias("_to"))
+    dense = (spanned.groupBy(*keys).agg(F.map_from_entries(F.collect_list("_entry")).alias("_known"),
+                                        F.min("_from").alias("_from"), F.max("_to").alias("_to"))
+             .select(*keys, "_known", F.explode(F.sequence("_from", "_to", F.expr("interval 1 month"))).alias("month")))
+    found = F.try_element_at("_known", F.col("month"))
+    return dense.select(*keys, "month", *[F.coalesce(found[c], zero).alias(c) for c, zero in zeros.items()])
 
 
 def monthly_sales(sales: DataFrame) -> DataFrame:
@@ -55,12 +65,8 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
     per_month = (sales.groupBy(month_start("order_date").alias("month"))
                  .agg(F.sum("sales").alias("revenue"), F.sum("profit").alias("profit"),
                       F.countDistinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines")))
-    zero = F.lit(0).cast("decimal(28,2)")
-    return (month_span(sales).join(per_month, "month", "left")
-            .select("month", F.coalesce("revenue", zero).alias("revenue"),
-                    F.coalesce("profit", zero).alias("profit"),
-                    F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
-                    F.coalesce("lines", F.lit(0)).cast("long").alias("lines")))
+    money, none = F.lit(0).cast("decimal(28,2)"), F.lit(0).cast("long")
+    return every_month(per_month, [], {"revenue": money, "profit": money, "orders": none, "lines": none})
 
 
 def drill_down(rows: DataFrame, hierarchy: list[str], extra: dict | None = None) -> DataFrame:
@@ -212,9 +218,9 @@ def revenue_growth(sales: DataFrame) -> DataFrame:
     """Quarterly revenue with same-quarter-last-year growth and share of its year."""
     q = (sales.groupBy(F.year("order_date").alias("year"), F.quarter("order_date").alias("quarter"))
          .agg(F.sum("sales").alias("revenue")))
-    prior = q.select((F.col("year") + 1).alias("year"), "quarter", F.col("revenue").alias("prior_revenue"))
     yearly = Window.partitionBy("year")
-    return (q.join(prior, ["year", "quarter"], "left")
+    year_before = Window.partitionBy("quarter").orderBy("year").rangeBetween(-1, -1)
+    return (q.withColumn("prior_revenue", F.max("revenue").over(year_before))
             .select("year", "quarter", "revenue", "prior_revenue",
                     (ratio("revenue", "prior_revenue") - 1).alias("yoy_growth"),
                     ratio("revenue", F.sum("revenue").over(yearly)).alias("year_share")))

@@ -146,10 +146,11 @@ def lod_fixed_filtered_view(rows: DataFrame, from_year: int = 2023,
     """
     context = rows.filter((F.col("order_date") >= F.lit(dt.date(from_year, 1, 1)))
                           & F.col("customer_id").isNotNull())
-    fixed = context.groupBy("customer_id").agg(F.sum("sales").alias("fixed_customer_revenue"))
-    view = (context.filter(F.col("category") == F.lit(category))
-            .groupBy("customer_id").agg(F.sum("sales").alias("technology_revenue")))
-    return (view.join(fixed, "customer_id")
+    shown = F.col("category") == F.lit(category)
+    return (context.groupBy("customer_id")
+            .agg(F.sum("sales").alias("fixed_customer_revenue"),
+                 F.sum(F.when(shown, F.col("sales"))).alias("technology_revenue"), F.count_if(shown).alias("_lines"))
+            .filter("_lines > 0")
             .select("customer_id", "technology_revenue", "fixed_customer_revenue",
                     ratio("technology_revenue", "fixed_customer_revenue").alias("technology_share")))
 
@@ -192,16 +193,13 @@ def category_year_view(rows: DataFrame, from_year: int = 2022, segment: str = "C
 
 def region_customer_value(rows: DataFrame) -> DataFrame:
     """Mean lifetime value of each region's customers, each customer counted once per region."""
-    ltv = customer_lifetime_value(rows).select("customer_id", "lifetime_value")
-    members = (rows.filter(F.col("customer_id").isNotNull()).select("region", "customer_id").distinct()
-               .join(ltv, "customer_id")
-               .groupBy("region")
-               .agg(F.count(F.lit(1)).alias("customers"),
-                    F.avg(F.col("lifetime_value").cast("double")).alias("avg_customer_value")))
-    revenue = rows.groupBy("region").agg(F.sum("sales").alias("region_revenue"))
-    return (join_null_safe(revenue, members, ["region"], "left")
-            .select("region", F.coalesce("customers", F.lit(0)).cast("long").alias("customers"),
-                    "avg_customer_value", "region_revenue"))
+    member = F.col("customer_id").isNotNull()
+    spent = rows.groupBy("region", "customer_id").agg(F.sum("sales").alias("revenue"))
+    value = F.sum("revenue").over(Window.partitionBy("customer_id"))  # over one row per region
+    return (spent.withColumn("_value", F.when(member, value.cast("double")))
+            .groupBy("region")
+            .agg(F.count("customer_id").alias("customers"), F.avg("_value").alias("avg_customer_value"),
+                 F.sum("revenue").cast("decimal(28,2)").alias("region_revenue")))
 
 
 def clv_histogram(ltv: DataFrame, width: int = 1000) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar.functions.columns import month_start, ratio
-from shopstar.plans.dashboard import month_span
+from shopstar.plans.dashboard import every_month
 from shopstar.plans.lod import join_null_safe
 from shopstar.warehouse import CLEAN_SALES_CTE
 
@@ -24,14 +24,9 @@ def monthly_revenue(rows: DataFrame, keys: list[str]) -> DataFrame:
             .agg(F.sum("sales").cast("double").alias("revenue")))
 
 
-def filled_monthly_revenue(rows: DataFrame, keys: list[str], span_from: DataFrame | None = None) -> DataFrame:
-    """Revenue per key for every month of the span of ``span_from`` (default ``rows``), 0 where none."""
-    months = month_span(span_from if span_from is not None else rows)
-    series_keys = rows.select(*keys).distinct()
-    grid = series_keys.join(F.broadcast(months), how="inner") if keys else months
-    per = monthly_revenue(rows, keys)
-    return (join_null_safe(grid, per, [*keys, "month"], "left")
-            .withColumn("revenue", F.coalesce("revenue", F.lit(0.0))))
+def filled_monthly_revenue(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Revenue per key for every month of the span of all ``rows``, 0 where none."""
+    return every_month(monthly_revenue(rows, keys), keys, {"revenue": F.lit(0.0)})
 
 
 def z_scores(series: DataFrame, keys: list[str]) -> DataFrame:
@@ -108,9 +103,9 @@ def monthly_confidence_interval(rows: DataFrame, key: str = "category", z: float
                     (F.col("mean") + half).alias("upper")))
 
 
-def monthly_rolling_stats(rows: DataFrame, key: str = "category", span_from: DataFrame | None = None) -> DataFrame:
+def monthly_rolling_stats(rows: DataFrame, key: str = "category") -> DataFrame:
     """Three-month moving average and six-month rolling sample sd, gaps filled with 0."""
-    series = filled_monthly_revenue(rows, [key], span_from)
+    series = filled_monthly_revenue(rows, [key])
     w = Window.partitionBy(key).orderBy("month")
     sd6 = F.stddev_samp("revenue").over(w.rowsBetween(-5, 0))
     n6 = F.count(F.lit(1)).over(w.rowsBetween(-5, 0))

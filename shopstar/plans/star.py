@@ -21,31 +21,32 @@ FACT_COLUMNS = [
 ]
 
 
-def key_as_of(sales: DataFrame, history: DataFrame, date_col: str = "order_date") -> DataFrame:
-    """Replace ``customer_sk`` by the key of the version in force on ``date_col``.
+def lookup_as_of(sales: DataFrame, history: DataFrame, columns: list[str], date_col: str = "order_date") -> DataFrame:
+    """``sales`` with ``columns`` of the customer version in force on ``date_col``.
 
     The version matches when ``effective_start_date <= date < effective_end_date``;
     a sale on a change date takes the new version.  Intervals of one customer do
-    not overlap, so no sale gains rows; unmatched sales get a null key.
+    not overlap, so no sale gains rows; unmatched sales get nulls.
     """
-    versions = history.select(
-        F.col("customer_id").alias("_cid"), F.col("effective_start_date").alias("_from"),
-        F.col("effective_end_date").alias("_to"), F.col("customer_sk").alias("_sk"))
+    versions = history.select(F.col("customer_id").alias("_cid"), F.col("effective_start_date").alias("_from"),
+                              F.col("effective_end_date").alias("_to"), *columns)
     cond = ((sales["customer_id"] == versions["_cid"]) & (versions["_from"] <= sales[date_col])
             & (sales[date_col] < versions["_to"]))
-    joined = sales.join(versions, cond, "left")
-    cols = [F.col("_sk").alias("customer_sk") if c == "customer_sk" else F.col(c) for c in sales.columns]
-    return joined.select(*cols)
+    return sales.join(versions, cond, "left").drop("_cid", "_from", "_to")
+
 
+def key_as_of(sales: DataFrame, history: DataFrame, date_col: str = "order_date") -> DataFrame:
+    """Replace ``customer_sk`` by the key of the version in force on ``date_col``."""
+    return lookup_as_of(sales.drop("customer_sk"), history, ["customer_sk"], date_col).select(*sales.columns)
 
-def star_sales(sales: DataFrame, history: DataFrame, products: DataFrame, geographies: DataFrame,
+
+def star_sales(rows: DataFrame, current_customers: DataFrame, products: DataFrame, geographies: DataFrame,
                campaigns: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Clean sales widened with customer, product, geography, campaign and calendar attributes.
-    """
-    wide = lookup(sales, history, "customer_sk", ["segment", "customer_name"])
-    wide = lookup(wide, products, "product_sk", ["category", "sub_category", "product_name"])
-    wide = lookup(wide, geographies, "geography_sk", ["country", "region", "state", "city"])
-    wide = lookup(wide, campaigns, "campaign_sk", ["campaign_name", "campaign_type"])
+    """Clean sales rows with the keys and attributes of every dimension, each joined once."""
+    wide = lookup(rows, current_customers, "customer_id", ["customer_sk", "segment", "customer_name"])
+    wide = lookup(wide, products, "product_id", ["product_sk", "category", "sub_category", "product_name"])
+    wide = lookup(wide, geographies, "geography_id", ["geography_sk", "country", "region", "state", "city"])
+    wide = lookup(wide, campaigns, "campaign_id", ["campaign_sk", "campaign_name", "campaign_type"])
     wide = lookup(wide, calendar, "order_date", ["year", "quarter", "month"], dim_on="calendar_date")
     return wide.select(*FACT_COLUMNS, "segment", "customer_name", "category", "sub_category",
                        "product_name", "country", "region", "state", "city", "campaign_name",

@@ -35,7 +35,7 @@ from shopstar.plans import (
     series,
     star,
 )
-from shopstar.sources.sinks import create_extract, output_root, write_quality_report, write_table
+from shopstar.sources.sinks import create_extract, ensure_checkpoint_dir, output_root, write_quality_report, write_table
 from shopstar.sources.tables import FLIGHT_SCHEMA, read_table
 from shopstar.warehouse import Warehouse
 
@@ -58,12 +58,18 @@ def _current_segment(w: Warehouse, rows: DataFrame) -> DataFrame:
     return lookup(rows, w.versions.filter("is_current"), "customer_id", ["segment"])
 
 
-def _features(w: Warehouse) -> DataFrame:
-    return rfm.rfm_features(w.clean_rows, as_of=w.last_order_date)
+def _features(w: Warehouse, carry: list[str] = ()) -> DataFrame:
+    return rfm.features_of(lod.customer_lifetime_value(w.clean_rows), w.last_order_date, carry)
+
+
+def _stored_features(w: Warehouse, carry: list[str] = ()) -> DataFrame:
+    """Features kept in the checkpoint folder, so scores and clusters read the sales once."""
+    ensure_checkpoint_dir(w.spark)
+    return _features(w, carry).checkpoint()
 
 
 def _scores(w: Warehouse) -> DataFrame:
-    return rfm.rfm_scores(_features(w), n=w.customer_count)
+    return rfm.rfm_scores(_stored_features(w))
 
 
 def _written(spark: SparkSession, source_dir: str, name: str, table: DataFrame) -> DataFrame:
@@ -272,9 +278,7 @@ def segment_revenue_by_year(spark, source_dir):
 
 def segment_revenue_as_of(spark, source_dir):
     w = _wh(spark, source_dir)
-    keyed = star.key_as_of(w.clean_rows.withColumn("customer_sk", F.lit(None).cast("long")),
-                           w.customer_history)
-    return dashboard.segment_revenue(lookup(keyed, w.customer_history, "customer_sk", ["segment"]))
+    return dashboard.segment_revenue(star.lookup_as_of(w.clean_rows, w.versions, ["segment"]))
 
 
 # --- star views --------------------------------------------------------------------
@@ -286,7 +290,7 @@ def sales_as_of_customer_keys(spark, source_dir):
 
 def star_sales(spark, source_dir):
     w = _wh(spark, source_dir)
-    return star.star_sales(w.clean_sales, w.customer_history, w.products, w.geographies, w.campaigns, w.calendar)
+    return star.star_sales(w.clean_rows, w.current_customers, w.products, w.geographies, w.campaigns, w.calendar)
 
 
 def segment_migration(spark, source_dir):
@@ -350,13 +354,11 @@ def cohort_size(spark, source_dir):
 
 
 def cohort_retention(spark, source_dir):
-    w = _wh(spark, source_dir)
-    return cohorts.cohort_retention(w.clean_rows, w.last_order_date)
+    return cohorts.cohort_retention(cohorts.cohort_ages(_wh(spark, source_dir).clean_rows))
 
 
 def cohort_revenue_retention(spark, source_dir):
-    w = _wh(spark, source_dir)
-    return cohorts.cohort_revenue_retention(w.clean_rows, w.last_order_date)
+    return cohorts.cohort_revenue_retention(cohorts.cohort_ages(_wh(spark, source_dir).clean_rows))
 
 
 def retention_matrix(spark, source_dir):
@@ -364,8 +366,7 @@ def retention_matrix(spark, source_dir):
 
 
 def survival_curve(spark, source_dir):
-    w = _wh(spark, source_dir)
-    return cohorts.survival_curve(w.clean_rows, w.last_order_date)
+    return cohorts.survival_curve(cohorts.cohort_ages(_wh(spark, source_dir).clean_rows))
 
 
 def average_retention(spark, source_dir):
@@ -379,8 +380,7 @@ def quarterly_cohort_retention(spark, source_dir):
 # --- forecasts and series --------------------------------------------------------------
 
 def category_sales_forecast(spark, source_dir):
-    w = _wh(spark, source_dir)
-    return forecast.category_sales_forecast(_with_category(w), w.clean_rows)
+    return forecast.category_sales_forecast(_with_category(_wh(spark, source_dir)))
 
 
 def product_sales_forecast(spark, source_dir):
@@ -389,8 +389,7 @@ def product_sales_forecast(spark, source_dir):
 
 
 def forecast_backtest_mape(spark, source_dir):
-    w = _wh(spark, source_dir)
-    return forecast.forecast_backtest(_with_category(w), w.clean_rows)
+    return forecast.forecast_backtest(_with_category(_wh(spark, source_dir)))
 
 
 def product_sales_backtest(spark, source_dir):
@@ -399,9 +398,8 @@ def product_sales_backtest(spark, source_dir):
 
 
 def forecast_summary_auto(spark, source_dir):
-    w = _wh(spark, source_dir)
-    return forecast.forecast_summary(series.filled_monthly_revenue(_with_category(w), ["category"], w.clean_rows),
-                                     "category")
+    rows = _with_category(_wh(spark, source_dir))
+    return forecast.forecast_summary(series.filled_monthly_revenue(rows, ["category"]), "category")
 
 
 def monthly_sales_anomalies(spark, source_dir):
@@ -427,8 +425,7 @@ def monthly_confidence_interval(spark, source_dir):
 
 
 def monthly_rolling_stats(spark, source_dir):
-    w = _wh(spark, source_dir)
-    return series.monthly_rolling_stats(_with_category(w), span_from=w.clean_rows)
+    return series.monthly_rolling_stats(_with_category(_wh(spark, source_dir)))
 
 
 def category_trend_lines(spark, source_dir):
@@ -474,8 +471,7 @@ def segment_distribution(spark, source_dir):
 
 
 def customer_rank(spark, source_dir):
-    w = _wh(spark, source_dir)
-    return rfm.customer_rank(_scores(w), n=w.customer_count)
+    return rfm.customer_rank(_scores(_wh(spark, source_dir)))
 
 
 def customer_clusters(spark, source_dir):
@@ -483,21 +479,18 @@ def customer_clusters(spark, source_dir):
 
 
 def cluster_segment_overlap(spark, source_dir):
-    w = _wh(spark, source_dir)
-    features = _features(w)
+    features = _stored_features(_wh(spark, source_dir))
     return clustering.cluster_segment_overlap(clustering.customer_clusters(features),
-                                              rfm.rfm_segments(rfm.rfm_scores(features, n=w.customer_count)))
+                                              rfm.rfm_segments(rfm.rfm_scores(features)))
 
 
 def customer_profile(spark, source_dir):
     """One row per customer: current segment, cohort, lifetime value, RFM measures and segment."""
     w = _wh(spark, source_dir)
-    ltv = _current_segment(w, lod.customer_lifetime_value(w.clean_rows))
-    features = _features(w)
-    segments = rfm.rfm_segments(rfm.rfm_scores(features, n=w.customer_count))
-    return (ltv.withColumnRenamed("segment", "current_segment")
-            .join(features.select("customer_id", "recency"), "customer_id")
-            .join(segments, "customer_id")
+    carried = ["lifetime_value", "orders", "first_order_date", "last_order_date"]
+    features = _stored_features(w, carried)
+    segments = rfm.rfm_segments(rfm.rfm_scores(features, [*carried, "recency"]), [*carried, "recency"])
+    return (_current_segment(w, segments).withColumnRenamed("segment", "current_segment")
             .select("customer_id", "current_segment",
                     F.trunc("first_order_date", "month").alias("acquisition_month"),
                     "first_order_date", "last_order_date", "lifetime_value", "orders", "recency",
