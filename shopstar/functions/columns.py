@@ -57,6 +57,11 @@ def months_between_months(later: Column | str, earlier: Column | str) -> Column:
     return (month_index(later) - month_index(earlier)).cast("int")
 
 
+def utc_date(c: Column | str) -> Column:
+    """Date of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))
+
+
 def alias_nulls(c: Column | str, label: str) -> Column:
     """Display label for a null value, e.g. a null campaign shown as organic."""
     return F.coalesce(_col(c), F.lit(label))

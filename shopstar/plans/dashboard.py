@@ -9,7 +9,7 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar.functions.columns import month_start, ratio
@@ -148,6 +148,12 @@ def top_products_by_region(rows: DataFrame, n: int = 5) -> DataFrame:
             .select("region", "rank", "product_id", "revenue", "profit", "units"))
 
 
+def campaign_label() -> Column:
+    """A campaign's name, its id where the name is unknown, or the label of sales without a campaign."""
+    return (F.when(F.col("campaign_id").isNull(), F.lit(ORGANIC_LABEL))
+            .otherwise(F.coalesce("campaign_name", "campaign_id")))
+
+
 def campaign_revenue(sales: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Revenue per campaign; null campaign is organic, unknown ids keep their id as label."""
     per = (sales.groupBy("campaign_id")
@@ -156,10 +162,7 @@ def campaign_revenue(sales: DataFrame, campaigns: DataFrame) -> DataFrame:
     named = lookup(per, campaigns, "campaign_id", ["campaign_name", "campaign_type"])
     total = Window.partitionBy()
     return named.select(
-        "campaign_id",
-        F.when(F.col("campaign_id").isNull(), F.lit(ORGANIC_LABEL))
-         .otherwise(F.coalesce("campaign_name", "campaign_id")).alias("campaign_label"),
-        "campaign_type", "revenue", "profit", "orders",
+        "campaign_id", campaign_label().alias("campaign_label"), "campaign_type", "revenue", "profit", "orders",
         ratio("revenue", F.sum("revenue").over(total)).alias("revenue_share"))
 
 

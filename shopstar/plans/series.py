@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstar.functions.columns import month_start, ratio
-from shopstar.plans.dashboard import every_month
+from shopstar.plans.dashboard import every_month, top_n_per_group
 from shopstar.plans.lod import join_null_safe
+from shopstar.sources.sinks import ensure_checkpoint_dir
 from shopstar.warehouse import CLEAN_SALES_CTE
 
 Z_LIMIT = 2.0
 
+#: Ways to split sales when looking for what made a month unusual.
+DRIVERS = {"product": "product_id", "customer": "customer_id", "location": "geography_id", "campaign": "campaign_id"}
+
 
 def monthly_revenue(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Revenue as a double per key and order month with sales."""
@@ -91,6 +95,37 @@ def anomaly_campaign_match(rows: DataFrame, campaigns: DataFrame, flights: DataF
                     ratio("campaign_revenue", "total").alias("revenue_share")))
 
 
+def anomaly_drivers(sales: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` products, customers, locations and campaigns behind each anomalous month's deviation.
+
+    A member's share is its own deviation from its average month over that of all sales, so the
+    shares of all members add up to 1. Members without sales in the month count too: they explain
+    a weak month. Sales are read once and kept as one row per member and month. The anomalous
+    months, at most a quarter of all months, are then columns of one row per member.
+    """
+    ensure_checkpoint_dir(sales.sparkSession)
+    split = F.explode(F.array(*(F.struct(F.lit(name).alias("dimension"), F.col(c).alias("member")) for name, c in DRIVERS.items())))
+    cells = (sales.select(month_start("order_date").alias("month"), "sales", split.alias("_by")).select("month", "sales", "_by.*")
+             .groupBy("dimension", "member", "month").agg(F.sum("sales").alias("revenue")).checkpoint())
+    months = (cells.filter("dimension = 'location'").groupBy("month").agg(F.sum("revenue").cast("double").alias("revenue"))
+              .withColumn("months", F.count(F.lit(1)).over(Window.partitionBy())))
+    odd = z_scores(months, []).filter("anomaly").select("month", "months", (F.col("revenue") - F.col("mean")).alias("gap")).collect()
+    in_month = F.array(*(F.struct(F.lit(r.month).alias("month"), F.lit(r.months).alias("months"), F.lit(r.gap).alias("gap"),
+                                  F.coalesce(F.sum(F.when(F.col("month") == r.month, F.col("revenue"))), F.lit(0)).cast("decimal(28,2)").alias("revenue"))
+                         for r in odd))
+    if not odd:
+        in_month = F.lit(None).cast("array<struct<month:date,months:bigint,gap:double,revenue:decimal(28,2)>>")
+    members = cells.groupBy("dimension", "member").agg(F.sum("revenue").alias("total"), in_month.alias("_months"))
+    rows = members.select("dimension", "member", "total", F.explode("_months").alias("_in")).select("dimension", "member", "total", "_in.*")
+    # Whole numbers of cents, so that equal shares are ties: revenue less average, times the number of months.
+    above = F.col("revenue") * F.col("months").cast("decimal(6,0)") - F.col("total")
+    top = top_n_per_group(rows.withColumn("_above", F.when(F.col("gap") < 0, -above).otherwise(above)), ["month", "dimension"],
+                          [F.col("_above").desc(), F.col("member").isNull()], n, "member")
+    usual = ratio("total", "months")
+    return top.select("month", "dimension", "rank", "member", "revenue", usual.alias("usual_revenue"),
+                      ((F.col("revenue").cast("double") - usual) / F.col("gap")).alias("share"))
+
+
 def monthly_confidence_interval(rows: DataFrame, key: str = "category", z: float = 1.96) -> DataFrame:
     """95% interval of the mean monthly revenue per series."""
     series = monthly_revenue(rows, [key])
@@ -219,3 +254,18 @@ SELECT o.region, o.month, o.z, n.campaign_id, m.campaign_name, n.flight_days,
        CASE WHEN n.campaign_id IS NOT NULL THEN COALESCE(c.r, 0) END::DOUBLE / NULLIF(o.r::DOUBLE, 0) AS revenue_share
 FROM odd o LEFT JOIN running n ON n.month = o.month LEFT JOIN marketing_dimension m ON m.campaign_id = n.campaign_id
 LEFT JOIN cells c ON c.region IS NOT DISTINCT FROM o.region AND c.month = o.month AND c.campaign_id = n.campaign_id"""
+
+ANOMALY_DRIVERS_SQL = f"""WITH {CLEAN_SALES_CTE},
+months AS (SELECT DATE_TRUNC('month', order_date)::DATE AS month, SUM(sales)::DOUBLE AS r FROM clean GROUP BY 1),
+odd AS (SELECT month, r - (SELECT AVG(r) FROM months) AS gap FROM months
+        WHERE ABS(r - (SELECT AVG(r) FROM months)) > 2 * (SELECT STDDEV_SAMP(r) FROM months)),
+cells AS (SELECT 'product' AS dimension, product_id AS member, order_date, sales FROM clean
+          UNION ALL SELECT 'customer', customer_id, order_date, sales FROM clean
+          UNION ALL SELECT 'location', geography_id, order_date, sales FROM clean
+          UNION ALL SELECT 'campaign', campaign_id, order_date, sales FROM clean),
+scored AS (SELECT odd.month, gap, dimension, member, COALESCE(SUM(sales) FILTER (DATE_TRUNC('month', order_date) = odd.month), 0) AS revenue,
+                  SUM(sales) AS total, (SELECT COUNT(*) FROM months) AS n FROM cells CROSS JOIN odd GROUP BY ALL)
+SELECT month, dimension, ROW_NUMBER() OVER (PARTITION BY month, dimension
+                                            ORDER BY SIGN(gap) * (revenue * n - total) DESC, member NULLS LAST)::INT AS rank,
+       member, revenue, total::DOUBLE / n AS usual_revenue, (revenue::DOUBLE - total::DOUBLE / n) / gap AS share
+FROM scored QUALIFY rank <= 10"""

@@ -27,7 +27,9 @@ from shopstar.plans import (
     loads,
     lod,
     orders,
+    publish,
     quality,
+    recommend,
     refresh,
     repurchase,
     rfm,
@@ -281,6 +283,11 @@ def segment_revenue_as_of(spark, source_dir):
     return dashboard.segment_revenue(star.lookup_as_of(w.clean_rows, w.versions, ["segment"]))
 
 
+def dashboard_build(spark, source_dir):
+    """Write the tables of all three dashboards and return a manifest with control totals."""
+    return publish.publish_dashboards(_wh(spark, source_dir), f"{output_root(spark, source_dir)}/dashboards")
+
+
 # --- star views --------------------------------------------------------------------
 
 def sales_as_of_customer_keys(spark, source_dir):
@@ -420,6 +427,10 @@ def anomaly_campaign_match(spark, source_dir):
     return series.anomaly_campaign_match(_with_region(w), w.raw["marketing_dimension"], flights)
 
 
+def anomaly_drivers(spark, source_dir):
+    return series.anomaly_drivers(_wh(spark, source_dir).clean_rows)
+
+
 def monthly_confidence_interval(spark, source_dir):
     return series.monthly_confidence_interval(_with_category(_wh(spark, source_dir)))
 
@@ -510,6 +521,19 @@ def repurchase_prediction(spark, source_dir):
     return repurchase.predictions(w.clean_rows, dt.date(2025, 7, 1), path)
 
 
+RECOMMEND_AS_OF = dt.date(2025, 7, 1)
+
+
+def product_recommendations(spark, source_dir):
+    """Learn from all purchases before July 2025 and recommend each customer five new products."""
+    ensure_checkpoint_dir(spark)
+    earlier = _wh(spark, source_dir).clean_rows.filter(F.col("order_date") < F.lit(RECOMMEND_AS_OF))
+    bought = recommend.purchases(earlier).checkpoint()
+    path = f"{output_root(spark, source_dir)}/models/recommendations"
+    recommend.fit(bought, path)
+    return recommend.recommendations(bought, path)
+
+
 def rfm_segment_transitions(spark, source_dir):
     return growth.rfm_segment_transitions(_wh(spark, source_dir).clean_rows)
 
@@ -518,6 +542,15 @@ def revenue_bridge(spark, source_dir):
     return growth.revenue_bridge(_wh(spark, source_dir).clean_rows)
 
 
+def revenue_restatement(spark, source_dir):
+    return growth.revenue_restatement(_wh(spark, source_dir).clean_rows)
+
+
+def campaign_customer_value(spark, source_dir):
+    w = _wh(spark, source_dir)
+    return growth.campaign_customer_value(w.clean_rows, w.raw["marketing_dimension"], w.last_order_date)
+
+
 # --- orders --------------------------------------------------------------------------------
 
 def order_summary(spark, source_dir):
