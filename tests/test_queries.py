@@ -108,6 +108,24 @@ def test_product_backtest_matches_brute_force(spark, small):
             assert r.mape is None and r.rating is None
 
 
+def test_forecasts_match_brute_force(spark, small):
+    from shopstar.plans.forecast import fit_level
+    w = Warehouse(spark, small)
+    rows = w.clean_rows.join(w.products_filled.select("product_id", "category"), "product_id", "left")
+    for key, got, horizon in (("category", queries.category_sales_forecast(spark, small), 12),
+                              ("product_id", queries.product_sales_forecast(spark, small), 6)):
+        pdf = rows.groupBy(key, F.trunc("order_date", "month").alias("m")).agg(F.sum("sales").cast("double").alias("r")).toPandas()
+        months = pd.date_range(rows.agg(F.min("order_date")).first()[0].replace(day=1), w.last_order_date, freq="MS").date
+        found = {(r[key], r.h): r for r in got.collect()}
+        assert len(found) == horizon * pdf[key].nunique(dropna=False)
+        for name, part in pdf.groupby(key, dropna=False):
+            span = months if key == "category" else [m for m in months if m >= part["m"].min()]
+            a, _, level = fit_level(part.set_index("m")["r"].reindex(span, fill_value=0.0).to_numpy())
+            r = found[None if pd.isna(name) else name, horizon]
+            assert (r.alpha, r.forecast) == pytest.approx((a, level))
+            assert r.forecast_month == (pd.Timestamp(months[-1]) + pd.DateOffset(months=horizon)).date()
+
+
 def test_top_n_per_group_ranks_once_after_an_early_cut(spark):
     from shopstar.plans.dashboard import top_n_per_group
     rows = spark.range(1000).select((F.col("id") % 3).alias("region"), "id", (F.col("id") % 50).alias("revenue"))

@@ -140,14 +140,30 @@ def test_level_model_matches_brute_force(seed):
     a, sse, level = forecast.fit_level(y)
     ba, bsse, blevel = _brute_level(list(y))
     assert a == ba and sse == pytest.approx(bsse) and level == pytest.approx(blevel)
-    out = forecast.level_forecast(y, 3)
-    sigma = np.sqrt(sse / (len(y) - 1))
-    assert out["upper"][2] - out["forecast"][2] == pytest.approx(1.96 * sigma * np.sqrt(1 + 2 * a * a))
 
 
-def test_single_point_series_has_no_band():
-    out = forecast.level_forecast(np.array([5.0]), 2)
-    assert np.isnan(out["lower"]).all() and out["alpha"][0] == 0.05
+def test_series_of_all_lengths_fit_in_one_batch():
+    random = np.random.default_rng(5)
+    series = [random.gamma(2.0, 1000.0, size=n) for n in (40, 1, 7, 25, 2)] + [np.zeros(0), np.full(9, 3.0)]
+    padded = np.full((len(series), 40), np.nan)
+    for row, y in zip(padded, series):
+        row[:len(y)] = y
+    for y, *got in zip(series, *forecast.fit_levels(padded)):
+        assert np.isnan(got).all() if len(y) == 0 else got == pytest.approx(_brute_level(list(y)))
+
+
+def test_forecast_bands_and_months(spark):
+    y = np.random.default_rng(6).gamma(2.0, 1000.0, size=14)
+    months = [(f"{2023 + m // 12}-{m % 12 + 1:02d}-01", v) for m, v in enumerate(y.tolist())]
+    rows = spark.createDataFrame([("long", *m) for m in months] + [("one", "2024-02-01", 5.0)], "key string, month string, revenue double")
+    series = forecast.series_arrays(rows.withColumn("month", F.to_date("month")), "key")
+    got = {(r.key, r.h): r for r in forecast.forecast_series(series, "key", 3).collect()}
+    a, sse, level = _brute_level(list(y))
+    last = got["long", 3]
+    assert str(last.forecast_month) == "2024-05-01" and last.forecast == pytest.approx(level)
+    assert last.upper - last.forecast == pytest.approx(1.96 * np.sqrt(sse / 13) * np.sqrt(1 + 2 * a * a))
+    assert last.forecast - last.lower == pytest.approx(last.upper - last.forecast)
+    assert [got["one", h][3:] for h in (1, 2, 3)] == [(0.05, 5.0, None, None)] * 3 and len(got) == 6
 
 
 def test_lod_operators_and_filter_order(spark):
