@@ -24,8 +24,6 @@ ORDER = 5
 DISCOUNT = 0.75
 #: Standard deviations by which class counts must differ from the shared ones.
 CERTAIN = 4.0
-#: The scoring table has so many slots, whatever the corpus; grams that share one share their evidence.
-SLOTS = 1 << 21
 #: At most so many labelled texts set the weights that turn likelihoods into a probability.
 MOST_WEIGHING_ROWS = 20_000
 KEYS = ("gram", "context", "ending", "middle")
@@ -62,16 +60,17 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
 
 
 def evidence(counts: DataFrame, toxic_part: float) -> DataFrame:
-    """``(slot, value)``: log-likelihood of each n-gram's last character, toxic less ordinary.
+    """``(gram, value)``: log-likelihood of each n-gram's last character, toxic less ordinary.
 
-    Where the classes differ by no more than chance allows, both use their shared counts,
-    and the n-gram is no evidence; neither is one that no labelled text holds. Chance is the
+    Where the classes differ by no more than chance allows, both use their shared counts, and
+    the n-gram is no evidence and left out; neither is one that no labelled text holds. Chance is the
     part of toxic texts among those with the same context, or among all labelled texts,
     ``toxic_part``, if the context is known from one class alone.
     """
-    context = Window.partitionBy("context")
-    shared = F.count("*").over(Window.partitionBy("ending")) / F.count("*").over(Window.partitionBy("middle"))
-    rows = counts.withColumn("shared", shared)
+    # The middle is part of the context and of the ending: rows moved by it once serve every window.
+    context = Window.partitionBy("middle", "context")
+    rows = counts.withColumn("middles", F.count("*").over(Window.partitionBy("middle")))
+    rows = rows.withColumn("shared", F.count("*").over(Window.partitionBy("middle", "ending")) / F.col("middles"))
     for kind in ("toxic", "ordinary"):
         total = F.sum(kind).over(context)
         kinds = F.count(F.when(F.col(kind) > 0, 1)).over(context)
@@ -81,9 +80,27 @@ def evidence(counts: DataFrame, toxic_part: float) -> DataFrame:
     ours, every = F.sum("toxic").over(context), F.sum(weight).over(context)
     part = F.when((ours == 0) | (ours == every), float(toxic_part)).otherwise(ours / every)
     by_chance = F.abs(F.col("toxic") - part * weight) <= CERTAIN * F.sqrt(part * (1 - part) * weight + 1)
-    value = F.when(by_chance, 0.0).otherwise(F.log(chance["toxic"] / chance["ordinary"]))
-    grams = rows.select(F.pmod("gram", F.lit(SLOTS)).alias("slot"), value.alias("value"), weight.alias("weight"))
-    return grams.groupBy("slot").agg((F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("value"))
+    value = F.when(~by_chance, F.log(chance["toxic"] / chance["ordinary"]))
+    return rows.select("gram", value.alias("value")).where("value IS NOT NULL")
+
+
+class EvidenceTable:
+    """Value of every n-gram that is evidence, found by its whole hash; the others are worth 0."""
+
+    def __init__(self, grams: np.ndarray, values: np.ndarray):
+        order = np.argsort(grams)
+        self.grams, self.values = grams[order], values[order].astype(np.float32)
+        self.mask = np.uint64((1 << max(16, (8 * len(grams)).bit_length())) - 1)
+        self.maybe = np.zeros(int(self.mask) + 1, bool)  # spares most n-grams the search
+        self.maybe[grams & self.mask] = True
+
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        found = np.zeros(len(grams), np.float32)
+        places = np.flatnonzero(self.maybe[grams & self.mask])
+        at = np.searchsorted(self.grams, grams[places], side="right") - 1
+        known = (at >= 0) & (self.grams[at] == grams[places])
+        found[places[known]] = self.values[at[known]]
+        return found
 
 
 def features(total: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -108,11 +125,11 @@ def likelihoods(docs: DataFrame, table, id_column: str) -> DataFrame:
     """``(id, total, length)``: summed evidence of each whole text's characters."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = table.value
+        evidence_table = table.value
         for batch in bounded_batches(batches):
             texts = [text.lower() for text in texts_of(batch)]
             points, first = text_points(texts, ORDER)
-            found = values[(gram_hashes(points, ORDER) % np.uint64(SLOTS)).astype(np.int64)]
+            found = evidence_table.of(gram_hashes(points, ORDER))
             found[points[ORDER - 1 :] == 0] = 0
             sums = np.concatenate([[0], np.cumsum(found, dtype=np.float64)])
             length = np.array(list(map(len, texts)), np.int64)
@@ -138,10 +155,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     # Written, the labels have a known size: while they are few, Spark need not move the texts to them.
     known = staged(labels.where(F.col("toxic").isin(0, 1)).groupBy(id_column).agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
     learned = texts.where(part.between(1, 3)).join(known.where(part.between(1, 3)), id_column)
-    table = np.zeros(SLOTS, np.float32)
     toxic_part = known.where(part.between(1, 3)).agg(F.avg("toxic")).first()[0] or 0.0
     rows = evidence(gram_counts(learned.select("text", "toxic")), toxic_part).toArrow()
-    table[rows["slot"].to_numpy()] = rows["value"].to_numpy()
+    table = EvidenceTable(rows["gram"].to_numpy().view(np.uint64), rows["value"].to_numpy())
     shared = spark.sparkContext.broadcast(table)
     measured = staged(likelihoods(texts, shared, id_column))
     weighing = measured.where(part == 4).join(known.where(part == 4), id_column)

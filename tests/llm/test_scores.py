@@ -13,7 +13,7 @@ from shopstar.llm.language_mixture import document_languages
 from shopstar.llm.license_scan import scan_licenses
 from shopstar.llm.license_texts import TEXTS, known_texts, long_texts
 from shopstar.llm.quality_bands import text_quality
-from shopstar.llm.toxicity import toxicity_scores
+from shopstar.llm.toxicity import EvidenceTable, toxicity_scores
 
 #: A few common words of each language, from which the tests make up texts.
 WORDS = {
@@ -74,6 +74,17 @@ def test_toxicity_of_held_out_texts(spark):
     assert found[900]["score"] == found[901]["score"] and found[901]["predicted"] == 0
 
 
+def test_evidence_of_each_gram_is_its_own():
+    random = np.random.default_rng(7)
+    known = dict(zip(random.integers(0, 2**63, 5000, dtype=np.uint64).tolist(), random.normal(size=5000).astype(np.float32).tolist()))
+    table = EvidenceTable(np.array(list(known), np.uint64), np.array(list(known.values())))
+    same_place = [gram ^ (1 << 62) for gram in known]  # equal in all bits that the first look compares
+    asked = [*known, *same_place, 0, 2**64 - 1]
+    assert table.of(np.array(asked, np.uint64)).tolist() == [known.get(gram, 0.0) for gram in asked]
+    nothing = EvidenceTable(np.zeros(0, np.uint64), np.zeros(0))
+    assert nothing.of(np.array([1, 2], np.uint64)).tolist() == [0, 0]
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     marks = spark.createDataFrame([], "doc_id long, toxic int")
