@@ -104,12 +104,6 @@ class Warehouse:
         """Latest order date of all sales (copies share their dates, so raw and clean agree)."""
         return self.raw["sales_fact"].agg(F.max("order_date")).first()[0]
 
-    @cached_property
-    def customer_count(self) -> int:
-        """Distinct non-null customer ids of all sales (the same before and after deduplication)."""
-        return (self.raw["sales_fact"].filter(F.col("customer_id").isNotNull())
-                .select("customer_id").distinct().count())
-
     # Cleaned sales without keys: enough for every query that reads sales alone.
     @cached_property
     def clean_rows(self) -> DataFrame:
