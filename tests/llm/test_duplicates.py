@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopstar.llm.components import components
 from shopstar.llm.embedding_pairs import similar_vectors
 from shopstar.llm.line_dedup import without_repeated_lines
-from shopstar.llm.shingle_join import similar_documents
+from shopstar.llm.shingle_join import linked, similar_documents
 
 
 def smallest_reachable(ids, pairs) -> dict:
@@ -66,6 +66,22 @@ def test_similar_documents_equal_all_pairs(spark):
     assert similar_documents(docs.where("false"), words=4, percent=85).count() == 0
 
 
+def test_long_words_of_two_letters_differ(spark):
+    word = "a"  # made up: each half is the other with its letters swapped
+    for _ in range(11):
+        word += word.translate({97: 98, 98: 97})
+    swapped = word.translate({97: 98, 98: 97})
+    texts = [word, swapped, f"{word} {swapped} " * 4, f"{word} " * 8]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted(tuple(row) for row in similar_documents(docs, words=4, percent=85).collect())
+    assert found == [(0, 1, 0), (1, 1, 1), (2, 2, 2), (3, 1, 3)]
+
+
+def test_blocks_without_similar_items_have_no_links():
+    sets = [np.arange(start, start + size, dtype=np.uint64) for start, size in [(0, 5), (5, 5), (100, 90), (200, 90)] for _ in range(10)]
+    assert linked(list(range(40)), sets, np.repeat([0, 1], 20), 85) == []
+
+
 def test_similar_vectors_equal_all_pairs(spark):
     random = np.random.default_rng(7)
     centres = random.standard_normal((12, 32))
