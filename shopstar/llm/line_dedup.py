@@ -2,14 +2,15 @@
 
 A line's signature is the smallest hash of its character shingles in several random orders.
 Lines that share a band of their signatures are first compared with one line among them, by
-the exact Jaccard similarity of their shingles. Those unlike it find their partners by their
-rarest shingles. Links join lines into components, and one line of each stays. Everything runs
-as DataFrame operations, and lines travel as hashes until a comparison needs them.
+the exact Jaccard similarity of their shingles. Lines of a small band that are still apart are
+then compared with each other; those of a large one find their partners by their rarest
+shingles. Links join lines into components, and one line of each stays. Everything runs as
+DataFrame operations, and lines travel as hashes until a comparison needs their text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstar.llm.components import components
@@ -20,8 +21,10 @@ from shopstar.sources.tables import read_table
 PERCENT = 80
 #: Nine characters from every character on.
 SHINGLES = r"(?s)(?=(.{9}))."
-BANDS, ROWS = 8, 3
+BANDS, ROWS = 10, 3
 WORDS = 1 << 17
+#: Most lines of a band that are compared pair by pair.
+SMALL = 32
 #: White space around lines, which also ends lines of Windows texts.
 WHITE = " \t\r\x0b\x0c"
 
@@ -32,6 +35,11 @@ def shingles(line: Column) -> Column:
     return F.when(F.length(line) < 9, F.array(line)).otherwise(F.when(F.size(found) > 0, found).otherwise(F.array(line)))
 
 
+def shingle_set(line: Column) -> Column:
+    """Hashes of the distinct shingles of a line."""
+    return F.array_distinct(F.transform(shingles(line), lambda piece: F.xxhash64(piece)))
+
+
 def lines_of(docs: DataFrame) -> DataFrame:
     """``(id, place, line, code)`` of every line with more than white space in it."""
     rows = docs.where("id IS NOT NULL").select("id", F.posexplode(F.split("text", "\n", -1)).alias("place", "line"))
@@ -59,23 +67,23 @@ def only_marked(lines: DataFrame, codes: DataFrame) -> DataFrame:
     return marked.where(F.expr("shiftrightunsigned(bits, bit) & 1L") == 1).drop("word", "bit", "bits")
 
 
-def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``(a, b)`` pairs of codes whose lines share enough shingles."""
-    one = sets.select(F.col("code").alias("a"), F.col("set").alias("one"), F.col("size").alias("size_a"))
-    two = sets.select(F.col("code").alias("b"), F.col("set").alias("two"), F.col("size").alias("size_b"))
+    one = texts.select(F.col("code").alias("a"), F.col("line").alias("one"), F.col("size").alias("size_a"))
+    two = texts.select(F.col("code").alias("b"), F.col("line").alias("two"), F.col("size").alias("size_b"))
     least = PERCENT * (F.col("size_a") + F.col("size_b"))
     near = pairs.join(one, "a").join(two, "b").where((100 + PERCENT) * F.least("size_a", "size_b") >= least)
-    common = F.size(F.array_intersect("one", "two"))
+    common = F.size(F.array_intersect(shingle_set(F.col("one")), shingle_set(F.col("two"))))
     return near.where((100 + PERCENT) * common >= least).select("a", "b")
 
 
-def rare_pairs(sets: DataFrame) -> DataFrame:
+def rare_pairs(texts: DataFrame) -> DataFrame:
     """``(a, b)`` codes of different ``component`` that may be similar, at least one of them ``loose``.
 
     Each line's shingles are put in order, the rarest first. Two similar lines share one so
     early in both that enough shingles follow it; lines that share none are not similar.
     """
-    pieces = sets.select("code", "size", "component", "loose", F.explode("set").alias("piece"))
+    pieces = texts.select("code", "size", "component", "loose", F.explode(shingle_set(F.col("line"))).alias("piece"))
     shared = pieces.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1")
     ranked = pieces.join(shared, "piece").groupBy("code", "size", "component", "loose").agg(F.sort_array(F.collect_list(F.struct("n", "piece"))).alias("shared"))
     heads = ranked.select("code", "size", "component", "loose", F.size("shared").alias("n_shared"), F.posexplode("shared").alias("place", "head"))
@@ -88,24 +96,33 @@ def rare_pairs(sets: DataFrame) -> DataFrame:
     return met.select(F.least("one.code", "two.code").alias("a"), F.greatest("one.code", "two.code").alias("b")).distinct()
 
 
+def small_band_pairs(met: DataFrame) -> DataFrame:
+    """``(a, b)`` codes of different ``component`` that share a band of at most ``SMALL`` lines."""
+    groups = met.where(F.col("members") <= SMALL).groupBy("band").agg(F.collect_list(F.struct("component", "code")).alias("lines"))
+    pairs = groups.select("lines", F.explode("lines").alias("one")).select("one", F.explode("lines").alias("two"))
+    return pairs.where("one.component < two.component").select(F.least("one.code", "two.code").alias("a"), F.greatest("one.code", "two.code").alias("b")).distinct()
+
+
 def line_links(lines: DataFrame) -> DataFrame:
     """``(a, b)`` codes of different similar lines that join all similar lines which share a band."""
-    bands = staged(line_bands(lines))
-    hubs = bands.groupBy("band").agg(F.min("code").alias("hub"), F.count("*").alias("members")).where("members > 1")
-    met = staged(bands.join(staged(hubs), "band").where("code <> hub"))
+    band = Window.partitionBy("band")
+    met = line_bands(lines).select("*", F.min("code").over(band).alias("hub"), F.count("*").over(band).alias("members"))
+    met = staged(met.where("members > 1 AND code <> hub"))
     pairs = staged(met.select(F.col("hub").alias("a"), F.col("code").alias("b")).distinct())
     codes = pairs.select(F.explode(F.array("a", "b")).alias("code")).distinct()
-    texts = only_marked(lines.select("code", "line"), codes).groupBy("code").agg(F.first("line").alias("line"))
-    sets = texts.select("code", F.array_distinct(F.transform(shingles(F.col("line")), lambda piece: F.xxhash64(piece))).alias("set"))
-    sets = staged(sets).withColumn("size", F.size("set"))
-    links = staged(similar(pairs, sets))
+    texts = only_marked(lines.select("code", "line"), codes).groupBy("code").agg(F.first("line").alias("line")).join(codes, "code", "left_semi")
+    texts = staged(texts.withColumn("size", F.size(shingle_set(F.col("line")))))
+    links = staged(similar(pairs, texts))
     groups = components(links).select(F.col("id").alias("code"), "component")
-    groups = staged(sets.select("code").join(groups, "code", "left").withColumn("component", F.coalesce("component", "code")))
-    placed = met.where("members > 2").join(groups, "code").join(groups.select(F.col("code").alias("hub"), F.col("component").alias("near")), "hub")
+    groups = staged(texts.select("code").join(groups, "code", "left").withColumn("component", F.coalesce("component", "code")))
+    met = met.where("members > 2").join(groups, "code")
+    links = links.union(similar(staged(small_band_pairs(met)), texts))
+    large = staged(met.where(F.col("members") > SMALL))
+    placed = large.join(groups.select(F.col("code").alias("hub"), F.col("component").alias("near")), "hub")
     apart = staged(placed.where("component <> near").select("band", "code"))  # all others of a band are joined already
-    others = met.join(apart.select("band").distinct(), "band", "left_semi").select("code").distinct().join(groups, "code")
+    others = large.join(apart.select("band").distinct(), "band", "left_semi").select("code", "component").distinct()
     others = others.join(apart.select("code", F.lit(True).alias("loose")).distinct(), "code", "left").fillna(False, "loose")
-    return links.union(similar(staged(rare_pairs(sets.join(others, "code"))), sets))
+    return links.union(similar(staged(rare_pairs(texts.join(others, "code"))), texts))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -141,3 +142,17 @@ def test_lines_of_one_template_equal_all_pairs(spark):
     assert 1 < len(set(groups.values())) < len(lines)
     found = without_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).where("text <> ''")
     assert {row["doc_id"] for row in found.collect()} == set(groups.values())
+
+
+def test_similar_lines_leave_small_intermediate_files(spark, scratch):
+    random = np.random.default_rng(9)
+    lines = [" ".join(random.integers(10**6, 10**7, 27).astype(str)) for _ in range(4000)]
+    docs = spark.createDataFrame(list(enumerate([*lines, *(f"{line} again" for line in lines)])), "doc_id long, text string")
+
+    def written() -> int:
+        return sum(file.stat().st_size for file in Path(scratch, "checkpoints").rglob("staged-*/*.parquet"))
+
+    before = written()
+    left = {row["doc_id"] for row in without_repeated_lines(docs).where("text <> ''").collect()}
+    assert left == set(range(len(lines)))
+    assert written() - before < 3 * 2 * sum(map(len, lines))
