@@ -1,11 +1,12 @@
 """Removal of repeated lines, also slightly changed ones, across all documents.
 
 A line's signature is the smallest hash of its character shingles in several random orders.
-Lines that share a band of their signatures are first compared with one line among them, by
-the exact Jaccard similarity of their shingles. Lines of a small band that are still apart are
-then compared with each other; those of a large one find their partners by their rarest
-shingles. Links join lines into components, and one line of each stays. Everything runs as
-DataFrame operations, and lines travel as hashes until a comparison needs their text.
+Lines that share a band of their signatures are first compared with one line among them, in
+large bands with a few, by the exact Jaccard similarity of their shingles. Lines of a band that
+are still apart are then compared with each other. Sketches of fixed size first rule out pairs
+that can't be similar, so few texts meet. Links join lines into components, and one line of
+each stays. Everything runs as DataFrame operations, and lines travel as hashes until a
+comparison needs their text.
 """
 
 from __future__ import annotations
@@ -19,20 +20,23 @@ from shopstar.sources.tables import read_table
 
 #: Least part of the shingles in either of two similar lines that both hold.
 PERCENT = 80
-#: Nine characters from every character on.
-SHINGLES = r"(?s)(?=(.{9}))."
+#: Nine characters from every character on, or the whole of a shorter line.
+SHINGLES = r"(?s)(?=(.{9}|^.{1,8}\z))."
 BANDS, ROWS = 10, 3
 WORDS = 1 << 17
 #: Most lines of a band that are compared pair by pair.
 SMALL = 32
+#: Lines of a larger band that all others there are compared with first.
+HUBS = 8
+#: Words of 64 bits in a line's sketch.
+MARKS = 16
 #: White space around lines, which also ends lines of Windows texts.
 WHITE = " \t\r\x0b\x0c"
 
 
 def shingles(line: Column) -> Column:
     """Shingles of a line; one too short for any is a shingle itself."""
-    found = F.regexp_extract_all(line, F.lit(SHINGLES), F.lit(1))
-    return F.when(F.length(line) < 9, F.array(line)).otherwise(F.when(F.size(found) > 0, found).otherwise(F.array(line)))
+    return F.regexp_extract_all(line, F.lit(SHINGLES), F.lit(1))
 
 
 def shingle_set(line: Column) -> Column:
@@ -67,32 +71,46 @@ def only_marked(lines: DataFrame, codes: DataFrame) -> DataFrame:
     return marked.where(F.expr("shiftrightunsigned(bits, bit) & 1L") == 1).drop("word", "bit", "bits")
 
 
+def sketched(texts: DataFrame) -> DataFrame:
+    """Add to ``(code, line)`` rows the number of shingles as ``size``, and a sketch of them as ``marks``.
+
+    A shingle flips one of the sketch's bits, so two sketches differ in no more bits than
+    there are shingles in one of the lines alone.
+    """
+    pieces = texts.select("code", F.explode(shingle_set(F.col("line"))).alias("piece"))
+    pieces = pieces.select("code", F.pmod("piece", F.lit(MARKS)).alias("word"), F.pmod(F.shiftright("piece", 32), F.lit(64)).cast("int").alias("bit"))
+    pieces = pieces.select("code", "word", F.expr("shiftleft(1L, bit)").alias("mark"))
+    marks = [F.bit_xor(F.when(F.col("word") == i, F.col("mark")).otherwise(0)).alias(f"mark{i}") for i in range(MARKS)]
+    marked = pieces.groupBy("code").agg(F.count("*").alias("size"), *marks)
+    return texts.join(marked.select("code", "size", F.struct(*(f"mark{i}" for i in range(MARKS))).alias("marks")), "code")
+
+
+def may_be_similar(one: str, two: str) -> Column:
+    """Whether the sizes and sketches of two lines leave room for enough common shingles; never false for similar lines."""
+    sizes = [F.col(f"{side}.size") for side in (one, two)]
+    least = PERCENT * (sizes[0] + sizes[1])
+    differing = sum((F.bit_count(F.col(f"{one}.marks.mark{i}").bitwiseXOR(F.col(f"{two}.marks.mark{i}"))) for i in range(MARKS)), F.lit(0))
+    return ((100 + PERCENT) * F.least(*sizes) >= least) & ((100 + PERCENT) * (sizes[0] + sizes[1] - differing) >= 2 * least)
+
+
 def similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``(a, b)`` pairs of codes whose lines share enough shingles."""
-    one = texts.select(F.col("code").alias("a"), F.col("line").alias("one"), F.col("size").alias("size_a"))
-    two = texts.select(F.col("code").alias("b"), F.col("line").alias("two"), F.col("size").alias("size_b"))
-    least = PERCENT * (F.col("size_a") + F.col("size_b"))
-    near = pairs.join(one, "a").join(two, "b").where((100 + PERCENT) * F.least("size_a", "size_b") >= least)
+    """The ``(a, b)`` pairs of codes whose lines share enough shingles; only likely ones have their texts compared."""
+    sketches = texts.select("code", "size", "marks")
+    likely = pairs.join(sketches.alias("one"), F.col("a") == F.col("one.code")).join(sketches.alias("two"), F.col("b") == F.col("two.code"))
+    likely = likely.where(may_be_similar("one", "two")).select("a", "b", (F.col("one.size") + F.col("two.size")).alias("sizes"))
+    likely = likely.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a")  # few bytes, but much to compute
+    near = likely.join(texts.select(F.col("code").alias("a"), F.col("line").alias("one")), "a")
+    near = near.join(texts.select(F.col("code").alias("b"), F.col("line").alias("two")), "b")
     common = F.size(F.array_intersect(shingle_set(F.col("one")), shingle_set(F.col("two"))))
-    return near.where((100 + PERCENT) * common >= least).select("a", "b")
+    return near.where((100 + PERCENT) * common >= PERCENT * F.col("sizes")).select("a", "b")
 
 
-def rare_pairs(texts: DataFrame) -> DataFrame:
-    """``(a, b)`` codes of different ``component`` that may be similar, at least one of them ``loose``.
-
-    Each line's shingles are put in order, the rarest first. Two similar lines share one so
-    early in both that enough shingles follow it; lines that share none are not similar.
-    """
-    pieces = texts.select("code", "size", "component", "loose", F.explode(shingle_set(F.col("line"))).alias("piece"))
-    shared = pieces.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1")
-    ranked = pieces.join(shared, "piece").groupBy("code", "size", "component", "loose").agg(F.sort_array(F.collect_list(F.struct("n", "piece"))).alias("shared"))
-    heads = ranked.select("code", "size", "component", "loose", F.size("shared").alias("n_shared"), F.posexplode("shared").alias("place", "head"))
-    heads = heads.select("code", "size", "component", "loose", "head.piece", (F.col("n_shared") - F.col("place")).alias("following"))
-    heads = staged(heads.where(100 * F.col("following") >= PERCENT * F.col("size")))
-    one, two = heads.where("loose").alias("one"), heads.alias("two")
-    enough = (100 + PERCENT) * F.least("one.following", "two.following") >= PERCENT * (F.col("one.size") + F.col("two.size"))
+def large_band_pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``(a, b)`` codes of different ``component`` that share a ``band`` and may be similar, at least one of them ``loose``."""
+    rows = staged(members.join(sketches, "code"))
+    one, two = rows.where("loose").alias("one"), rows.alias("two")
     once = (F.col("one.code") < F.col("two.code")) | (~F.col("two.loose") & (F.col("one.code") != F.col("two.code")))
-    met = one.join(two, (F.col("one.piece") == F.col("two.piece")) & (F.col("one.component") != F.col("two.component")) & once & enough)
+    met = one.join(two, (F.col("one.band") == F.col("two.band")) & (F.col("one.component") != F.col("two.component")) & once & may_be_similar("one", "two"))
     return met.select(F.least("one.code", "two.code").alias("a"), F.greatest("one.code", "two.code").alias("b")).distinct()
 
 
@@ -106,23 +124,23 @@ def small_band_pairs(met: DataFrame) -> DataFrame:
 def line_links(lines: DataFrame) -> DataFrame:
     """``(a, b)`` codes of different similar lines that join all similar lines which share a band."""
     band = Window.partitionBy("band")
-    met = line_bands(lines).select("*", F.min("code").over(band).alias("hub"), F.count("*").over(band).alias("members"))
-    met = staged(met.where("members > 1 AND code <> hub"))
-    pairs = staged(met.select(F.col("hub").alias("a"), F.col("code").alias("b")).distinct())
+    met = line_bands(lines).select("*", F.row_number().over(band.orderBy("code")).alias("place"), F.min("code").over(band).alias("hub"), F.count("*").over(band).alias("members"))
+    met = staged(met.where("members > 1"))
+    hubs = met.where((F.col("members") > SMALL) & F.col("place").between(2, HUBS)).select("band", F.col("code").alias("a"))
+    pairs = met.where("code <> hub").select(F.col("hub").alias("a"), F.col("code").alias("b"))
+    pairs = staged(pairs.union(met.select("band", F.col("code").alias("b")).join(hubs, "band").where("a < b").select("a", "b")).distinct())
     codes = pairs.select(F.explode(F.array("a", "b")).alias("code")).distinct()
     texts = only_marked(lines.select("code", "line"), codes).groupBy("code").agg(F.first("line").alias("line")).join(codes, "code", "left_semi")
-    texts = staged(texts.withColumn("size", F.size(shingle_set(F.col("line")))))
+    texts = staged(sketched(staged(texts)))
     links = staged(similar(pairs, texts))
     groups = components(links).select(F.col("id").alias("code"), "component")
     groups = staged(texts.select("code").join(groups, "code", "left").withColumn("component", F.coalesce("component", "code")))
-    met = met.where("members > 2").join(groups, "code")
+    met = met.where("members > 2 AND code <> hub").join(groups, "code")
     links = links.union(similar(staged(small_band_pairs(met)), texts))
     large = staged(met.where(F.col("members") > SMALL))
     placed = large.join(groups.select(F.col("code").alias("hub"), F.col("component").alias("near")), "hub")
-    apart = staged(placed.where("component <> near").select("band", "code"))  # all others of a band are joined already
-    others = large.join(apart.select("band").distinct(), "band", "left_semi").select("code", "component").distinct()
-    others = others.join(apart.select("code", F.lit(True).alias("loose")).distinct(), "code", "left").fillna(False, "loose")
-    return links.union(similar(staged(rare_pairs(texts.join(others, "code"))), texts))
+    placed = placed.select("band", "code", "component", (F.col("component") != F.col("near")).alias("loose"))  # all others of a band are joined already
+    return links.union(similar(staged(large_band_pairs(placed, texts.select("code", "size", "marks"))), texts))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

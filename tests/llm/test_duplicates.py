@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopstar.llm.components import components
 from shopstar.llm.embedding_pairs import similar_vectors
-from shopstar.llm.line_dedup import without_repeated_lines
+from shopstar.llm.line_dedup import large_band_pairs, sketched, without_repeated_lines
 from shopstar.llm.shingle_join import linked, similar_documents
 
 
@@ -144,6 +144,20 @@ def test_lines_of_one_template_equal_all_pairs(spark):
     assert {row["doc_id"] for row in found.collect()} == set(groups.values())
 
 
+def test_only_likely_pairs_of_a_large_band_have_their_texts_compared(spark):
+    random = np.random.default_rng(10)
+    places = random.integers(10**6, 10**7, (150, 5))  # made up: lines that share most words, few of them enough
+    places[::3, 1:] = places[0, 1:]
+    lines = ["The parcel {} left the northern hall {} on a truck {} and waits for its customer {} at counter {} of the office".format(*row) for row in places.tolist()]
+    sets = [{line[i : i + 9] for i in range(len(line) - 8)} for line in lines]
+    pairs = {(a, b) for a in range(150) for b in range(a + 1, 150) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    texts = sketched(spark.createDataFrame(list(enumerate(lines)), "code long, line string"))
+    members = texts.select(F.lit(1).alias("band"), "code", F.col("code").alias("component"), F.lit(True).alias("loose"))
+    found = {tuple(row) for row in large_band_pairs(members, texts.select("code", "size", "marks")).collect()}
+    assert {row["code"]: row["size"] for row in texts.collect()} == {i: len(x) for i, x in enumerate(sets)}
+    assert pairs <= found and len(pairs) > 1000 and len(found) < len(pairs) + 150
+
+
 def test_similar_lines_leave_small_intermediate_files(spark, scratch):
     random = np.random.default_rng(9)
     lines = [" ".join(random.integers(10**6, 10**7, 27).astype(str)) for _ in range(4000)]
