@@ -160,6 +160,17 @@ def test_incremental_load_takes_rows_that_reach_a_loaded_month(spark, small, scr
         assert _multiset(found, raw.columns) == _multiset(clean_sales_rows(part), raw.columns)
 
 
+def test_each_further_batch_of_an_incremental_load_is_one_job(spark, small, scratch):
+    raw = Warehouse(spark, small).raw["sales_fact"]
+    jobs_of = {}
+    for batches in (2, 12):
+        spark.sparkContext.setJobGroup(f"load-{batches}", "incremental load")
+        loads.incremental_load(spark, raw, f"{scratch}/incremental_{batches}", stop_after=batches)
+        jobs_of[batches] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"load-{batches}"))
+    spark.sparkContext.setJobGroup("tests", "other tests")
+    assert 10 <= jobs_of[12] - jobs_of[2] < 15
+
+
 def test_sales_stream_restarts_without_loss_or_doubles(spark, small, scratch):
     raw = spark.read.parquet(f"{small}/sales_fact.parquet")
     src = f"{scratch}/stream_src"
