@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstar.operators.cleaning import CUSTOMER_FILLS, PRODUCT_FILLS, SALES_FILLS, dedup_ignoring
+from shopstar.operators.cleaning import CUSTOMER_FILLS, PRODUCT_FILLS, SALES_FILLS, dedup_sales, sales_by_order
 from shopstar.sources.tables import RAW_SCHEMAS, RAW_TABLES
 from shopstar.warehouse import CLEAN_SALES_CTE, KEYED_CTE
 
@@ -72,7 +72,7 @@ def null_profile(raw: dict[str, DataFrame]) -> DataFrame:
     """Nulls per column of every raw table; sales are counted after the duplicate rule."""
     out = None
     for name in RAW_TABLES:
-        df = dedup_ignoring(raw[name]) if name == "sales_fact" else raw[name]
+        df = dedup_sales(raw[name]) if name == "sales_fact" else raw[name]
         part = _null_counts(df, name)
         out = part if out is None else out.unionByName(part)
     return out.drop("_pos")
@@ -143,13 +143,14 @@ def quality_report(raw: dict[str, DataFrame], clean_sales: DataFrame, history: D
     """Before and after figures of the warehouse build, all measured on the data."""
     sales = raw["sales_fact"]
     keys = [c for c in sales.columns if c != "loaded_at"]
-    raw_dups = sales.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    deduped = dedup_ignoring(sales)
-    clean_rows = clean_sales.select(*sales.columns)
-    clean_dups = clean_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    figures = {"sales_rows": F.sum("_n"), "duplicate_rows": F.sum(F.col("_n") - 1)}
 
-    def surplus(groups: DataFrame) -> DataFrame:
-        return groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("v"))
+    def measured(rows: DataFrame, nulls_of) -> DataFrame:
+        """One row per metric of a sales table, all from one pass over its distinct records."""
+        records = sales_by_order(rows.select(*keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+        wanted = figures | {f"null_{c}": F.sum(F.when(F.col(c).isNull(), nulls_of)) for c in ("discount", "ship_mode")}
+        totals = records.agg(*(F.coalesce(v, F.lit(0)).cast("long").alias(k) for k, v in wanted.items()))
+        return totals.select(F.inline(F.array(*(F.struct(F.lit(k).alias("metric"), F.col(k).alias("v")) for k in wanted))))
 
     def count(df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).cast("long").alias("v"))
@@ -166,16 +167,14 @@ def quality_report(raw: dict[str, DataFrame], clean_sales: DataFrame, history: D
     cust = raw["customer_dimension"]
     prod = raw["product_dimension"]
     pairs = [
-        ("sales_rows", count(sales), count(clean_rows)),
-        ("duplicate_rows", surplus(raw_dups), surplus(clean_dups)),
-        ("null_discount", nulls(deduped, "discount"), nulls(clean_rows, "discount")),
-        ("null_ship_mode", nulls(deduped, "ship_mode"), nulls(clean_rows, "ship_mode")),
         ("null_segment", nulls(cust, "segment"), nulls(customers_filled, "segment")),
         ("null_email", nulls(cust, "email"), nulls(customers_filled, "email")),
         ("null_sub_category", nulls(prod, "sub_category"), nulls(products_filled, "sub_category")),
         ("customer_rows", count(cust), count(history)),
     ]
-    parts = []
+    none = F.lit(None).cast("long")
+    parts = [measured(sales, F.lit(1)).select("metric", F.col("v").alias("before"), none.alias("after")),  # nulls once per record
+             measured(clean_sales, F.col("_n")).select("metric", none.alias("before"), F.col("v").alias("after"))]
     for metric, before, after in pairs:
         parts.append(before.select(F.lit(metric).alias("metric"), F.col("v").alias("before"),
                                    F.lit(None).cast("long").alias("after")))
@@ -186,7 +185,7 @@ def quality_report(raw: dict[str, DataFrame], clean_sales: DataFrame, history: D
     out = keys_row
     for p in parts:
         out = out.unionByName(p)
-    order = {m: i for i, (m, _, _) in enumerate(pairs)}
+    order = {m: i for i, m in enumerate(["sales_rows", "duplicate_rows", "null_discount", "null_ship_mode", *(m for m, _, _ in pairs)])}
     return (out.groupBy("metric").agg(F.max("before").alias("before"), F.max("after").alias("after"))
             .withColumn("_o", F.coalesce(F.create_map(*[x for m, i in order.items()
                                                          for x in (F.lit(m), F.lit(i))])[F.col("metric")],

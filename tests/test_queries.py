@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstar import queries
-from shopstar.plans import loads
+from shopstar.plans import loads, quality
 from shopstar.streaming import jobs
 from shopstar.warehouse import Warehouse
 
@@ -136,6 +136,20 @@ def test_top_n_per_group_ranks_once_after_an_early_cut(spark):
     assert plan.count("Window [") == 1 and "WindowGroupLimit" in plan
 
 
+def test_copies_of_sales_meet_by_order_in_one_shuffle(spark, small):
+    orders = Warehouse(spark, small).clean_rows.groupBy("order_id").count()
+    plan = orders._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(order_id") == plan.count("Exchange") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_quality_report_goes_through_raw_and_clean_sales_once_each(spark, small):
+    w = Warehouse(spark, small)
+    report = quality.quality_report(w.raw, w.clean_rows, w.versions, w.customers_filled, w.products_filled, [])
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("loaded_at" in line or "ship_mode" in line for line in plan.splitlines() if "Relation [" in line) == 2
+
+
 def test_incremental_load_survives_a_stop_and_a_rerun(spark, small, scratch):
     w = Warehouse(spark, small)
     raw = w.raw["sales_fact"].filter(F.col("loaded_at") < F.lit("2021-10-01"))
