@@ -100,7 +100,8 @@ def refresh(w: Warehouse, root: str) -> None:
     def summary(written: DataFrame, current: DataFrame) -> DataFrame:
         renewed = written.filter(F.col("loaded_at") >= F.lit(since)).select("customer_id").union(touched).distinct()
         old = now["customer_transactions_clean"].join(renewed, "customer_id", "left_anti")
-        return old.unionByName(summarise_customers(written.join(renewed, "customer_id", "left_semi"), current))
+        # Sales picked by customer would put all of a very large account into one task; summaries are small.
+        return old.unionByName(summarise_customers(written, current).join(renewed, "customer_id", "left_semi"))
 
     _commit_state(w, root, state + 1, fact, history, summary, until)
 
@@ -110,10 +111,13 @@ def differences(before: DataFrame, after: DataFrame, keys: list[str], name: str)
 
     Rows are matched by ``keys``; where several share them, as many are kept as both sides have.
     """
-    rest = [c for c in before.columns if c not in keys]
-    sides = (before.select(*keys, F.struct(*rest).alias("old"), F.lit(None).cast(before.select(F.struct(*rest)).schema[0].dataType).alias("new"), F.lit(1).alias("b"), F.lit(0).alias("a"))
-             .union(after.select(*keys, F.lit(None), F.struct(*rest), F.lit(0), F.lit(1))))
-    rows = sides.groupBy(*keys).agg(F.sum("b").alias("b"), F.sum("a").alias("a"), F.max("old").alias("old"), F.max("new").alias("new"))
+    rest = F.struct(*(c for c in before.columns if c not in keys)).alias("row")
+    sides = before.select(*keys, rest, F.lit(False).alias("later")).union(after.select(*keys, rest, F.lit(True)))
+    later = F.col("later")
+    # Few rows have the same keys, so they are moved as they are, before any are combined.
+    rows = sides.repartition(keys[0]).groupBy(*keys).agg(
+        F.count_if(~later).alias("b"), F.count_if(later).alias("a"),
+        F.max(F.when(~later, F.col("row"))).alias("old"), F.max(F.when(later, F.col("row"))).alias("new"))
     both = F.least("b", "a")
     return (rows.agg(F.sum("b").alias("b"), F.sum(F.col("a") - both).alias("added"),
                      F.sum(F.when(~F.col("old").eqNullSafe(F.col("new")), both).otherwise(0)).alias("changed"),
