@@ -24,6 +24,19 @@ def sales(spark, data_root):
     return Warehouse(spark, f"{data_root}/sf0.001").clean_rows
 
 
+@pytest.mark.parametrize("module", [jobs, refresh])
+def test_customer_summaries_are_picked_after_sales_are_summed(spark, data_root, tmp_path, monkeypatch, module):
+    given, summarise = [], module.summarise_customers
+    monkeypatch.setattr(module, "summarise_customers", lambda sales, *rest: given.append(_plan(sales)) or summarise(sales, *rest))
+    w, root = Warehouse(spark, f"{data_root}/sf0.001"), str(tmp_path / "root")
+    if module is jobs:
+        jobs.run_sales_stream(spark, table_path(w.source_dir, "sales_fact"), w, root, summary=True)
+    else:
+        refresh.start(w, root, queries.REFRESH_FROM)
+        refresh.refresh(w, root)
+    assert given and not any("LeftSemi" in plan for plan in given)
+
+
 def test_warehouse_build_sums_customers_from_the_written_sales(spark, data_root, monkeypatch):
     given, summarise = [], queries.summarise_customers
     monkeypatch.setattr(queries, "summarise_customers", lambda sales, *rest: given.append(_plan(sales)) or summarise(sales, *rest))
