@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstar.sources.sinks import ensure_checkpoint_dir
+
 INPUTS = ["log_orders", "log_rate", "recency", "log_spent"]
 
 
@@ -40,8 +42,12 @@ def customers_as_of(sales: DataFrame, day: dt.date) -> DataFrame:
 
 
 def fit(sales: DataFrame, day: dt.date) -> PipelineModel:
-    """Learn who of the customers known by ``day`` ordered in the half-year that followed."""
-    rows = customers_as_of(sales, day).withColumn("label", F.col("repurchased").cast("double"))
+    """Learn who of the customers known by ``day`` ordered in the half-year that followed.
+
+    Learning reads its rows many times, so they are stored first.
+    """
+    ensure_checkpoint_dir(sales.sparkSession)
+    rows = customers_as_of(sales, day).withColumn("label", F.col("repurchased").cast("double")).checkpoint()
     model = LogisticRegression(regParam=0.001, maxIter=50)
     return Pipeline(stages=[VectorAssembler(inputCols=INPUTS, outputCol="features"), model]).fit(rows)
 

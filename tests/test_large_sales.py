@@ -24,6 +24,13 @@ def sales(spark, data_root):
     return Warehouse(spark, f"{data_root}/sf0.001").clean_rows
 
 
+def test_repurchase_model_learns_from_stored_rows(sales, monkeypatch):
+    given = []
+    monkeypatch.setattr(repurchase.Pipeline, "fit", lambda self, rows: given.append(rows))
+    repurchase.fit(sales, dt.date(2025, 1, 1))
+    assert "order_id" not in _plan(given[0])
+
+
 @pytest.mark.parametrize("module", [jobs, refresh])
 def test_customer_summaries_are_picked_after_sales_are_summed(spark, data_root, tmp_path, monkeypatch, module):
     given, summarise = [], module.summarise_customers
