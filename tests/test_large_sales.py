@@ -24,6 +24,10 @@ def sales(spark, data_root):
     return Warehouse(spark, f"{data_root}/sf0.001").clean_rows
 
 
+def test_customer_states_start_from_stored_changes(sales):
+    assert "order_id" not in _plan(growth.customer_states(sales))
+
+
 def test_repurchase_model_learns_from_stored_rows(sales, monkeypatch):
     given = []
     monkeypatch.setattr(repurchase.Pipeline, "fit", lambda self, rows: given.append(rows))
