@@ -24,6 +24,21 @@ def sales(spark, data_root):
     return Warehouse(spark, f"{data_root}/sf0.001").clean_rows
 
 
+def test_drill_down_counts_items_once_per_level_without_copying_sales(spark):
+    day, one = dt.date, Decimal("1.00")
+    rows = spark.createDataFrame(
+        [("A", "x", day(2024, 1, 1), one, one), ("A", "x", day(2024, 2, 1), one, one), ("B", "x", day(2024, 2, 2), one, one),
+         ("B", None, day(2024, 5, 1), one, one), ("C", "y", day(2025, 1, 1), one, one), ("D", None, None, one, one)],
+        "order_id string, customer_id string, order_date date, sales decimal(18,2), profit decimal(18,2)")
+    out = dashboard.calendar_drill_down(rows)
+    found = {(r.level, r.year, r.quarter, r.month): (r.revenue, r.orders, r.customers) for r in out.collect()}
+    assert found[0, None, None, None] == (6, 4, 2)
+    assert found[1, 2024, None, None] == (4, 2, 1) and found[1, None, None, None] == (1, 1, 0)
+    assert found[2, 2024, 1, None] == (3, 2, 1) and found[2, 2024, 2, None] == (1, 1, 0)
+    assert found[3, 2024, 2, 5] == (1, 1, 0) and found[3, 2024, 1, 2] == (2, 2, 1)
+    assert all(re.match(r"[\s:+|-]*(Union|Aggregate)", below.split("\n", 1)[1]) for below in _plan(out).split("Expand ")[1:])
+
+
 def test_customer_states_start_from_stored_changes(sales):
     assert "order_id" not in _plan(growth.customer_states(sales))
 
