@@ -36,8 +36,12 @@ def lookup_as_of(sales: DataFrame, history: DataFrame, columns: list[str], date_
 
 
 def key_as_of(sales: DataFrame, history: DataFrame, date_col: str = "order_date") -> DataFrame:
-    """Replace ``customer_sk`` by the key of the version in force on ``date_col``."""
-    return lookup_as_of(sales.drop("customer_sk"), history, ["customer_sk"], date_col).select(*sales.columns)
+    """Sales with the customer key of the version in force on ``date_col``.
+
+    ``sales`` need no customer key yet. A second lookup by customer beside this one would keep
+    Spark from splitting the rows of a very large account.
+    """
+    return lookup_as_of(sales.drop("customer_sk"), history, ["customer_sk"], date_col).select(*FACT_COLUMNS)
 
 
 def star_sales(rows: DataFrame, current_customers: DataFrame, products: DataFrame, geographies: DataFrame,

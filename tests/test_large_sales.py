@@ -50,6 +50,10 @@ def test_repurchase_model_learns_from_stored_rows(sales, monkeypatch):
     assert "order_id" not in _plan(given[0])
 
 
+def test_sales_with_customer_keys_as_of_their_date_meet_customers_once(spark, data_root):
+    assert not re.search(r"Filter .*is_current", _plan(queries.sales_as_of_customer_keys(spark, f"{data_root}/sf0.001")))
+
+
 @pytest.mark.parametrize("module", [jobs, refresh])
 def test_customer_summaries_are_picked_after_sales_are_summed(spark, data_root, tmp_path, monkeypatch, module):
     given, summarise = [], module.summarise_customers
