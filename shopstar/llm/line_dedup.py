@@ -1,9 +1,9 @@
 """Removal of repeated lines, also slightly changed ones, across all documents.
 
-A line's signature is the smallest hash of its character shingles in several random orders.
-Lines that share a band of their signatures are first compared with one line among them, in
-large bands with a few, by the exact Jaccard similarity of their shingles. Lines of a band that
-are still apart are then compared with each other. Sketches of fixed size first rule out pairs
+A line's signature is the smallest hash of parts of its character shingles in several orders.
+Lines that share a band of their signatures are first compared with one line among them
+by the exact Jaccard similarity of their shingles. Lines of a band that are still apart are
+then compared with each other. Sketches of fixed size first rule out pairs
 that can't be similar, so few texts meet. Links join lines into components, and one line of
 each stays. Everything runs as DataFrame operations, and lines travel as hashes until a
 comparison needs their text.
@@ -22,12 +22,12 @@ from shopstar.sources.tables import read_table
 PERCENT = 80
 #: Nine characters from every character on, or the whole of a shorter line.
 SHINGLES = r"(?s)(?=(.{9}|^.{1,8}\z))."
-BANDS, ROWS = 10, 3
+LENGTH = 9
+#: Parts of a line's shingles, bands of each part, and minima in a band.
+PARTS, BANDS, ROWS = 5, 2, 3
 WORDS = 1 << 17
 #: Most lines of a band that are compared pair by pair.
 SMALL = 32
-#: Lines of a larger band that all others there are compared with first.
-HUBS = 8
 #: Words of 64 bits in a line's sketch.
 MARKS = 16
 #: White space around lines, which also ends lines of Windows texts.
@@ -51,11 +51,19 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 
 def line_bands(lines: DataFrame) -> DataFrame:
-    """``(band, code)``: the buckets in which lines meet; equal lines are one."""
-    least = [F.min(F.col("hash").bitwiseXOR(F.hash(F.lit(i)))).alias(f"least{i}") for i in range(BANDS * ROWS)]
-    hashed = lines.select("code", F.explode(shingles(F.col("line"))).alias("shingle")).select("code", F.hash("shingle").alias("hash"))
-    signed = hashed.groupBy("code").agg(*least)
-    bands = [F.xxhash64(F.lit(i), *(f"least{i * ROWS + j}" for j in range(ROWS))) for i in range(BANDS)]
+    """``(band, code)``: the buckets in which lines meet; equal lines are one.
+
+    A line's shingles are dealt into a few parts by their hash, and each part has bands of
+    its own. So a shingle takes part in few minima, and a change leaves most parts as they were.
+    """
+    width = 4 * LENGTH  # UTF-32 has four bytes for every character
+    starts = F.sequence(F.lit(1), F.greatest(F.octet_length("wide") - (width - 1), F.lit(1)), F.lit(4))
+    wide = lines.select("code", F.encode("line", "UTF-32").alias("wide"))
+    hashed = wide.select("code", "wide", F.explode(starts).alias("start")).select("code", F.hash(F.col("wide").substr(F.col("start"), F.lit(width))).alias("hash"))
+    orders = [F.shiftleft(F.lit(i), 29) for i in range(BANDS * ROWS)]  # each begins in another eighth of all hashes
+    least = [F.min(order.bitwiseXOR(F.col("hash"))).alias(f"least{i}") for i, order in enumerate(orders)]
+    signed = hashed.groupBy("code", F.pmod(F.shiftright("hash", 8), F.lit(PARTS)).alias("part")).agg(*least)
+    bands = [F.xxhash64("part", F.lit(i), *(f"least{i * ROWS + j}" for j in range(ROWS))) for i in range(BANDS)]
     return signed.select("code", F.explode(F.array(*bands)).alias("band"))
 
 
@@ -121,14 +129,23 @@ def small_band_pairs(met: DataFrame) -> DataFrame:
     return pairs.where("one.component < two.component").select(F.least("one.code", "two.code").alias("a"), F.greatest("one.code", "two.code").alias("b")).distinct()
 
 
+def with_hubs(bands: DataFrame) -> DataFrame:
+    """``(band, code, members, hub)``: the line of each shared band that all others there are compared with first.
+
+    Large groups of similar lines share many bands. There each band has a hub of its own, so a
+    line meets several, and no more pairs are made than there are rows.
+    """
+    band = Window.partitionBy("band")
+    least, other = F.min("code").over(band), F.min_by("code", F.xxhash64("code", "band")).over(band)
+    met = bands.select("band", "code", F.count("*").over(band).alias("members"), least.alias("least"), other.alias("other")).where("members > 1")
+    return met.select("band", "code", "members", F.when(F.col("members") > SMALL, F.col("other")).otherwise(F.col("least")).alias("hub"))
+
+
 def line_links(lines: DataFrame) -> DataFrame:
     """``(a, b)`` codes of different similar lines that join all similar lines which share a band."""
-    band = Window.partitionBy("band")
-    met = line_bands(lines).select("*", F.row_number().over(band.orderBy("code")).alias("place"), F.min("code").over(band).alias("hub"), F.count("*").over(band).alias("members"))
-    met = staged(met.where("members > 1"))
-    hubs = met.where((F.col("members") > SMALL) & F.col("place").between(2, HUBS)).select("band", F.col("code").alias("a"))
-    pairs = met.where("code <> hub").select(F.col("hub").alias("a"), F.col("code").alias("b"))
-    pairs = staged(pairs.union(met.select("band", F.col("code").alias("b")).join(hubs, "band").where("a < b").select("a", "b")).distinct())
+    met = staged(with_hubs(line_bands(lines)))
+    pairs = met.where("code <> hub").select(F.least("hub", "code").alias("a"), F.greatest("hub", "code").alias("b"))
+    pairs = staged(pairs.distinct())
     codes = pairs.select(F.explode(F.array("a", "b")).alias("code")).distinct()
     texts = only_marked(lines.select("code", "line"), codes).groupBy("code").agg(F.first("line").alias("line")).join(codes, "code", "left_semi")
     texts = staged(sketched(staged(texts)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopstar.llm.components import components
 from shopstar.llm.embedding_pairs import similar_vectors
-from shopstar.llm.line_dedup import large_band_pairs, sketched, without_repeated_lines
+from shopstar.llm.line_dedup import large_band_pairs, line_bands, sketched, with_hubs, without_repeated_lines
 from shopstar.llm.shingle_join import linked, similar_documents
 
 
@@ -158,6 +158,14 @@ def test_only_likely_pairs_of_a_large_band_have_their_texts_compared(spark):
     assert pairs <= found and len(pairs) > 200 and len(found) <= 50 * 49 // 2  # of 11,175 pairs, those that share four numbers
 
 
+def test_large_groups_of_similar_lines_meet_several_hubs_in_few_pairs(spark):
+    lines = [f"The parcel left the northern hall on a truck and waits for its customer at the counter {i}" for i in range(1000, 1400)]
+    met = with_hubs(line_bands(spark.createDataFrame(list(enumerate(lines)), "code long, line string"))).where("members > 300").collect()
+    assert {row["code"] for row in met} == set(range(400))
+    assert len(met) <= 10 * 400
+    assert len({row["hub"] for row in met}) == len({row["band"] for row in met}) > 3
+
+
 def test_similar_lines_leave_small_intermediate_files(spark, scratch):
     random = np.random.default_rng(9)
     lines = [" ".join(random.integers(10**6, 10**7, 27).astype(str)) for _ in range(4000)]
