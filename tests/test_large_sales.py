@@ -9,8 +9,9 @@ from decimal import Decimal
 import pytest
 
 from shopstar import queries
+from shopstar.operators import cleaning
 from shopstar.plans import dashboard, growth, refresh, repurchase
-from shopstar.sources.tables import table_path
+from shopstar.sources.tables import stored_bytes, table_path
 from shopstar.streaming import jobs
 from shopstar.warehouse import Warehouse
 
@@ -72,3 +73,19 @@ def test_warehouse_build_sums_customers_from_the_written_sales(spark, data_root,
     monkeypatch.setattr(queries, "summarise_customers", lambda sales, *rest: given.append(_plan(sales)) or summarise(sales, *rest))
     queries.warehouse_build(spark, f"{data_root}/sf0.001")
     assert len(given) == 1 and "Aggregate" not in given[0]
+
+
+def test_large_sales_get_more_tasks_than_the_session_asks_for(spark, data_root, monkeypatch):
+    raw = Warehouse(spark, f"{data_root}/sf0.01").raw["sales_fact"]
+    usual = cleaning.dedup_sales(raw)
+    monkeypatch.setattr(cleaning, "TASK_BYTES", stored_bytes(raw) // 20)
+    found = cleaning.dedup_sales(raw)
+    assert found.rdd.getNumPartitions() >= 20
+    assert found.exceptAll(usual).count() == 0 == usual.exceptAll(found).count()
+
+
+def test_streamed_sales_are_dealt_by_their_size(spark, data_root, tmp_path, monkeypatch):
+    w, given, by_order = Warehouse(spark, f"{data_root}/sf0.001"), [], jobs.sales_by_order
+    monkeypatch.setattr(jobs, "sales_by_order", lambda sales, stored: given.append(stored) or by_order(sales, stored))
+    jobs.run_sales_stream(spark, table_path(w.source_dir, "sales_fact"), w, str(tmp_path / "root"))
+    assert given == [stored_bytes(w.raw["sales_fact"])] and given[0] > 0
